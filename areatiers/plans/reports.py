@@ -22,6 +22,7 @@ from areatiers.operators.report import attach_counts, level_base
 from areatiers.operators.tiers import classify
 from areatiers.plans.inputs import ReportInputs, report_inputs
 from areatiers.sinks import write_csv_single
+from areatiers.sources import landed
 from areatiers.sources.stored import fresh_dir, store, table_state
 
 
@@ -139,12 +140,13 @@ def tier_reports_as_of(spark: SparkSession, tables_dir: str, level: str = "Count
 
 def tier_change_between_cutoffs(spark: SparkSession, tables_dir: str, level: str = "Counties",
                                 first: str = "2026-03-01 00:00:00",
-                                second: str = "2026-06-01 00:00:00") -> DataFrame:
+                                second: str = "2026-05-01 00:00:00") -> DataFrame:
     """Per distinct base area of ``level``, each count at ``second`` minus at ``first``.
 
-    A customer's rank at either cutoff comes from one pass over the products: each row
-    counts at a cutoff when received by it.  Counts are then taken once per area.
+    Both cutoffs come from one pass over the products: a row counts at a cutoff when
+    received by it, and the ranks for both are aggregated together.
     """
     from areatiers.operators.history import counts_at_two_cutoffs
-    inputs = report_inputs(spark, tables_dir)
-    return counts_at_two_cutoffs(inputs, level, first, second)
+    customers = report_inputs(spark, tables_dir).customers
+    return counts_at_two_cutoffs(customers, landed.products(spark, tables_dir),
+                                 landed.area_baselines(spark, tables_dir), level, first, second)
