@@ -37,3 +37,36 @@ def report_inputs(spark: SparkSession, tables_dir: str, state: str | int = "All"
         products = products.where(F.col("received_at") <= F.lit(received_by).cast("timestamp"))
     products = products_in_state(products, state).select(*PRODUCT_REPORT_COLUMNS)
     return ReportInputs(customers, products, landed.area_baselines(spark, tables_dir))
+
+
+def base_csv_path(base_dir: str, level: str) -> str:
+    """A level's base file: ``{base_dir}/{level}BaseData.csv`` (the level name verbatim)."""
+    return f"{base_dir.rstrip('/')}/{level}BaseData.csv"
+
+
+def csv_report_inputs(spark: SparkSession, customers_csv: str, products_glob: str, base_dir: str,
+                      state: str | int = "All", store_dir: str | None = None) -> ReportInputs:
+    """Report inputs from raw CSV files, optionally through stored typed copies.
+
+    With ``store_dir``, each input is read from its stored copy when one was completely
+    written, and otherwise parsed from CSV and stored there for later runs.
+    """
+    from functools import reduce
+
+    from areatiers.config import LEVELS
+    from areatiers.sources import inputs as loaders
+
+    def stored(name):
+        return None if store_dir is None else f"{store_dir.rstrip('/')}/{name}"
+
+    customers = loaders.load_customers(spark, loaders.read_customer_csv(spark, customers_csv), state,
+                                       stored("customers"))
+    products = loaders.load_products(spark, loaders.read_product_csv(spark, products_glob), state,
+                                     stored("products"))
+    levels = []
+    for level in LEVELS:
+        raw = loaders.read_base_csv(spark, base_csv_path(base_dir, level)).withColumn("level", F.lit(level))
+        rows = loaders.load_baselines(spark, raw, level, stored(f"Base/{level}BaseData"))
+        levels.append(rows.withColumn("level", F.lit(level)))
+    baselines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
+    return ReportInputs(customers, products, baselines)

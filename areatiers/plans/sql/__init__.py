@@ -75,6 +75,9 @@ def statement(name: str, **p) -> str:
         return tier_report_sql(lvl)
     if name in ("export_report_table",):
         return tier_report_sql(level)
+    if name in ("export_report_csv", "export_report_by_state"):
+        # CSV cannot tell an empty text value from a missing one: both read back null.
+        return reference_sql("csv_round_trip", report=tier_report_sql(level))
     if name in ("national_tier_reports", "rerun_reports_after_stop"):
         return all_level_reports_sql()
     if name == "single_state_tier_reports":
