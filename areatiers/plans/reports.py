@@ -9,6 +9,7 @@ joins for all five levels.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,13 +67,16 @@ def run_tier_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, st
         counts = spark.read.parquet(counts_path)
     else:
         counts = store(geoid_counts(inputs.customers, inputs.products, rules), counts_path, mode="overwrite")
-    reports = {}
-    for level in levels:
-        report = report_from_geoid_counts(counts, inputs.baselines, level)
-        path = f"{out_dir}/{report_file_name(level, state, version)}"
-        if table_state(spark, path) != "complete":
-            write_csv_single(report, path)
-        reports[level] = report
+    reports = {level: report_from_geoid_counts(counts, inputs.baselines, level) for level in levels}
+    pending = [level for level in levels
+               if table_state(spark, f"{out_dir}/{report_file_name(level, state, version)}") != "complete"]
+    # The level reports are independent jobs over the small stored counts table; they
+    # are submitted together so their single-task CSV writes overlap.
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        futures = [pool.submit(write_csv_single, reports[level],
+                               f"{out_dir}/{report_file_name(level, state, version)}") for level in pending]
+        for future in futures:
+            future.result()
     return reports
 
 
