@@ -200,8 +200,9 @@ def best_product_per_customer(customers: DataFrame, products: DataFrame,
         F.col("product_tier"), F.col("product_max_power"), F.col("product_min_power"),
         quality.alias("quality"),
     )
-    best = (products.join(ids, "customer_id", "left_semi")
-            .groupBy("customer_id").agg(F.min(key).alias("_b")))
+    best = (products.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id").agg(F.min(key).alias("_b"))
+            .join(ids, "customer_id", "left_semi"))
     return best.select("customer_id", "_b.business_id", "_b.product_model", "_b.product_max_power",
                        "_b.product_min_power", "_b.product_tier", F.col("_b.quality").cast("int").alias("quality"))
 

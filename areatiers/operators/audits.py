@@ -29,46 +29,62 @@ def _level_keys(customers: DataFrame, cols: list[str]) -> DataFrame:
 def customers_outside_base(customers: DataFrame, baselines: DataFrame) -> DataFrame:
     """Customer rows whose area has no base row at a level (or whose GEOID is null).
 
-    One anti join for all five levels: customer rows are expanded once per level and
-    matched on (level, area) against the distinct base areas.
+    The check runs on the distinct GEOIDs, a table the size of the set of areas: each
+    is expanded once per level and anti-joined on (level, area) with the base areas.
+    Only then are customer rows matched to the GEOIDs found outside, so customer rows
+    are never multiplied by the number of levels before the join.
     """
-    keyed = _level_keys(customers, ["customer_id", "GEOID"])
+    geoids = customers.select("GEOID").where(F.col("GEOID").isNotNull()).distinct()
+    keyed = _level_keys(geoids, ["GEOID"])
     areas = baselines.select("level", F.col("GEOID").alias("area")).distinct()
-    return keyed.join(areas, ["level", "area"], "left_anti").select("level", "customer_id", "GEOID")
+    outside = keyed.join(areas, ["level", "area"], "left_anti").select("GEOID", "level")
+    placed = customers.select("customer_id", "GEOID").join(outside, "GEOID", "inner")
+    levels = F.array(*[F.lit(lvl) for lvl in LEVELS])
+    unplaced = customers.where(F.col("GEOID").isNull()).select(
+        "customer_id", "GEOID", F.explode(levels).alias("level"))
+    return placed.unionByName(unplaced).select("level", "customer_id", "GEOID")
 
 
 def orphan_products(products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Product rows whose customer id is null or matches no customer row (exact text)."""
+    """Product rows whose customer id is null or matches no customer row (exact text).
+
+    The unmatched ids are found first among the distinct product ids (a partial
+    aggregate); product rows are then matched to that set, which adaptive execution
+    broadcasts when it is small, so the full product table need not be shuffled.
+    """
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return products.join(ids, "customer_id", "left_anti").select(*products.columns)
+    product_ids = products.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    unknown = product_ids.join(ids, "customer_id", "left_anti")
+    matched = products.join(unknown, "customer_id", "left_semi")
+    return matched.unionByName(products.where(F.col("customer_id").isNull())).select(*products.columns)
 
 
 def product_block_mismatch(products: DataFrame, customers: DataFrame) -> DataFrame:
     """Product rows of known customers recorded in a block none of its rows has.
 
     ``state_differs`` is true when the recorded block's state matches no state of the
-    customer's rows; null when the block is null.  The exact-block anti join runs
-    first, so the later joins see only the few mismatched rows.
+    customer's rows; null when the block is null.  The check runs on the distinct
+    (customer id, block) pairs of the products; product rows are then matched to the
+    few mismatched pairs.
     """
-    pairs = customers.select("customer_id", F.col("GEOID").alias("block_geoid")).where(
-        F.col("customer_id").isNotNull() & F.col("block_geoid").isNotNull()
-    ).distinct()
-    ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    states = customers.select("customer_id", state_of("GEOID").alias("_state")).where(
-        F.col("customer_id").isNotNull() & F.col("_state").isNotNull()
-    ).distinct().withColumn("_same_state", F.lit(True))
-    off_block = (
-        products.select("business_id", "customer_id", "block_geoid", "source_file")
-        .join(pairs, ["customer_id", "block_geoid"], "left_anti")
-        .join(ids, "customer_id", "left_semi")
-        .withColumn("_state", state_of("block_geoid"))
-    )
-    flagged = off_block.join(states, ["customer_id", "_state"], "left")
-    return flagged.select(
-        "business_id", "customer_id", "block_geoid", "source_file",
-        F.when(F.col("block_geoid").isNull(), F.lit(None).cast("boolean"))
-         .otherwise(F.col("_same_state").isNull()).alias("state_differs"),
-    )
+    known = customers.where(F.col("customer_id").isNotNull())
+    pairs = known.select("customer_id", F.col("GEOID").alias("block_geoid")).where(
+        F.col("block_geoid").isNotNull()).distinct()
+    ids = known.select("customer_id").distinct()
+    states = known.select("customer_id", state_of("GEOID").alias("_state")).where(
+        F.col("_state").isNotNull()).distinct().withColumn("_same_state", F.lit(True))
+    product_pairs = products.select("customer_id", "block_geoid").where(F.col("customer_id").isNotNull()).distinct()
+    off = (product_pairs.join(pairs, ["customer_id", "block_geoid"], "left_anti")
+           .join(ids, "customer_id", "left_semi")
+           .withColumn("_state", state_of("block_geoid"))
+           .join(states, ["customer_id", "_state"], "left")
+           .select("customer_id", "block_geoid",
+                   F.when(F.col("block_geoid").isNull(), F.lit(None).cast("boolean"))
+                    .otherwise(F.col("_same_state").isNull()).alias("state_differs")))
+    rows = products.select("business_id", "customer_id", "block_geoid", "source_file")
+    return rows.join(off, rows["customer_id"].eqNullSafe(off["customer_id"])
+                     & rows["block_geoid"].eqNullSafe(off["block_geoid"]), "inner").select(
+        rows["business_id"], rows["customer_id"], rows["block_geoid"], rows["source_file"], off["state_differs"])
 
 
 def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
