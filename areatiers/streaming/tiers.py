@@ -4,13 +4,16 @@ A customer's rank in a scope can only rise as products arrive, so each micro-bat
 needs only the customers whose rank it raises.  Per batch:
 
 1. reduce the batch's products to one rank row per customer (partial aggregate);
-2. join those few ids to the stored ranks of the previous version to find raises;
-3. turn raises into count changes per block (a customer row leaves its old tier and
-   joins its new one) and add them to the stored counts;
-4. write the new ranks and counts as version ``batch_id``.
+2. look up those ids' current ranks in the log of earlier raises (a semi join with
+   the batch's ids, then a max per id) to find which ranks rise;
+3. append the raises to the log, as the folder of this batch;
+4. turn raises into count changes per block (a customer row leaves its old tier and
+   joins its new one) and write the counts, summed with the previous version, as
+   version ``batch_id``.
 
-Versions are written whole, so a replayed batch after a stop rewrites the same
-version from the same previous one and nothing is counted twice.
+The raise log holds at most two raises per customer and scope, however many batches
+run, and a batch only appends to it.  A replayed batch after a stop rewrites its own
+log folder and counts version from the same earlier state, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from areatiers.config import DEFAULT_RULES, TIERS, TierRules, count_columns, sco
 from areatiers.functions.geography import area
 from areatiers.operators.counts import tier_counts_by
 from areatiers.operators.tiers import product_ranks, rank_column
+from areatiers.sources.stored import path_exists
 from areatiers.streaming.common import (
     latest_before, product_stream, read_latest, read_version, run_available, write_version,
 )
@@ -33,29 +37,40 @@ def initial_block_counts(customers: DataFrame, rules: TierRules = DEFAULT_RULES)
     return tier_counts_by(ranked.where(F.col("GEOID").isNotNull()), area("GEOID", "Blocks"), "area", rules)
 
 
+def _batch_dir(path: str, batch_id: int) -> str:
+    return f"{path}/batch={batch_id:09d}"
+
+
+def _current_ranks(spark: SparkSession, log_path: str, batch_id: int, ids: DataFrame, scopes: list[str]) -> DataFrame:
+    """Ranks of ``ids`` from the raises logged by batches before ``batch_id``."""
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], "customer_id string, " + ", ".join(f"{c} int" for c in scopes))
+    log = spark.read.parquet(log_path).where(F.col("batch") < batch_id)
+    return (log.join(ids, "customer_id", "left_semi")
+            .groupBy("customer_id").agg(*[F.max(c).alias(c) for c in scopes]))
+
+
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, customers: DataFrame,
                  state_dir: str, rules: TierRules) -> None:
-    ranks_path, counts_path = f"{state_dir}/ranks", f"{state_dir}/counts"
+    log_path, counts_path = f"{state_dir}/raises", f"{state_dir}/counts"
     prev_v = latest_before(spark, counts_path, batch_id)
     scopes = [rank_column(s) for s in rules.scopes]
-    if prev_v is None:
-        prev_counts = initial_block_counts(customers, rules)
-        prev_ranks = spark.createDataFrame([], "customer_id string, " + ", ".join(f"{c} int" for c in scopes))
-    else:
-        prev_counts = read_version(spark, counts_path, prev_v)
-        prev_ranks = read_version(spark, ranks_path, prev_v)
-    new = product_ranks(batch, rules)
-    old = prev_ranks.select("customer_id", *[F.col(c).alias(f"_old_{c}") for c in scopes])
-    merged = new.join(old, "customer_id", "left").select(
-        "customer_id",
-        *[F.coalesce(F.col(f"_old_{c}"), F.lit(0)).alias(f"_old_{c}") for c in scopes],
-        *[F.greatest(F.col(c), F.coalesce(F.col(f"_old_{c}"), F.lit(0))).alias(c) for c in scopes],
-    )
-    raised = merged.where(F.greatest(*[F.col(c) != F.col(f"_old_{c}") for c in scopes]))
-    raised = raised.persist()
+    prev_counts = initial_block_counts(customers, rules) if prev_v is None else read_version(spark, counts_path, prev_v)
+    new = product_ranks(batch, rules).persist()
     try:
-        ranks = prev_ranks.join(raised.select("customer_id"), "customer_id", "left_anti") \
-            .unionByName(raised.select("customer_id", *scopes))
+        old = _current_ranks(spark, log_path, batch_id, new.select("customer_id"), scopes) \
+            .select("customer_id", *[F.col(c).alias(f"_old_{c}") for c in scopes])
+        merged = new.join(old, "customer_id", "left").select(
+            "customer_id",
+            *[F.coalesce(F.col(f"_old_{c}"), F.lit(0)).alias(f"_old_{c}") for c in scopes],
+            *[F.greatest(F.col(c), F.coalesce(F.col(f"_old_{c}"), F.lit(0))).alias(c) for c in scopes],
+        )
+        raised = merged.where(F.greatest(*[F.col(c) != F.col(f"_old_{c}") for c in scopes]))
+        raised.select("customer_id", *scopes).write.mode("overwrite").parquet(_batch_dir(log_path, batch_id))
+        raised = spark.read.parquet(_batch_dir(log_path, batch_id)).join(
+            old, "customer_id", "left").select(
+            "customer_id", *scopes,
+            *[F.coalesce(F.col(f"_old_{c}"), F.lit(0)).alias(f"_old_{c}") for c in scopes])
         cid = F.col("customer_id")
         changes = raised.join(customers.where(F.col("GEOID").isNotNull()), "customer_id", "inner")
         exprs = []
@@ -69,10 +84,9 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, customers
         cols = count_columns(rules.scopes)
         counts = prev_counts.select("area", *cols).unionByName(deltas.select("area", *cols)) \
             .groupBy("area").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
-        write_version(ranks, ranks_path, batch_id)
         write_version(counts, counts_path, batch_id)
     finally:
-        raised.unpersist()
+        new.unpersist()
 
 
 def block_tier_counts_stream(spark: SparkSession, landing_dir: str, customers: DataFrame, state_dir: str,
