@@ -3,10 +3,15 @@
     python -m areatiers --tables DIR --out DIR [--state 11]
     python -m areatiers --customers-csv FILE --products-csv 'DIR/product_*.csv' \
         --base-dir DIR --out DIR [--store DIR] [--state 11]
+    python -m areatiers --versions c5 p3 --customer-root R --product-root R --base-root R \
+        --tables-root R --output-root R [--split-by-state] [--write-table] [--no-store]
+
+The first two forms write one headed CSV file per level under ``--out`` and resume a
+stopped run in place.  The versioned form reads ``{customer-root}/{cv}/{cv}.csv``,
+``{product-root}/v{pv}/product_*.csv`` and ``{base-root}/{level}BaseData.csv``, keeps
+stored copies under ``--tables-root`` and writes ``CustomerProduct{pv}{level}{state}.csv``
+under ``{output-root}/{pv}``.
 
-Writes one headed CSV file per level (``CustomerProduct{level}{state}.csv``) under
-``--out``.  Rerunning with the same ``--out`` resumes: complete reports are kept and
-partial ones rebuilt.
 """
 
 from __future__ import annotations
@@ -15,7 +20,8 @@ import argparse
 
 from areatiers.operators.filters import check_state
 from areatiers.plans.inputs import csv_report_inputs, report_inputs
-from areatiers.plans.reports import run_tier_reports
+from areatiers.config import RunPaths
+from areatiers.plans.reports import run_tier_reports, run_versioned_reports
 from areatiers.session import build_session
 
 
@@ -26,12 +32,28 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--products-csv", help="glob of raw product files")
     parser.add_argument("--base-dir", help="folder of {level}BaseData.csv files")
     parser.add_argument("--store", help="folder for stored typed copies of CSV inputs")
-    parser.add_argument("--out", required=True, help="output folder for the reports")
+    parser.add_argument("--out", help="output folder for the reports")
+    parser.add_argument("--versions", nargs=2, metavar=("CUSTOMER", "PRODUCT"), help="data versions to report on")
+    for root in ("customer", "product", "base", "tables", "output"):
+        parser.add_argument(f"--{root}-root", help=f"root folder of {root} data (versioned form)")
+    parser.add_argument("--split-by-state", action="store_true", help="also write CSV folders per state")
+    parser.add_argument("--write-table", action="store_true", help="also store each report as a table")
+    parser.add_argument("--no-store", action="store_true", help="do not keep stored copies of the inputs")
+    parser.add_argument("--format", default="parquet", help="stored-table format")
     parser.add_argument("--state", default="All", help="'All' or a state code")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     state = check_state(args.state)
+    if args.versions:
+        paths = RunPaths(args.customer_root, args.product_root, args.base_root, args.tables_root,
+                         args.output_root, args.versions[0], args.versions[1], args.format)
+        for level, written in run_versioned_reports(spark, paths, state, not args.no_store, True,
+                                                    args.split_by_state, args.write_table).items():
+            print(f"{level}: {', '.join(written)}")
+        return
+    if not args.out:
+        parser.error("--out is required")
     if args.tables:
         inputs = report_inputs(spark, args.tables, state)
     elif args.customers_csv and args.products_csv and args.base_dir:

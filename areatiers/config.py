@@ -139,3 +139,56 @@ def check_tier(tier: str) -> str:
     if tier not in TIERS:
         raise ValueError(f"unknown tier {tier!r}; expected one of {list(TIERS)}")
     return tier
+
+
+@dataclass(frozen=True)
+class RunPaths:
+    """Where a run reads and writes, derived from data versions.
+
+    Every input path comes from the requested version, so one version's data is never
+    read or stored under another's name.  ``fmt`` is the stored-table format (Parquet
+    by default; ``delta`` where that connector is installed).  Report names carry the
+    product version, the level and the state, not the customer version: rerunning a
+    product version with new customers replaces its reports.
+    """
+
+    customer_root: str
+    product_root: str
+    base_root: str
+    tables_root: str
+    output_root: str
+    customer_version: str
+    product_version: str
+    fmt: str = "parquet"
+
+    def customers_csv(self) -> str:
+        cv = self.customer_version
+        return f"{self.customer_root}/{cv}/{cv}.csv"
+
+    def products_glob(self) -> str:
+        return f"{self.product_root}/v{self.product_version}/product_*.csv"
+
+    def base_csv(self, level: str) -> str:
+        level_length(level)
+        return f"{self.base_root}/{level}BaseData.csv"
+
+    def stored_customers(self) -> str:
+        return f"{self.tables_root}/customerLocations{self.customer_version}.{self.fmt}"
+
+    def stored_products(self) -> str:
+        return f"{self.tables_root}/product{self.product_version}.{self.fmt}"
+
+    def stored_base(self, level: str) -> str:
+        level_length(level)
+        return f"{self.tables_root}/Base/{level}BaseData.{self.fmt}"
+
+    def report_csv(self, level: str, state: str = "All") -> str:
+        pv = self.product_version
+        return f"{self.output_root}/{pv}/CustomerProduct{pv}{level}{state}.csv"
+
+    def report_by_state(self, level: str, state: str = "All") -> str:
+        return self.report_csv(level, state)[: -len(".csv")] + "_ByState.csv"
+
+    def report_table(self, level: str, state: str = "All") -> str:
+        pv = self.product_version
+        return f"{self.tables_root}/{pv}/CustomerProduct{pv}{level}{state}.{self.fmt}"

@@ -104,3 +104,19 @@ def tier_counts(customers: DataFrame, products: DataFrame, level: str, scope: st
         .groupBy(area("GEOID", level).alias("area"))
         .agg(F.count("customer_id").alias("customers"))
     )
+
+
+def model_serving(customers: DataFrame, products: DataFrame, level: str, scope: str = "All",
+                  rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Bronze, Silver and Gold customer counts per area at ``level`` for one scope.
+
+    Columns are named as in the report (``BronzeCustomers{label}`` ...), so several
+    scopes can be joined side by side; the wide report computes all scopes at once.
+    """
+    rank = F.col(rank_column(scope))
+    cid = F.col("customer_id")
+    classified = classify(customers.select("customer_id", "GEOID"), products, rules)
+    return classified.groupBy(area("GEOID", level).alias("area")).agg(
+        *[F.count(F.when(rank == r, cid)).alias(f"{tier}Customers{scope_suffix(scope)}")
+          for r, tier in enumerate(TIERS)]
+    )

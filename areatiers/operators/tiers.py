@@ -81,3 +81,25 @@ def customers_of_tier(customers: DataFrame, products: DataFrame, tier: str, scop
     rank = TIERS.index(tier)
     ranked = classify(customers.select("customer_id", "GEOID"), products, rules)
     return ranked.where(F.col(rank_column(scope)) == rank).select("customer_id", "GEOID")
+
+
+def customers_of_tier_by_joins(customers: DataFrame, products: DataFrame, tier: str, scope: str = "All",
+                               rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """The same rows as :func:`customers_of_tier`, by semi and anti joins per tier.
+
+    Bronze: anti join with the lower slice.  Silver: semi join with the lower slice,
+    then anti join with the upper slice.  Gold: semi join with the upper slice.  It
+    takes two or three joins per tier and scope where the rank plan takes one for all,
+    and is kept as the literal form of the definition.
+    """
+    check_scope(scope, rules)
+    rows = customers.select("customer_id", "GEOID")
+    lower = quality_slice(products, rules.lower.name, scope, rules).select("customer_id")
+    upper = quality_slice(products, rules.upper.name, scope, rules).select("customer_id")
+    if tier == TIERS[0]:
+        return rows.join(lower, "customer_id", "left_anti")
+    if tier == TIERS[1]:
+        return rows.join(lower, "customer_id", "left_semi").join(upper, "customer_id", "left_anti")
+    if tier == TIERS[2]:
+        return rows.join(upper, "customer_id", "left_semi")
+    raise ValueError(f"unknown tier {tier!r}")

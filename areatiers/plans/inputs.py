@@ -70,3 +70,28 @@ def csv_report_inputs(spark: SparkSession, customers_csv: str, products_glob: st
         levels.append(rows.withColumn("level", F.lit(level)))
     baselines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
     return ReportInputs(customers, products, baselines)
+
+
+def versioned_inputs(spark: SparkSession, paths, state: str | int = "All", store: bool = True) -> ReportInputs:
+    """Report inputs of the data versions named in ``paths`` (a :class:`RunPaths`).
+
+    With ``store``, each input is read from its stored table when completely written,
+    and otherwise parsed from CSV and stored for later runs (national copies, so a
+    single-state run can seed the store for a national one).
+    """
+    from functools import reduce
+
+    from areatiers.config import LEVELS
+    from areatiers.sources import inputs as loaders
+
+    fmt = paths.fmt
+    customers = loaders.load_customers(spark, loaders.read_customer_csv(spark, paths.customers_csv()), state,
+                                       paths.stored_customers() if store else None, fmt)
+    products = loaders.load_products(spark, loaders.read_product_csv(spark, paths.products_glob()), state,
+                                     paths.stored_products() if store else None, fmt)
+    levels = []
+    for level in LEVELS:
+        raw = loaders.read_base_csv(spark, paths.base_csv(level)).withColumn("level", F.lit(level))
+        rows = loaders.load_baselines(spark, raw, level, paths.stored_base(level) if store else None, fmt)
+        levels.append(rows.withColumn("level", F.lit(level)))
+    return ReportInputs(customers, products, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels))

@@ -80,6 +80,38 @@ def run_tier_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, st
     return reports
 
 
+def run_versioned_reports(spark: SparkSession, paths, state: str | int = "All", store_inputs: bool = True,
+                          write_csv: bool = True, split_by_state: bool = False, write_table: bool = False,
+                          levels: tuple[str, ...] = tuple(LEVELS),
+                          rules: TierRules = DEFAULT_RULES) -> dict[str, list[str]]:
+    """The whole job over versioned raw inputs, with any combination of outputs.
+
+    ``paths`` is a :class:`~areatiers.config.RunPaths`.  Inputs are loaded once
+    (through stored typed copies when ``store_inputs``), customers are classified once
+    and counted per GEOID into a stored table, and each level's report is written as
+    one CSV file, as CSV folders per state, and/or as a stored table.  Every report
+    output replaces the previous one.  Returns the paths written per level.
+    """
+    from areatiers.plans.inputs import versioned_inputs
+    from areatiers.sinks import export_report
+
+    state = check_state(state)
+    inputs = versioned_inputs(spark, paths, state, store_inputs)
+    counts_path = f"{paths.tables_root}/{paths.product_version}/_geoid_counts{paths.customer_version}{state}"
+    counts = store(geoid_counts(inputs.customers, inputs.products, rules), counts_path, fmt="parquet", mode="overwrite")
+    written = {}
+    for level in levels:
+        report = report_from_geoid_counts(counts, inputs.baselines, level)
+        written[level] = export_report(
+            report,
+            csv_path=paths.report_csv(level, state) if write_csv else None,
+            by_state_path=paths.report_by_state(level, state) if split_by_state else None,
+            table_path=paths.report_table(level, state) if write_table else None,
+            fmt=paths.fmt,
+        )
+    return written
+
+
 # Jobs over a folder of landed tables -------------------------------------------------
 
 def report_level(spark: SparkSession, tables_dir: str, level: str = "Counties") -> DataFrame:
