@@ -1,17 +1,24 @@
-"""A keyed table kept current by upserts, as a sequence of complete versions.
+"""A keyed table kept current by upserts, as complete versions of hash buckets.
 
-Each upsert writes a new version folder ``v<number>`` holding the whole current table,
-so a reader never sees a half-applied change and a stopped upsert leaves the previous
-version intact.  The current version is the highest completely written one.
+Rows are spread over ``buckets`` buckets by a hash of the key.  An upsert writes a new
+version folder ``v<number>`` holding, for each bucket its rows touch, that bucket's
+whole merged content (``v<number>/bucket=<b>``); untouched buckets are not rewritten.
+The current table is, per bucket, the content in the highest completely written
+version that holds the bucket.  A reader never sees a half-applied upsert, a stopped
+upsert leaves the previous versions intact, and replaying version ``n`` rewrites it
+from the same earlier versions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areatiers.operators.history import latest_customer_rows
 from areatiers.sources.stored import _fs, is_complete, path_exists
 
+DEFAULT_BUCKETS = 16
+
 
 def _version_dir(path: str, version: int) -> str:
     return f"{path}/v{version:09d}"
@@ -30,34 +37,77 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
+def _buckets_in(spark: SparkSession, version_dir: str) -> list[int]:
+    fs, jpath = _fs(spark, version_dir)
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("bucket="):
+            out.append(int(name.split("=", 1)[1]))
+    return out
+
+
+def bucket_sources(spark: SparkSession, path: str, below: int | None = None) -> dict[int, str]:
+    """For each bucket, the folder of its current content (versions below ``below`` only)."""
+    sources: dict[int, str] = {}
+    for v in versions(spark, path):
+        if below is not None and v >= below:
+            continue
+        vdir = _version_dir(path, v)
+        if not is_complete(spark, vdir):
+            continue
+        for b in _buckets_in(spark, vdir):
+            sources[b] = f"{vdir}/bucket={b}"
+    return sources
+
+
 def current_version(spark: SparkSession, path: str) -> int | None:
     done = [v for v in versions(spark, path) if is_complete(spark, _version_dir(path, v))]
     return done[-1] if done else None
 
 
+def _read_buckets(spark: SparkSession, sources: dict[int, str]) -> DataFrame | None:
+    if not sources:
+        return None
+    frames = [spark.read.parquet(p).withColumn("_bucket", F.lit(b)) for b, p in sorted(sources.items())]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    v = current_version(spark, path)
-    return None if v is None else spark.read.parquet(_version_dir(path, v))
+    """The current table, or None when nothing was written yet."""
+    df = _read_buckets(spark, bucket_sources(spark, path))
+    return None if df is None else df.drop("_bucket")
+
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: int | None = None,
-                  merge=latest_customer_rows) -> DataFrame:
+                  merge=latest_customer_rows, key: str = "customer_id",
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``updates`` into the current table, newest row per key winning.
 
-    ``version`` names the version to write (a streaming batch passes its batch id so a
-    replayed batch rewrites the same version); by default the next number.  Returns
-    the new current table.  The merge is order independent, so replaying or reordering
-    updates gives the same table.
+    ``version`` names the version to write (a streaming batch passes its batch id, so
+    a replayed batch rewrites the same version); by default the next number.  Only the
+    buckets holding updated keys are read and rewritten.  Returns the new current
+    table.  The merge is order independent, so replaying or reordering updates gives
+    the same table.
     """
-    base_version = current_version(spark, path)
     if version is None:
-        version = 0 if base_version is None else base_version + 1
+        latest = current_version(spark, path)
+        version = 0 if latest is None else latest + 1
     target = _version_dir(path, version)
-    if is_complete(spark, target):
-        return spark.read.parquet(target)
-    previous = [v for v in versions(spark, path) if v < version and is_complete(spark, _version_dir(path, v))]
-    rows = updates
-    if previous:
-        rows = spark.read.parquet(_version_dir(path, previous[-1])).unionByName(updates)
-    merge(rows).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    if not is_complete(spark, target):
+        keyed = updates.withColumn("_bucket", bucket_of(key, buckets))
+        # The set of touched buckets is at most ``buckets`` small integers.
+        touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
+        earlier = {b: p for b, p in bucket_sources(spark, path, below=version).items() if b in touched}
+        previous = _read_buckets(spark, earlier)
+        rows = keyed if previous is None else previous.unionByName(keyed)
+        merged = merge(rows.drop("_bucket")).withColumn("bucket", bucket_of(key, buckets))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
+    return read_current(spark, path)
