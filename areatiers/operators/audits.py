@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from areatiers.config import LEVELS, PRODUCT_COLUMNS, PRODUCT_FILE_COLUMNS
 from areatiers.functions.geography import area, state_of
+from areatiers.functions.time import utc_month
 
 
 def _level_keys(customers: DataFrame, cols: list[str]) -> DataFrame:
@@ -154,7 +155,7 @@ def product_header_check(product_files: DataFrame, declared: tuple[str, ...] = P
 def late_product_rows(products: DataFrame, days: int = 7) -> DataFrame:
     """Per business and month of receipt (UTC): rows, rows received over ``days`` late, max lag."""
     lag = F.unix_micros("received_at") - F.unix_micros("reported_at")
-    month = F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy-MM")
+    month = utc_month("received_at")
     return (
         products.groupBy("business_id", month.alias("month"))
         .agg(F.count(F.lit(1)).alias("rows"),

@@ -9,6 +9,7 @@ from areatiers.config import CHILD_LEVEL, DEFAULT_RULES, LEVELS, TIERS, TierRule
 from areatiers.functions.geography import area, state_of
 from areatiers.functions.quality import passes, scoped_rank
 from areatiers.functions.text import ascii_digits
+from areatiers.functions.time import utc_instant
 from areatiers.operators.audits import _level_keys
 
 CUSTOMER_ORDER = ("updated_at", "GEOID", "customer_flag", "latitude", "longitude", "address")
@@ -122,8 +123,7 @@ def counts_at_two_cutoffs(customers: DataFrame, products: DataFrame, baselines:
                           first, second, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Per distinct base area of ``level``: each of the 13 counts at ``second`` minus at ``first``."""
     received = F.col("received_at")
-    cutoffs = {"t1": received <= F.lit(first).cast("timestamp"),
-               "t2": received <= F.lit(second).cast("timestamp")}
+    cutoffs = {"t1": received <= utc_instant(first), "t2": received <= utc_instant(second)}
     ranks = ranks_at_cutoffs(products, cutoffs, rules)
     joined = customers.select("customer_id", "GEOID").join(ranks, "customer_id", "left")
     cid = F.col("customer_id")

@@ -11,6 +11,7 @@ from areatiers.config import PRODUCT_REPORT_COLUMNS
 from areatiers.operators.filters import (
     actual_customers, check_state, customers_in_state, products_in_state,
 )
+from areatiers.functions.time import utc_instant
 from areatiers.sources import landed
 
 
@@ -34,7 +35,7 @@ def report_inputs(spark: SparkSession, tables_dir: str, state: str | int = "All"
     ).select("customer_id", "GEOID")
     products = landed.products(spark, tables_dir)
     if received_by is not None:
-        products = products.where(F.col("received_at") <= F.lit(received_by).cast("timestamp"))
+        products = products.where(F.col("received_at") <= utc_instant(received_by))
     products = products_in_state(products, state).select(*PRODUCT_REPORT_COLUMNS)
     return ReportInputs(customers, products, landed.area_baselines(spark, tables_dir))
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from areatiers.functions.time import utc_day
 from areatiers.streaming.common import (
     latest_before, product_stream, read_latest, read_version, run_available, write_version,
 )
@@ -13,11 +14,6 @@ from areatiers.streaming.common import (
 DAY_MICROS = 86_400_000_000
 
 
-def utc_day(ts: str) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(F.col(ts), F.current_timezone()))
-
-
 def _late_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, delay_days: int) -> None:
     days_path, progress_path = f"{state_dir}/days", f"{state_dir}/progress"
     prev_v = latest_before(spark, progress_path, batch_id)
