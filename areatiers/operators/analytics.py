@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areatiers.config import DEFAULT_RULES, SCOPES, TIERS, TierRules, level_length
+from areatiers.config import DEFAULT_RULES, TierRules, level_length
 from areatiers.functions.geography import area, in_state, state_of
 from areatiers.functions.quality import passes, product_rank, scoped_rank
 from areatiers.functions.text import ascii_digits
-from areatiers.operators.tiers import classify, product_ranks, rank_column, tier_name
+from areatiers.operators.tiers import classify, rank_column, tier_name
 
 
 def _ratio(num, den):
@@ -283,3 +283,66 @@ def base_state_lookup(baselines: DataFrame, states: DataFrame) -> DataFrame:
     dim = F.broadcast(states.select(F.col("STATEFP20").alias("_code"), "state_name", "state_abbr"))
     joined = baselines.join(dim, state_of("GEOID") == F.col("_code"), "left")
     return joined.select("GEOID", "level", "StateName", "state_name", "state_abbr")
+
+
+def pivotal_businesses(products: DataFrame, customers: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Businesses that alone hold a customer's tier, over all models.
+
+    ``gold_sole``: distinct actual customer ids whose only business offering a product
+    passing the upper threshold is this one (without it they would drop below Gold).
+    ``silver_sole``: distinct non-Gold actual customer ids whose only business offering
+    a product passing the lower threshold is this one (without it they would be
+    Bronze).  Only businesses with at least one such customer are listed.
+
+    Products are reduced to one row per (customer, business) and then to one row per
+    customer with counts of providers, so no customer's businesses are ever gathered
+    into a list.
+    """
+    pairs = (products.where(F.col("customer_id").isNotNull() & passes(rules.lower))
+             .groupBy("customer_id", "business_id")
+             .agg(F.max(F.when(passes(rules.upper), 1).otherwise(0)).alias("_up")))
+    per_customer = pairs.groupBy("customer_id").agg(
+        F.count(F.when(F.col("_up") == 1, 1)).alias("_n_up"),
+        F.count(F.lit(1)).alias("_n_low"),
+        F.min(F.when(F.col("_up") == 1, F.col("business_id"))).alias("_up_b"),
+        F.min("business_id").alias("_low_b"),
+    )
+    ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    known = per_customer.join(ids, "customer_id", "left_semi")
+    credit = known.select(
+        F.when(F.col("_n_up") == 1, F.col("_up_b"))
+         .when((F.col("_n_up") == 0) & (F.col("_n_low") == 1), F.col("_low_b")).alias("business_id"),
+        (F.col("_n_up") == 1).alias("_gold"),
+    ).where(F.col("business_id").isNotNull())
+    return credit.groupBy("business_id").agg(
+        F.count(F.when(F.col("_gold"), 1)).alias("gold_sole"),
+        F.count(F.when(~F.col("_gold"), 1)).alias("silver_sole"),
+    )
+
+
+def county_competition(products: DataFrame, customers: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """How concentrated the qualifying offers are in each county.
+
+    A county's offers are the product rows passing the lower threshold whose customer
+    id is an actual customer located in the county (an id located in two counties
+    counts in both).  ``providers``: distinct businesses among them; ``offers``: the
+    rows; ``hhi``: the sum of squared business shares of the rows (1 for a monopoly);
+    ``top_business`` and ``top_share``: the business with the most rows (ties to the
+    least id) and its share.
+    """
+    located = (customers.where(F.col("customer_id").isNotNull() & F.col("GEOID").isNotNull())
+               .select("customer_id", area("GEOID", "Counties").alias("county")).distinct())
+    offers = (products.where(F.col("customer_id").isNotNull() & passes(rules.lower))
+              .groupBy("customer_id", "business_id").agg(F.count(F.lit(1)).alias("_rows")))
+    per_business = (offers.join(located, "customer_id", "inner")
+                    .groupBy("county", "business_id").agg(F.sum("_rows").alias("_rows")))
+    # The window runs over one county's businesses, aggregated: a bounded set.
+    total = F.sum("_rows").over(Window.partitionBy("county"))
+    shared = per_business.withColumn("_share", F.col("_rows") / total)
+    return shared.groupBy("county").agg(
+        F.count(F.lit(1)).alias("providers"),
+        F.sum("_rows").cast("bigint").alias("offers"),
+        F.sum(F.col("_share") * F.col("_share")).alias("hhi"),
+        F.min(F.struct((-F.col("_rows")).alias("r"), F.col("business_id").alias("b"), F.col("_share").alias("s"))).alias("_top"),
+    ).select("county", "providers", "offers", "hhi",
+             F.col("_top.b").alias("top_business"), F.col("_top.s").alias("top_share"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areatiers.config import CHILD_LEVEL, DEFAULT_RULES, LEVELS, TIERS, TierRules, count_columns, scope_suffix
+from areatiers.config import CHILD_LEVEL, DEFAULT_RULES, TIERS, TierRules, count_columns, scope_suffix
 from areatiers.functions.geography import area, state_of
 from areatiers.functions.quality import passes, scoped_rank
 from areatiers.functions.text import ascii_digits

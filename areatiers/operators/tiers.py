@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areatiers.config import DEFAULT_RULES, TIERS, TierRules, check_scope
-from areatiers.functions.quality import in_scope, passes, product_rank, scoped_rank
+from areatiers.functions.quality import in_scope, passes, scoped_rank
 
 
 def rank_column(scope: str) -> str:

@@ -131,3 +131,15 @@ def impute_tiers_without_products(spark: SparkSession, tables_dir: str) -> DataF
 def sampled_state_report(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 11) -> DataFrame:
     """The States report estimated from a sample of customers."""
     return modeling.sampled_state_report(*_inputs(spark, tables_dir), fraction=fraction, seed=seed)
+
+
+def pivotal_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses that alone give customers their Gold or Silver tier."""
+    customers = actual_customers(landed.customer_locations(spark, tables_dir))
+    return analytics.pivotal_businesses(landed.products(spark, tables_dir), customers)
+
+
+def county_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Providers, offers and concentration of qualifying offers per county."""
+    customers = actual_customers(landed.customer_locations(spark, tables_dir))
+    return analytics.county_competition(landed.products(spark, tables_dir), customers)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areatiers.config import DEFAULT_RULES, LEVELS, TierRules, count_columns
+from areatiers.config import DEFAULT_RULES, LEVELS, TierRules
 from areatiers.functions.geography import area
 from areatiers.operators.counts import geoid_counts, roll_up, tier_counts_by
 from areatiers.operators.filters import check_state

@@ -5,7 +5,7 @@ All rows here are made up for the tests.
 
 import os
 
-from pyspark.sql import functions as F
+
 
 from areatiers.config import TIERS, RunPaths
 from areatiers.operators.counts import model_serving, model_tier_matrix
