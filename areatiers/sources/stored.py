@@ -20,20 +20,21 @@ class PartialTableError(RuntimeError):
     """A stored table exists but was never completely written."""
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path."""
     sc = spark.sparkContext
     jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished write (a ``_SUCCESS`` marker)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")
     return bool(fs.exists(marker))
 

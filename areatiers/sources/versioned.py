@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areatiers.operators.history import latest_customer_rows
-from areatiers.sources.stored import _fs, is_complete, path_exists
+from areatiers.sources.stored import file_system, is_complete, path_exists
 
 DEFAULT_BUCKETS = 16
 
 
-def _version_dir(path: str, version: int) -> str:
+def version_dir(path: str, version: int) -> str:
     return f"{path}/v{version:09d}"
 
 
@@ -28,7 +28,7 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers present (complete or not), ascending."""
     if not path_exists(spark, path):
         return []
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     found = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
@@ -38,7 +38,7 @@ def versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def _buckets_in(spark: SparkSession, version_dir: str) -> list[int]:
-    fs, jpath = _fs(spark, version_dir)
+    fs, jpath = file_system(spark, version_dir)
     out = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
@@ -53,7 +53,7 @@ def bucket_sources(spark: SparkSession, path: str, below: int | None = None) ->
     for v in versions(spark, path):
         if below is not None and v >= below:
             continue
-        vdir = _version_dir(path, v)
+        vdir = version_dir(path, v)
         if not is_complete(spark, vdir):
             continue
         for b in _buckets_in(spark, vdir):
@@ -62,7 +62,7 @@ def bucket_sources(spark: SparkSession, path: str, below: int | None = None) ->
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
-    done = [v for v in versions(spark, path) if is_complete(spark, _version_dir(path, v))]
+    done = [v for v in versions(spark, path) if is_complete(spark, version_dir(path, v))]
     return done[-1] if done else None
 
 
@@ -100,7 +100,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: i
     if version is None:
         latest = current_version(spark, path)
         version = 0 if latest is None else latest + 1
-    target = _version_dir(path, version)
+    target = version_dir(path, version)
     if not is_complete(spark, target):
         keyed = updates.withColumn("_bucket", bucket_of(key, buckets))
         # The set of touched buckets is at most ``buckets`` small integers.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from areatiers.sources.stored import is_complete, path_exists
-from areatiers.sources.versioned import _version_dir, versions
+from areatiers.sources.versioned import version_dir, versions
 
 PRODUCT_SCHEMA = T.StructType([
     T.StructField("business_id", T.StringType()),
@@ -60,16 +60,16 @@ def run_available(writer, checkpoint_dir: str) -> None:
 
 def latest_before(spark: SparkSession, path: str, version: int) -> int | None:
     """The highest completely written version of ``path`` below ``version``."""
-    done = [v for v in versions(spark, path) if v < version and is_complete(spark, _version_dir(path, v))]
+    done = [v for v in versions(spark, path) if v < version and is_complete(spark, version_dir(path, v))]
     return done[-1] if done else None
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(_version_dir(path, version))
+    return spark.read.parquet(version_dir(path, version))
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(_version_dir(path, version))
+    df.write.mode("overwrite").parquet(version_dir(path, version))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
