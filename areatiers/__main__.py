@@ -22,7 +22,7 @@ from areatiers.operators.filters import check_state
 from areatiers.plans.inputs import csv_report_inputs, report_inputs
 from areatiers.config import RunPaths
 from areatiers.plans.reports import run_tier_reports, run_versioned_reports
-from areatiers.session import build_session
+from areatiers.session import build_session, input_bytes, size_shuffle_partitions
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -42,9 +42,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", help="stored-table format")
     parser.add_argument("--state", default="All", help="'All' or a state code")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="initial shuffle partitions (default: sized from the input bytes)")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     state = check_state(args.state)
+    if args.shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.shuffle_partitions))
+    else:
+        if args.versions:
+            inputs_at = [f"{args.customer_root}/{args.versions[0]}", f"{args.product_root}/v{args.versions[1]}"]
+        elif args.tables:
+            inputs_at = [args.tables]
+        else:
+            inputs_at = [p for p in (args.customers_csv, args.products_csv) if p]
+        size_shuffle_partitions(spark, input_bytes(spark, inputs_at))
     if args.versions:
         paths = RunPaths(args.customer_root, args.product_root, args.base_root, args.tables_root,
                          args.output_root, args.versions[0], args.versions[1], args.format)

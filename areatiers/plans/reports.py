@@ -62,7 +62,7 @@ def run_tier_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, st
     Returns the level reports, computed from the stored counts.
     """
     state = check_state(state)
-    counts_path = f"{out_dir}/_geoid_counts"
+    counts_path = f"{out_dir}/geoid_counts"
     if table_state(spark, counts_path) == "complete":
         counts = spark.read.parquet(counts_path)
     else:
@@ -97,7 +97,7 @@ def run_versioned_reports(spark: SparkSession, paths, state: str | int = "All",
 
     state = check_state(state)
     inputs = versioned_inputs(spark, paths, state, store_inputs)
-    counts_path = f"{paths.tables_root}/{paths.product_version}/_geoid_counts{paths.customer_version}{state}"
+    counts_path = f"{paths.tables_root}/{paths.product_version}/geoid_counts_{paths.customer_version}_{state}"
     counts = store(geoid_counts(inputs.customers, inputs.products, rules), counts_path, fmt="parquet", mode="overwrite")
     written = {}
     for level in levels:

@@ -23,12 +23,13 @@ def load_customers(spark: SparkSession, raw: DataFrame, state: str | int = "All"
     """Actual customers (flag exactly 'True'), optionally one state: customer_id, GEOID.
 
     The stored copy holds every flagged row with typed coordinates and is national: it
-    is taken before the state filter, so a later national run can reuse it.
+    is taken before the state filter, so a later national run can reuse it.  Its files
+    are sorted by GEOID, so a state filter on it skips the other states' row groups.
     """
     state = check_state(state)
     flagged = customer_cast(actual_customers(raw))
     if store_path is not None:
-        flagged = read_through(spark, store_path, lambda: flagged, fmt)
+        flagged = read_through(spark, store_path, lambda: flagged, fmt, sort_within=["GEOID"])
     return customers_in_state(flagged, state).select("customer_id", "GEOID")
 
 
@@ -36,11 +37,12 @@ def load_products(spark: SparkSession, raw: DataFrame, state: str | int = "All",
                   store_path: str | None = None, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Product offers, optionally one state: the six columns the reports need.
 
-    The stored copy is national and keeps every input column.
+    The stored copy is national and keeps every input column; its files are sorted by
+    the recorded block, so a state filter on it skips the other states' row groups.
     """
     state = check_state(state)
     if store_path is not None:
-        raw = read_through(spark, store_path, lambda: raw, fmt)
+        raw = read_through(spark, store_path, lambda: raw, fmt, sort_within=["block_geoid"])
     return products_in_state(raw, state).select(*PRODUCT_REPORT_COLUMNS)
 
 

@@ -56,12 +56,18 @@ def read_stored(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Da
     return spark.read.format(fmt).load(path)
 
 
-def store(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, mode: str = "errorifexists") -> DataFrame:
+def store(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, mode: str = "errorifexists",
+          sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a table and return a scan of it, which cuts the lineage.
 
     The default mode refuses to replace an existing table; ``mode='overwrite'``
     replaces it (used for reports, which a rerun must replace, never append to).
+    ``sort_within`` sorts each file's rows by those columns (no shuffle), so Parquet
+    row-group statistics let later filters on them, such as a state prefix, skip most
+    of every file.
     """
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     df.write.format(fmt).mode(mode).save(path)
     return df.sparkSession.read.format(fmt).load(path)
 
@@ -72,6 +78,7 @@ def read_through(
     build,
     fmt: str = DEFAULT_FORMAT,
     store_missing: bool = True,
+    sort_within: list[str] | None = None,
 ) -> DataFrame:
     """The stored table at ``path`` if completely written, else ``build()``, stored.
 
@@ -85,7 +92,7 @@ def read_through(
     if state == "partial":
         raise PartialTableError(f"{path} exists but was not completely written")
     df = build()
-    return store(df, path, fmt) if store_missing else df
+    return store(df, path, fmt, sort_within=sort_within) if store_missing else df
 
 
 def work_root(spark: SparkSession) -> str:

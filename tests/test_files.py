@@ -155,7 +155,7 @@ def test_restart_after_stop_rebuilds_partial_outputs(spark, scratch):
     _write(f"{out}/{reports.report_file_name('Tracts')}/part-00000.csv", "GEOID\n0\n0\n")
     resumed = reports.rerun_reports_after_stop(spark, d, out)
     assert sorted(resumed.collect()) == sorted(clean.collect())
-    schema = reports.report_from_geoid_counts(spark.read.parquet(f"{out}/_geoid_counts"),
+    schema = reports.report_from_geoid_counts(spark.read.parquet(f"{out}/geoid_counts"),
                                               inputs.baselines, "Tracts").schema
     back = read_csv(spark, f"{out}/{reports.report_file_name('Tracts')}", schema)
     assert back.count() == clean.where(F.col("level") == "Tracts").count()
