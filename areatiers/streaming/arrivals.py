@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from areatiers.functions.time import utc_day
 from areatiers.streaming.common import (
-    latest_before, product_stream, read_latest, read_version, run_available, write_version,
+    latest_before, product_stream, read_latest, read_version, run_available, stream_session, write_version,
 )
 
 DAY_MICROS = 86_400_000_000
@@ -61,8 +61,9 @@ def late_product_counts_stream(spark: SparkSession, landing_dir: str, state_dir:
     The result does not depend on how files are grouped into batches.  Returns (day
     counts, progress with the number of late rows dropped).
     """
-    writer = product_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(
-        lambda batch, batch_id: _late_batch(spark, batch, batch_id, state_dir, delay_days)
+    session = stream_session(spark)
+    writer = product_stream(session, landing_dir, files_per_batch).writeStream.foreachBatch(
+        lambda batch, batch_id: _late_batch(session, batch, batch_id, state_dir, delay_days)
     )
     run_available(writer, checkpoint_dir)
     days = read_latest(spark, f"{state_dir}/days")
@@ -73,15 +74,18 @@ def late_product_counts_stream(spark: SparkSession, landing_dir: str, state_dir:
 
 
 def daily_arrivals_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                          delay_days: int = 7, files_per_batch: int = 64) -> DataFrame:
+                          delay_days: int = 7, files_per_batch: int = 64, state_partitions: int = 8) -> DataFrame:
     """Per UTC day of receipt: files, rows, rows received over ``delay_days`` late, businesses.
 
     A streaming aggregate keyed by (day, file, business) keeps its state in the
-    checkpoint; one key per landed file, so the state stays small.  Each batch writes
-    the complete aggregate, from which the per-day distinct counts follow exactly.
+    checkpoint; there is one key per landed file, so the state stays small and is held
+    in ``state_partitions`` partitions (fixed at the first start of the checkpoint).
+    Each batch writes the complete aggregate, from which the per-day distinct counts
+    follow exactly.
     """
+    session = stream_session(spark, state_partitions)
     lag = F.unix_micros("received_at") - F.unix_micros("reported_at")
-    per_file = (product_stream(spark, landing_dir, files_per_batch)
+    per_file = (product_stream(session, landing_dir, files_per_batch)
                 .groupBy(utc_day("received_at").alias("day"), "source_file", "business_id")
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.count(F.when(lag > F.lit(delay_days * DAY_MICROS), 1)).alias("late_rows")))

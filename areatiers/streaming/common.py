@@ -32,6 +32,20 @@ CUSTOMER_SCHEMA = T.StructType([
 ])
 
 
+def stream_session(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """A session of its own for a stream, sized for micro-batches.
+
+    A micro-batch holds a few files, far less than the whole input the caller's shuffle
+    settings are sized for, so its shuffles use ``shuffle_partitions`` (by default the
+    cluster's default parallelism).  The count is also fixed into the checkpoint of
+    any stateful operator at its first start.  The caller's settings are untouched.
+    """
+    session = spark.newSession()
+    n = shuffle_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(max(1, int(n))))
+    return session
+
+
 def product_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Landed product files as a stream, oldest file first, ``files_per_batch`` per micro-batch.
 

@@ -23,18 +23,32 @@ from pyspark.sql import functions as F
 
 from areatiers.config import DEFAULT_RULES, TIERS, TierRules, count_columns, scope_suffix
 from areatiers.functions.geography import area
-from areatiers.operators.counts import tier_counts_by
 from areatiers.operators.tiers import product_ranks, rank_column
-from areatiers.sources.stored import path_exists
+from areatiers.sources.stored import path_exists, read_through
 from areatiers.streaming.common import (
-    latest_before, product_stream, read_latest, read_version, run_available, write_version,
+    latest_before, product_stream, read_latest, read_version, run_available, stream_session, write_version,
 )
 
 
-def initial_block_counts(customers: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+def customer_blocks(customers: DataFrame) -> DataFrame:
+    """Customer rows reduced to (customer_id, block area, rows): what a raise changes.
+
+    ``rows`` counts rows with a non-null id, so a null id's group holds 0 and only
+    keeps its block present in the counts; rows with a null GEOID have no block.
+    """
+    return (customers.where(F.col("GEOID").isNotNull())
+            .groupBy("customer_id", area("GEOID", "Blocks").alias("area"))
+            .agg(F.count("customer_id").alias("rows")))
+
+
+def initial_block_counts(blocks: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Counts before any product: every customer row is Bronze in every scope."""
-    ranked = customers.select("customer_id", "GEOID", *[F.lit(0).alias(rank_column(s)) for s in rules.scopes])
-    return tier_counts_by(ranked.where(F.col("GEOID").isNotNull()), area("GEOID", "Blocks"), "area", rules)
+    cols = count_columns(rules.scopes)
+    total = F.sum("rows").cast("bigint")
+    return blocks.groupBy("area").agg(*[
+        (total if c == "TotalCustomers" or c.startswith("Bronze") else F.lit(0).cast("bigint")).alias(c)
+        for c in cols
+    ])
 
 
 def _batch_dir(path: str, batch_id: int) -> str:
@@ -50,12 +64,12 @@ def _current_ranks(spark: SparkSession, log_path: str, batch_id: int, ids: DataF
             .groupBy("customer_id").agg(*[F.max(c).alias(c) for c in scopes]))
 
 
-def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, customers: DataFrame,
+def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, blocks: DataFrame,
                  state_dir: str, rules: TierRules) -> None:
     log_path, counts_path = f"{state_dir}/raises", f"{state_dir}/counts"
     prev_v = latest_before(spark, counts_path, batch_id)
     scopes = [rank_column(s) for s in rules.scopes]
-    prev_counts = initial_block_counts(customers, rules) if prev_v is None else read_version(spark, counts_path, prev_v)
+    prev_counts = initial_block_counts(blocks, rules) if prev_v is None else read_version(spark, counts_path, prev_v)
     new = product_ranks(batch, rules).persist()
     try:
         old = _current_ranks(spark, log_path, batch_id, new.select("customer_id"), scopes) \
@@ -71,15 +85,14 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, customers
             old, "customer_id", "left").select(
             "customer_id", *scopes,
             *[F.coalesce(F.col(f"_old_{c}"), F.lit(0)).alias(f"_old_{c}") for c in scopes])
-        cid = F.col("customer_id")
-        changes = raised.join(customers.where(F.col("GEOID").isNotNull()), "customer_id", "inner")
+        changes = raised.join(blocks, "customer_id", "inner")
         exprs = []
         for scope in rules.scopes:
             c = rank_column(scope)
             for r, tier in enumerate(TIERS):
                 delta = F.when(F.col(c) == r, 1).otherwise(0) - F.when(F.col(f"_old_{c}") == r, 1).otherwise(0)
-                exprs.append(F.sum(F.when(cid.isNotNull(), delta).otherwise(0)).alias(f"{tier}Customers{scope_suffix(scope)}"))
-        deltas = changes.groupBy(area("GEOID", "Blocks").alias("area")).agg(*exprs) \
+                exprs.append(F.sum(delta * F.col("rows")).alias(f"{tier}Customers{scope_suffix(scope)}"))
+        deltas = changes.groupBy("area").agg(*exprs) \
             .withColumn("TotalCustomers", F.lit(0).cast("bigint"))
         cols = count_columns(rules.scopes)
         counts = prev_counts.select("area", *cols).unionByName(deltas.select("area", *cols)) \
@@ -94,13 +107,18 @@ def block_tier_counts_stream(spark: SparkSession, landing_dir: str, customers: D
                              rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Consume landed product files and return the current block tier counts.
 
-    ``customers`` are the actual customers (customer_id, GEOID); the counts are kept
-    under ``state_dir``.
+    ``customers`` are the actual customers (customer_id, GEOID); they are reduced once
+    to (customer_id, block, rows) and stored under ``state_dir`` with the counts, so a
+    micro-batch joins its few raised ids with that compact table.
     """
-    stream = product_stream(spark, landing_dir, files_per_batch)
+    blocks_path = f"{state_dir}/customer_blocks"
+    read_through(spark, blocks_path, lambda: customer_blocks(customers), sort_within=["customer_id"])
+    session = stream_session(spark)
+    blocks = session.read.parquet(blocks_path)
+    stream = product_stream(session, landing_dir, files_per_batch)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: _apply_batch(spark, batch, batch_id, customers, state_dir, rules)
+        lambda batch, batch_id: _apply_batch(session, batch, batch_id, blocks, state_dir, rules)
     )
     run_available(writer, checkpoint_dir)
     current = read_latest(spark, f"{state_dir}/counts")
-    return current if current is not None else initial_block_counts(customers, rules)
+    return current if current is not None else initial_block_counts(spark.read.parquet(blocks_path), rules)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from areatiers.sources.versioned import read_current, upsert_latest
-from areatiers.streaming.common import customer_stream, run_available
+from areatiers.streaming.common import customer_stream, run_available, stream_session
 
 
 def customer_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -16,8 +16,9 @@ def customer_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: str
     not depend on arrival order; batch ``n`` writes version ``n`` of the table, so a
     replayed batch rewrites it rather than applying twice.
     """
-    writer = customer_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(
-        lambda batch, batch_id: upsert_latest(spark, batch, table_dir, version=batch_id)
+    session = stream_session(spark)
+    writer = customer_stream(session, landing_dir, files_per_batch).writeStream.foreachBatch(
+        lambda batch, batch_id: upsert_latest(session, batch, table_dir, version=batch_id)
     )
     run_available(writer, checkpoint_dir)
     return read_current(spark, table_dir)
