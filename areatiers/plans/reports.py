@@ -186,3 +186,15 @@ def tier_change_between_cutoffs(spark: SparkSession, tables_dir: str, level: str
     customers = report_inputs(spark, tables_dir).customers
     return counts_at_two_cutoffs(customers, landed.products(spark, tables_dir),
                                  landed.area_baselines(spark, tables_dir), level, first, second)
+
+
+def state_totals_from_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per States base row: its total, the total over its Blocks report rows, and the gap.
+
+    Both reports come from one stored per-GEOID counts table in a single plan.
+    """
+    inputs = report_inputs(spark, tables_dir)
+    counts = geoid_counts(inputs.customers, inputs.products)
+    from areatiers.operators.report import state_totals_from_blocks as totals
+    return totals(report_from_geoid_counts(counts, inputs.baselines, "Blocks"),
+                  report_from_geoid_counts(counts, inputs.baselines, "States"))

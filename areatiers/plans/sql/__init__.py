@@ -105,7 +105,7 @@ def statement(name: str, **p) -> str:
                 "baseline_quarantine", "latest_customer_locations", "customer_moves", "hierarchy_consistency",
                 "business_reach", "business_state_footprint", "best_product_per_customer",
                 "power_distribution_by_model", "materialize_inputs", "pivotal_businesses",
-                "county_competition"):
+                "county_competition", "state_totals_from_blocks"):
         return reference_sql(name)
     if name in ("customer_state_filter", "product_state_filter"):
         return reference_sql(name, state=p["state"])
