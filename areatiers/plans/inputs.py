@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areatiers.config import PRODUCT_REPORT_COLUMNS
+from areatiers.config import LEVELS, PRODUCT_REPORT_COLUMNS
 from areatiers.operators.filters import (
     actual_customers, check_state, customers_in_state, products_in_state,
 )
 from areatiers.functions.time import utc_instant
+from areatiers.sources import inputs as loaders
 from areatiers.sources import landed
 
 
@@ -52,11 +54,6 @@ def csv_report_inputs(spark: SparkSession, customers_csv: str, products_glob: st
     With ``store_dir``, each input is read from its stored copy when one was completely
     written, and otherwise parsed from CSV and stored there for later runs.
     """
-    from functools import reduce
-
-    from areatiers.config import LEVELS
-    from areatiers.sources import inputs as loaders
-
     def stored(name):
         return None if store_dir is None else f"{store_dir.rstrip('/')}/{name}"
 
@@ -80,11 +77,6 @@ def versioned_inputs(spark: SparkSession, paths, state: str | int = "All", store
     and otherwise parsed from CSV and stored for later runs (national copies, so a
     single-state run can seed the store for a national one).
     """
-    from functools import reduce
-
-    from areatiers.config import LEVELS
-    from areatiers.sources import inputs as loaders
-
     fmt = paths.fmt
     customers = loaders.load_customers(spark, loaders.read_customer_csv(spark, paths.customers_csv()), state,
                                        paths.stored_customers() if store else None, fmt)

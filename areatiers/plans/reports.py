@@ -19,10 +19,12 @@ from areatiers.config import DEFAULT_RULES, LEVELS, TierRules
 from areatiers.functions.geography import area
 from areatiers.operators.counts import geoid_counts, roll_up, tier_counts_by
 from areatiers.operators.filters import check_state
+from areatiers.operators.history import counts_at_two_cutoffs
 from areatiers.operators.report import attach_counts, level_base
+from areatiers.operators.report import state_totals_from_blocks as compare_state_totals
 from areatiers.operators.tiers import classify
-from areatiers.plans.inputs import ReportInputs, report_inputs
-from areatiers.sinks import write_csv_single
+from areatiers.plans.inputs import ReportInputs, report_inputs, versioned_inputs
+from areatiers.sinks import export_report, write_csv_single
 from areatiers.sources import landed
 from areatiers.sources.stored import fresh_dir, store, table_state
 
@@ -92,9 +94,6 @@ def run_versioned_reports(spark: SparkSession, paths, state: str | int = "All",
     one CSV file, as CSV folders per state, and/or as a stored table.  Every report
     output replaces the previous one.  Returns the paths written per level.
     """
-    from areatiers.plans.inputs import versioned_inputs
-    from areatiers.sinks import export_report
-
     state = check_state(state)
     inputs = versioned_inputs(spark, paths, state, store_inputs)
     counts_path = f"{paths.tables_root}/{paths.product_version}/geoid_counts_{paths.customer_version}_{state}"
@@ -182,7 +181,6 @@ def tier_change_between_cutoffs(spark: SparkSession, tables_dir: str, level: str
     Both cutoffs come from one pass over the products: a row counts at a cutoff when
     received by it, and the ranks for both are aggregated together.
     """
-    from areatiers.operators.history import counts_at_two_cutoffs
     customers = report_inputs(spark, tables_dir).customers
     return counts_at_two_cutoffs(customers, landed.products(spark, tables_dir),
                                  landed.area_baselines(spark, tables_dir), level, first, second)
@@ -191,10 +189,10 @@ def tier_change_between_cutoffs(spark: SparkSession, tables_dir: str, level: str
 def state_totals_from_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per States base row: its total, the total over its Blocks report rows, and the gap.
 
-    Both reports come from one stored per-GEOID counts table in a single plan.
+    Both reports roll up the same per-GEOID counts in one plan, so Spark computes the
+    classification once and reuses its shuffle for both.
     """
     inputs = report_inputs(spark, tables_dir)
     counts = geoid_counts(inputs.customers, inputs.products)
-    from areatiers.operators.report import state_totals_from_blocks as totals
-    return totals(report_from_geoid_counts(counts, inputs.baselines, "Blocks"),
-                  report_from_geoid_counts(counts, inputs.baselines, "States"))
+    return compare_state_totals(report_from_geoid_counts(counts, inputs.baselines, "Blocks"),
+                                report_from_geoid_counts(counts, inputs.baselines, "States"))

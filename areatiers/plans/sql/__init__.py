@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from areatiers.config import DEFAULT_RULES, level_length
+from areatiers.sources.states import STATES
+
 _DIR = Path(__file__).parent
 
 
@@ -35,7 +38,6 @@ def _tiers(customer_where: str = "TRUE", product_where: str = "TRUE") -> tuple[s
 
 
 def _n(level: str) -> int:
-    from areatiers.config import level_length
     return level_length(level)
 
 
@@ -47,7 +49,6 @@ def _quote(text: str) -> str:
 
 
 def _states_values() -> str:
-    from areatiers.sources.states import STATES
     return ", ".join("(" + ", ".join(_quote(v) for v in row) + ")" for row in STATES)
 
 
@@ -110,7 +111,6 @@ def statement(name: str, **p) -> str:
     if name in ("customer_state_filter", "product_state_filter"):
         return reference_sql(name, state=p["state"])
     if name == "quality_slice":
-        from areatiers.config import DEFAULT_RULES
         t = DEFAULT_RULES.threshold(p.get("threshold", "Upper"))
         code = DEFAULT_RULES.scope_codes[scope]
         return reference_sql(name, max_power=t.max_power, min_power=t.min_power,

@@ -23,3 +23,20 @@ def test_tiers_partition_total(spark):
             sum(df[f"{t}Customers{suffix}"] for t in TIERS) != df["TotalCustomers"]
         ).count()
         assert bad == 0
+
+
+def test_rollup_levels_sum_to_same_totals(spark):
+    from pyspark.sql import functions as F
+    from areatiers.config import COUNT_COLUMNS
+    from areatiers.plans import tiers
+    df = tiers.geo_rollup(spark, tables_dir("sf0.01"))
+    sums = df.groupBy("level").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS]).collect()
+    assert len(sums) == len(LEVELS)
+    assert len({tuple(r[c] for c in COUNT_COLUMNS) for r in sums}) == 1
+
+
+def test_all_models_scope_bounds_each_model(spark):
+    df = reports.report_tracts(spark, tables_dir("sf0.01"))
+    for scope in ("C", "B", "A"):
+        assert df.where(df["GoldCustomers"] < df[f"GoldCustomers{scope}"]).count() == 0
+        assert df.where(df["BronzeCustomers"] > df[f"BronzeCustomers{scope}"]).count() == 0
