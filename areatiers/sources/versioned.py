@@ -67,9 +67,18 @@ def current_version(spark: SparkSession, path: str) -> int | None:
 
 
 def _read_buckets(spark: SparkSession, sources: dict[int, str]) -> DataFrame | None:
+    """The content of the given buckets, one scan per version folder they live in.
+
+    Each version folder is read once with a filter on its ``bucket`` partition column,
+    so only the listed buckets' files are opened.
+    """
     if not sources:
         return None
-    frames = [spark.read.parquet(p).withColumn("_bucket", F.lit(b)) for b, p in sorted(sources.items())]
+    by_version: dict[str, list[int]] = {}
+    for b, p in sources.items():
+        by_version.setdefault(p.rsplit("/bucket=", 1)[0], []).append(b)
+    frames = [spark.read.parquet(vdir).where(F.col("bucket").isin(sorted(bs))).withColumnRenamed("bucket", "_bucket")
+              for vdir, bs in sorted(by_version.items())]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -103,9 +112,11 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: i
     target = version_dir(path, version)
     if not is_complete(spark, target):
         keyed = updates.withColumn("_bucket", bucket_of(key, buckets))
-        # The set of touched buckets is at most ``buckets`` small integers.
-        touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
-        earlier = {b: p for b, p in bucket_sources(spark, path, below=version).items() if b in touched}
+        earlier = bucket_sources(spark, path, below=version)
+        if earlier:
+            # The set of touched buckets is at most ``buckets`` small integers.
+            touched = {r[0] for r in keyed.select("_bucket").distinct().collect()}
+            earlier = {b: p for b, p in earlier.items() if b in touched}
         previous = _read_buckets(spark, earlier)
         rows = keyed if previous is None else previous.unionByName(keyed)
         merged = merge(rows.drop("_bucket")).withColumn("bucket", bucket_of(key, buckets))
