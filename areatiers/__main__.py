@@ -69,7 +69,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.tables:
         inputs = report_inputs(spark, args.tables, state)
     elif args.customers_csv and args.products_csv and args.base_dir:
-        inputs = csv_report_inputs(spark, args.customers_csv, args.products_csv, args.base_dir, state, args.store)
+        # A rerun resumes a stopped one, so partial stored copies are rebuilt.
+        inputs = csv_report_inputs(spark, args.customers_csv, args.products_csv, args.base_dir, state, args.store,
+                                   rebuild_partial=True)
     else:
         parser.error("give --tables, or --customers-csv, --products-csv and --base-dir")
     for level in run_tier_reports(spark, inputs, args.out, state):

@@ -48,23 +48,26 @@ def base_csv_path(base_dir: str, level: str) -> str:
 
 
 def csv_report_inputs(spark: SparkSession, customers_csv: str, products_glob: str, base_dir: str,
-                      state: str | int = "All", store_dir: str | None = None) -> ReportInputs:
+                      state: str | int = "All", store_dir: str | None = None,
+                      rebuild_partial: bool = False) -> ReportInputs:
     """Report inputs from raw CSV files, optionally through stored typed copies.
 
     With ``store_dir``, each input is read from its stored copy when one was completely
-    written, and otherwise parsed from CSV and stored there for later runs.
+    written, and otherwise parsed from CSV and stored there for later runs.  A partial
+    copy (left by a stopped run) raises, or is rebuilt with ``rebuild_partial``.
     """
     def stored(name):
         return None if store_dir is None else f"{store_dir.rstrip('/')}/{name}"
 
     customers = loaders.load_customers(spark, loaders.read_customer_csv(spark, customers_csv), state,
-                                       stored("customers"))
+                                       stored("customers"), rebuild_partial=rebuild_partial)
     products = loaders.load_products(spark, loaders.read_product_csv(spark, products_glob), state,
-                                     stored("products"))
+                                     stored("products"), rebuild_partial=rebuild_partial)
     levels = []
     for level in LEVELS:
         raw = loaders.read_base_csv(spark, base_csv_path(base_dir, level)).withColumn("level", F.lit(level))
-        rows = loaders.load_baselines(spark, raw, level, stored(f"Base/{level}BaseData"))
+        rows = loaders.load_baselines(spark, raw, level, stored(f"Base/{level}BaseData"),
+                                      rebuild_partial=rebuild_partial)
         levels.append(rows.withColumn("level", F.lit(level)))
     baselines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
     return ReportInputs(customers, products, baselines)

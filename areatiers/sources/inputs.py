@@ -19,7 +19,8 @@ from areatiers.sources.stored import DEFAULT_FORMAT, read_through
 
 
 def load_customers(spark: SparkSession, raw: DataFrame, state: str | int = "All",
-                   store_path: str | None = None, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+                   store_path: str | None = None, fmt: str = DEFAULT_FORMAT,
+                   rebuild_partial: bool = False) -> DataFrame:
     """Actual customers (flag exactly 'True'), optionally one state: customer_id, GEOID.
 
     The stored copy holds every flagged row with typed coordinates and is national: it
@@ -29,12 +30,14 @@ def load_customers(spark: SparkSession, raw: DataFrame, state: str | int = "All"
     state = check_state(state)
     flagged = customer_cast(actual_customers(raw))
     if store_path is not None:
-        flagged = read_through(spark, store_path, lambda: flagged, fmt, sort_within=["GEOID"])
+        flagged = read_through(spark, store_path, lambda: flagged, fmt, sort_within=["GEOID"],
+                               rebuild_partial=rebuild_partial)
     return customers_in_state(flagged, state).select("customer_id", "GEOID")
 
 
 def load_products(spark: SparkSession, raw: DataFrame, state: str | int = "All",
-                  store_path: str | None = None, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+                  store_path: str | None = None, fmt: str = DEFAULT_FORMAT,
+                  rebuild_partial: bool = False) -> DataFrame:
     """Product offers, optionally one state: the six columns the reports need.
 
     The stored copy is national and keeps every input column; its files are sorted by
@@ -42,17 +45,19 @@ def load_products(spark: SparkSession, raw: DataFrame, state: str | int = "All",
     """
     state = check_state(state)
     if store_path is not None:
-        raw = read_through(spark, store_path, lambda: raw, fmt, sort_within=["block_geoid"])
+        raw = read_through(spark, store_path, lambda: raw, fmt, sort_within=["block_geoid"],
+                           rebuild_partial=rebuild_partial)
     return products_in_state(raw, state).select(*PRODUCT_REPORT_COLUMNS)
 
 
 def load_baselines(spark: SparkSession, raw: DataFrame, level: str,
-                   store_path: str | None = None, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+                   store_path: str | None = None, fmt: str = DEFAULT_FORMAT,
+                   rebuild_partial: bool = False) -> DataFrame:
     """One level's base rows with every column as text, repeats kept."""
     level_length(level)
     rows = raw.where(F.col("level") == level).drop("level")
     if store_path is not None:
-        rows = read_through(spark, store_path, lambda: rows, fmt)
+        rows = read_through(spark, store_path, lambda: rows, fmt, rebuild_partial=rebuild_partial)
     return rows
 
 

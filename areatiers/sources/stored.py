@@ -79,20 +79,24 @@ def read_through(
     fmt: str = DEFAULT_FORMAT,
     store_missing: bool = True,
     sort_within: list[str] | None = None,
+    rebuild_partial: bool = False,
 ) -> DataFrame:
     """The stored table at ``path`` if completely written, else ``build()``, stored.
 
     Freshness is not checked: a complete copy is returned even if its sources have
-    changed since.  A partial or unreadable copy raises instead of silently falling
-    back to the raw rows.
+    changed since.  A partial copy raises instead of silently falling back to the raw
+    rows, unless ``rebuild_partial`` (a run resumed after a stop), which rewrites it.
     """
     state = table_state(spark, path)
     if state == "complete":
         return spark.read.format(fmt).load(path)
-    if state == "partial":
+    if state == "partial" and not rebuild_partial:
         raise PartialTableError(f"{path} exists but was not completely written")
     df = build()
-    return store(df, path, fmt, sort_within=sort_within) if store_missing else df
+    if not store_missing:
+        return df
+    mode = "overwrite" if state == "partial" else "errorifexists"
+    return store(df, path, fmt, mode=mode, sort_within=sort_within)
 
 
 def work_root(spark: SparkSession) -> str:

@@ -178,3 +178,48 @@ def test_csv_inputs_end_to_end(spark, scratch):
         assert row["Population"] == "010"
         assert (row["TotalCustomers"], row["SilverCustomers"], row["GoldCustomers"]) == (2, 1, 1)
     assert table_state(spark, f"{scratch}/stored/Base/Block GroupsBaseData") == "complete"
+
+
+def test_partial_stored_input_rebuilt_only_when_resuming(spark, scratch):
+    base = f"{scratch}/raw"
+    _write(f"{base}/c.csv", "customer_id,latitude,longitude,GEOID,customer_flag\nc1,1,2,010010201001000,True\n")
+    _write(f"{base}/p/product_1.csv", HEADER + "\nb,c1,010010201001000,1,1000,200,1\n")
+    for level, key in (("Blocks", "010010201001000"), ("Block Groups", "010010201001"),
+                       ("Tracts", "01001020100"), ("Counties", "01001"), ("States", "01")):
+        _write(f"{base}/base/{level}BaseData.csv", f"GEOID,StateName,Population\n{key},Alabama,5\n")
+    # A copy cut off mid-write: a data file but no completion marker.
+    _write(f"{scratch}/stored/customers/part-00000.parquet", "cut off")
+    with pytest.raises(PartialTableError):
+        csv_report_inputs(spark, f"{base}/c.csv", f"{base}/p/product_*.csv", f"{base}/base",
+                          store_dir=f"{scratch}/stored")
+    inputs = csv_report_inputs(spark, f"{base}/c.csv", f"{base}/p/product_*.csv", f"{base}/base",
+                               store_dir=f"{scratch}/stored", rebuild_partial=True)
+    assert inputs.customers.count() == 1
+    assert table_state(spark, f"{scratch}/stored/customers") == "complete"
+
+
+def test_quarantine_split_tables(spark, scratch):
+    from areatiers.plans import audits
+    d = tables_dir("sf0.001")
+    tagged = audits.customer_quarantine(spark, d, out_dir=f"{scratch}/q")
+    clean = spark.read.parquet(f"{scratch}/q/clean")
+    held = spark.read.parquet(f"{scratch}/q/quarantine")
+    assert "reasons" not in clean.columns and "reasons" in held.columns
+    assert clean.count() + held.count() == tagged.count()
+    assert held.where(F.size("reasons") == 0).count() == 0
+
+
+def test_upsert_replaces_rows_by_key(spark, scratch):
+    from areatiers.sources.versioned import read_current, upsert_latest
+    import datetime as dt
+    schema = "customer_id string, latitude string, longitude string, GEOID string, customer_flag string, " \
+             "address string, updated_at timestamp"
+    t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    first = spark.createDataFrame([("a", "1", "1", "010010201001000", "True", "x", t0),
+                                   ("b", "1", "1", "010010201001001", "True", "y", t0)], schema)
+    upsert_latest(spark, first, f"{scratch}/current")
+    later = spark.createDataFrame([("a", "1", "1", "110010001001000", "True", "moved", t1),
+                                   ("b", "1", "1", "999999999999999", "True", "stale", dt.datetime(2025, 1, 1))], schema)
+    upsert_latest(spark, later, f"{scratch}/current")
+    rows = {r["customer_id"]: r["GEOID"] for r in read_current(spark, f"{scratch}/current").collect()}
+    assert rows == {"a": "110010001001000", "b": "010010201001001"}
