@@ -9,7 +9,8 @@ from areatiers.config import DEFAULT_RULES, TierRules, level_length
 from areatiers.functions.geography import area, in_state, state_of
 from areatiers.functions.quality import passes, product_rank, scoped_rank
 from areatiers.functions.text import ascii_digits
-from areatiers.operators.tiers import classify, rank_column, tier_name
+from areatiers.operators.counts import count_rows
+from areatiers.operators.tiers import classify_weighted, rank_column, tier_name
 
 
 def _ratio(num, den):
@@ -19,13 +20,13 @@ def _ratio(num, den):
 def all_scope_counts(customers: DataFrame, products: DataFrame, level: str,
                      rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Per area at ``level``: customers and Bronze/Silver/Gold counts over all models."""
-    ranked = classify(customers.select("customer_id", "GEOID"), products, rules)
-    cid, rank = F.col("customer_id"), F.col(rank_column("All"))
+    ranked = classify_weighted(customers, products, rules)
+    rank = F.col(rank_column("All"))
     return ranked.groupBy(area("GEOID", level).alias("area")).agg(
-        F.count(cid).alias("customers"),
-        F.count(F.when(rank == 0, cid)).alias("bronze"),
-        F.count(F.when(rank == 1, cid)).alias("silver"),
-        F.count(F.when(rank == 2, cid)).alias("gold"),
+        count_rows(ranked).alias("customers"),
+        count_rows(ranked, rank == 0).alias("bronze"),
+        count_rows(ranked, rank == 1).alias("silver"),
+        count_rows(ranked, rank == 2).alias("gold"),
     )
 
 
@@ -105,17 +106,17 @@ def tiers_by_income_band(customers: DataFrame, products: DataFrame, baselines: D
     income = (baselines.where((F.col("level") == "Blocks") & ascii_digits("MedianIncome"))
               .groupBy(F.col("GEOID").alias("_block"))
               .agg(F.max(F.col("MedianIncome").try_cast("decimal(38,0)")).alias("_income")))
-    ranked = classify(customers.select("customer_id", "GEOID"), products, rules)
+    ranked = classify_weighted(customers, products, rules)
     placed = ranked.join(income, area("GEOID", "Blocks") == F.col("_block"), "left")
     band = F.lit("unknown")
     for label, low in INCOME_BANDS:
         band = F.when(F.col("_income") >= low, F.lit(label)).otherwise(band)
-    cid, rank = F.col("customer_id"), F.col(rank_column("All"))
+    rank = F.col(rank_column("All"))
     return placed.groupBy(band.alias("band")).agg(
-        F.count(cid).alias("customers"),
-        F.count(F.when(rank == 0, cid)).alias("bronze"),
-        F.count(F.when(rank == 1, cid)).alias("silver"),
-        F.count(F.when(rank == 2, cid)).alias("gold"),
+        count_rows(placed).alias("customers"),
+        count_rows(placed, rank == 0).alias("bronze"),
+        count_rows(placed, rank == 1).alias("silver"),
+        count_rows(placed, rank == 2).alias("gold"),
     )
 
 
@@ -229,9 +230,9 @@ def scope_tier_crosstab(customers: DataFrame, products: DataFrame, rules: TierRu
     Counted first per combination of the four ranks (at most 81 groups), then spread
     to one row per scope, so the expansion runs on a tiny table.
     """
-    ranked = classify(customers.select("customer_id"), products, rules)
+    ranked = classify_weighted(customers, products, rules, keys=())
     ranks = [rank_column(s) for s in rules.scopes]
-    combos = ranked.groupBy(*ranks).agg(F.count("customer_id").alias("customers"))
+    combos = ranked.groupBy(*ranks).agg(count_rows(ranked).alias("customers"))
     per_scope = F.array(*[
         F.struct(F.lit(s).alias("scope"), F.col(rank_column(s)).alias("r")) for s in rules.scopes if s != "All"
     ])

@@ -15,35 +15,47 @@ from areatiers.config import (
     DEFAULT_RULES, LEVELS, TIERS, TierRules, count_columns, scope_suffix,
 )
 from areatiers.functions.geography import area
-from areatiers.operators.tiers import classify, rank_column
+from areatiers.operators.tiers import WEIGHT, classify, classify_weighted, rank_column
 
 
-def _count_exprs(rules: TierRules = DEFAULT_RULES) -> list[Column]:
+def count_rows(classified: DataFrame, condition: Column | None = None) -> Column:
+    """Customer rows with a non-null id (meeting ``condition``), as a bigint aggregate.
+
+    Over weighted rows (see :func:`~areatiers.operators.tiers.customer_weights`) this
+    sums the weights; over plain customer rows it counts ids.
+    """
+    if WEIGHT in classified.columns:
+        w = F.col(WEIGHT) if condition is None else F.when(condition, F.col(WEIGHT)).otherwise(F.lit(0))
+        return F.coalesce(F.sum(w), F.lit(0)).cast("bigint")
     cid = F.col("customer_id")
-    exprs = [F.count(cid).alias("TotalCustomers")]
+    return F.count(cid if condition is None else F.when(condition, cid))
+
+
+def _count_exprs(classified: DataFrame, rules: TierRules = DEFAULT_RULES) -> list[Column]:
+    exprs = [count_rows(classified).alias("TotalCustomers")]
     for scope in rules.scopes:
         rank = F.col(rank_column(scope))
         for r, tier in enumerate(TIERS):
-            exprs.append(F.count(F.when(rank == r, cid)).alias(f"{tier}Customers{scope_suffix(scope)}"))
+            exprs.append(count_rows(classified, rank == r).alias(f"{tier}Customers{scope_suffix(scope)}"))
     return exprs
 
 
 def tier_counts_by(classified: DataFrame, key: Column, name: str = "area",
                    rules: TierRules = DEFAULT_RULES) -> DataFrame:
-    """The 13 counts per value of ``key`` over classified customer rows."""
-    return classified.groupBy(key.alias(name)).agg(*_count_exprs(rules))
+    """The 13 counts per value of ``key`` over classified (plain or weighted) customer rows."""
+    return classified.groupBy(key.alias(name)).agg(*_count_exprs(classified, rules))
 
 
 def model_tier_matrix(customers: DataFrame, products: DataFrame, level: str,
                       rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Per area at ``level`` (null area included) the total and 12 scope-by-tier counts."""
-    classified = classify(customers.select("customer_id", "GEOID"), products, rules)
+    classified = classify_weighted(customers, products, rules)
     return tier_counts_by(classified, area("GEOID", level), "area", rules)
 
 
 def geoid_counts(customers: DataFrame, products: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """The 13 counts per full GEOID (null included): the table every level rolls up from."""
-    classified = classify(customers.select("customer_id", "GEOID"), products, rules)
+    classified = classify_weighted(customers, products, rules)
     return tier_counts_by(classified, F.col("GEOID"), "GEOID", rules)
 
 
@@ -98,11 +110,11 @@ def tier_counts(customers: DataFrame, products: DataFrame, level: str, scope: st
                 rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Customers of one tier in one scope per area, over areas holding rows of that tier."""
     rank = TIERS.index(tier)
-    classified = classify(customers.select("customer_id", "GEOID"), products, rules)
+    classified = classify_weighted(customers, products, rules)
     return (
         classified.where(F.col(rank_column(scope)) == rank)
         .groupBy(area("GEOID", level).alias("area"))
-        .agg(F.count("customer_id").alias("customers"))
+        .agg(count_rows(classified).alias("customers"))
     )
 
 
@@ -114,9 +126,8 @@ def model_serving(customers: DataFrame, products: DataFrame, level: str, scope:
     scopes can be joined side by side; the wide report computes all scopes at once.
     """
     rank = F.col(rank_column(scope))
-    cid = F.col("customer_id")
-    classified = classify(customers.select("customer_id", "GEOID"), products, rules)
+    classified = classify_weighted(customers, products, rules)
     return classified.groupBy(area("GEOID", level).alias("area")).agg(
-        *[F.count(F.when(rank == r, cid)).alias(f"{tier}Customers{scope_suffix(scope)}")
+        *[count_rows(classified, rank == r).alias(f"{tier}Customers{scope_suffix(scope)}")
           for r, tier in enumerate(TIERS)]
     )

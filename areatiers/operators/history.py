@@ -11,6 +11,7 @@ from areatiers.functions.quality import passes, scoped_rank
 from areatiers.functions.text import ascii_digits
 from areatiers.functions.time import utc_instant
 from areatiers.operators.audits import _level_keys
+from areatiers.operators.tiers import WEIGHT, customer_weights
 
 CUSTOMER_ORDER = ("updated_at", "GEOID", "customer_flag", "latitude", "longitude", "address")
 
@@ -125,15 +126,14 @@ def counts_at_two_cutoffs(customers: DataFrame, products: DataFrame, baselines:
     received = F.col("received_at")
     cutoffs = {"t1": received <= utc_instant(first), "t2": received <= utc_instant(second)}
     ranks = ranks_at_cutoffs(products, cutoffs, rules)
-    joined = customers.select("customer_id", "GEOID").join(ranks, "customer_id", "left")
-    cid = F.col("customer_id")
+    joined = customer_weights(customers).join(ranks, "customer_id", "left")
     exprs = []
     for scope in rules.scopes:
         for r, tier in enumerate(TIERS):
             c1 = F.coalesce(F.col(f"rank_{scope.lower()}_t1"), F.lit(0))
             c2 = F.coalesce(F.col(f"rank_{scope.lower()}_t2"), F.lit(0))
             delta = F.when(c2 == r, 1).otherwise(0) - F.when(c1 == r, 1).otherwise(0)
-            exprs.append(F.sum(F.when(cid.isNotNull(), delta).otherwise(0)).alias(f"{tier}Customers{scope_suffix(scope)}"))
+            exprs.append(F.sum(delta * F.col(WEIGHT)).alias(f"{tier}Customers{scope_suffix(scope)}"))
     deltas = joined.groupBy(area("GEOID", level).alias("_area")).agg(*exprs)
     areas = baselines.where(F.col("level") == level).select("GEOID").distinct()
     out = areas.join(deltas, areas["GEOID"] == deltas["_area"], "left")

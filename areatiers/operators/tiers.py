@@ -60,6 +60,27 @@ def classify(customers: DataFrame, products: DataFrame, rules: TierRules = DEFAU
     )
 
 
+# Number of customer rows with a non-null id that one weighted row stands for.
+WEIGHT = "_rows"
+
+
+def customer_weights(customers: DataFrame, keys: tuple[str, ...] = ("GEOID",)) -> DataFrame:
+    """Customer rows collapsed to one row per (customer_id, keys) with their row count.
+
+    Counting is ``count(customer_id)``, so repeated rows only add to the weight; the
+    partial aggregate collapses them map-side, so a customer id repeated on a large
+    share of the rows reaches the classification join as one row per area, not as
+    one task's worth of copies.  A null id's group keeps its area with weight 0.
+    """
+    return customers.groupBy("customer_id", *keys).agg(F.count("customer_id").alias(WEIGHT))
+
+
+def classify_weighted(customers: DataFrame, products: DataFrame, rules: TierRules = DEFAULT_RULES,
+                      keys: tuple[str, ...] = ("GEOID",)) -> DataFrame:
+    """:func:`classify` over :func:`customer_weights`: for counting, not for listing rows."""
+    return classify(customer_weights(customers, keys), products, rules)
+
+
 def customer_tier_ranks(customers: DataFrame, products: DataFrame,
                         rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """One row per distinct non-null customer id with its rank in each scope."""

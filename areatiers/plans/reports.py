@@ -22,7 +22,7 @@ from areatiers.operators.filters import check_state
 from areatiers.operators.history import counts_at_two_cutoffs
 from areatiers.operators.report import attach_counts, level_base
 from areatiers.operators.report import state_totals_from_blocks as compare_state_totals
-from areatiers.operators.tiers import classify
+from areatiers.operators.tiers import classify_weighted
 from areatiers.plans.inputs import ReportInputs, report_inputs, versioned_inputs
 from areatiers.sinks import export_report, write_csv_single
 from areatiers.sources import landed
@@ -31,7 +31,7 @@ from areatiers.sources.stored import fresh_dir, store, table_state
 
 def level_report(inputs: ReportInputs, level: str, rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """One level's report in a single plan: base rows with their 13 counts."""
-    classified = classify(inputs.customers, inputs.products, rules)
+    classified = classify_weighted(inputs.customers, inputs.products, rules)
     counts = tier_counts_by(classified, area("GEOID", level), "area", rules)
     return attach_counts(level_base(inputs.baselines, level), counts)
 
