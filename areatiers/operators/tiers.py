@@ -75,6 +75,21 @@ def customer_weights(customers: DataFrame, keys: tuple[str, ...] = ("GEOID",)) -
     return customers.groupBy("customer_id", *keys).agg(F.count("customer_id").alias(WEIGHT))
 
 
+COPIES = "_copies"
+
+
+def collapse_rows(customers: DataFrame, keys: tuple[str, ...] = ("customer_id", "GEOID")) -> DataFrame:
+    """Identical customer rows (on ``keys``) as one row with their number of copies."""
+    return customers.groupBy(*keys).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def expand_rows(collapsed: DataFrame) -> DataFrame:
+    """Undo :func:`collapse_rows`: each row repeated by its number of copies."""
+    cols = [c for c in collapsed.columns if c != COPIES]
+    return collapsed.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col(COPIES).cast("int"))).alias("_copy")) \
+        .drop("_copy")
+
+
 def classify_weighted(customers: DataFrame, products: DataFrame, rules: TierRules = DEFAULT_RULES,
                       keys: tuple[str, ...] = ("GEOID",)) -> DataFrame:
     """:func:`classify` over :func:`customer_weights`: for counting, not for listing rows."""
@@ -97,11 +112,13 @@ def customers_of_tier(customers: DataFrame, products: DataFrame, tier: str, scop
     """Customer rows (customer_id, GEOID) whose tier within ``scope`` is ``tier``.
 
     Bronze keeps rows with null ids, which match no product; Silver and Gold never do.
+    Repeated rows are classified once (collapsed map-side) and repeated in the output,
+    so a heavily repeated id is not joined copy by copy.
     """
     check_scope(scope, rules)
     rank = TIERS.index(tier)
-    ranked = classify(customers.select("customer_id", "GEOID"), products, rules)
-    return ranked.where(F.col(rank_column(scope)) == rank).select("customer_id", "GEOID")
+    ranked = classify(collapse_rows(customers), products, rules)
+    return expand_rows(ranked.where(F.col(rank_column(scope)) == rank).select("customer_id", "GEOID", COPIES))
 
 
 def customers_of_tier_by_joins(customers: DataFrame, products: DataFrame, tier: str, scope: str = "All",
