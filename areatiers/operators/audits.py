@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from areatiers.config import LEVELS, PRODUCT_COLUMNS, PRODUCT_FILE_COLUMNS
 from areatiers.functions.geography import area, state_of
 from areatiers.functions.time import utc_month
+from areatiers.operators.joins import join_small_side
 
 
 def _level_keys(customers: DataFrame, cols: list[str]) -> DataFrame:
@@ -50,13 +51,13 @@ def orphan_products(products: DataFrame, customers: DataFrame) -> DataFrame:
     """Product rows whose customer id is null or matches no customer row (exact text).
 
     The unmatched ids are found first among the distinct product ids (a partial
-    aggregate); product rows are then matched to that set, which adaptive execution
-    broadcasts when it is small, so the full product table need not be shuffled.
+    aggregate); product rows are then matched to that set, broadcast when its counted
+    size allows, so the full product table need not be shuffled by customer id.
     """
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     product_ids = products.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     unknown = product_ids.join(ids, "customer_id", "left_anti")
-    matched = products.join(unknown, "customer_id", "left_semi")
+    matched = join_small_side(products, unknown, ["customer_id"], "left_semi")
     return matched.unionByName(products.where(F.col("customer_id").isNull())).select(*products.columns)
 
 
@@ -83,9 +84,10 @@ def product_block_mismatch(products: DataFrame, customers: DataFrame) -> DataFra
                    F.when(F.col("block_geoid").isNull(), F.lit(None).cast("boolean"))
                     .otherwise(F.col("_same_state").isNull()).alias("state_differs")))
     rows = products.select("business_id", "customer_id", "block_geoid", "source_file")
-    return rows.join(off, rows["customer_id"].eqNullSafe(off["customer_id"])
-                     & rows["block_geoid"].eqNullSafe(off["block_geoid"]), "inner").select(
-        rows["business_id"], rows["customer_id"], rows["block_geoid"], rows["source_file"], off["state_differs"])
+    off = off.select(F.col("customer_id").alias("_cid"), F.col("block_geoid").alias("_block"), "state_differs")
+    matched = join_small_side(rows, off, F.col("customer_id").eqNullSafe(F.col("_cid"))
+                              & F.col("block_geoid").eqNullSafe(F.col("_block")), "inner")
+    return matched.select("business_id", "customer_id", "block_geoid", "source_file", "state_differs")
 
 
 def duplicate_customer_ids(customers: DataFrame) -> DataFrame:
