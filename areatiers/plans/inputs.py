@@ -91,3 +91,25 @@ def versioned_inputs(spark: SparkSession, paths, state: str | int = "All", store
         rows = loaders.load_baselines(spark, raw, level, paths.stored_base(level) if store else None, fmt)
         levels.append(rows.withColumn("level", F.lit(level)))
     return ReportInputs(customers, products, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels))
+
+
+def stored_report_inputs(spark: SparkSession, tables_dir: str, store_dir: str,
+                         rebuild_partial: bool = True) -> ReportInputs:
+    """National report inputs through stored typed copies of the landed tables.
+
+    Each copy (customers, products, one per base level) is reused when completely
+    written; a copy left partial by a stopped run is rebuilt (``rebuild_partial``) or
+    refused.
+    """
+    def stored(name: str) -> str:
+        return f"{store_dir.rstrip('/')}/{name}"
+
+    customers = loaders.load_customers(spark, landed.customer_locations(spark, tables_dir), "All",
+                                       stored("customers"), rebuild_partial=rebuild_partial)
+    products = loaders.load_products(spark, landed.products(spark, tables_dir), "All",
+                                     stored("products"), rebuild_partial=rebuild_partial)
+    raw = landed.area_baselines(spark, tables_dir)
+    levels = [loaders.load_baselines(spark, raw, level, stored(f"Base/{level}BaseData"),
+                                     rebuild_partial=rebuild_partial).withColumn("level", F.lit(level))
+              for level in LEVELS]
+    return ReportInputs(customers, products, reduce(lambda a, b: a.unionByName(b), levels))

@@ -23,7 +23,7 @@ from areatiers.operators.history import counts_at_two_cutoffs
 from areatiers.operators.report import attach_counts, level_base
 from areatiers.operators.report import state_totals_from_blocks as compare_state_totals
 from areatiers.operators.tiers import classify_weighted
-from areatiers.plans.inputs import ReportInputs, report_inputs, versioned_inputs
+from areatiers.plans.inputs import ReportInputs, report_inputs, stored_report_inputs, versioned_inputs
 from areatiers.sinks import export_report, write_csv_single
 from areatiers.sources import landed
 from areatiers.sources.stored import fresh_dir, store, table_state
@@ -163,8 +163,17 @@ def single_state_tier_reports(spark: SparkSession, tables_dir: str, state: str |
 
 
 def rerun_reports_after_stop(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run (or resume) the national job in ``out_dir``: complete outputs are kept, partial ones rebuilt."""
-    return national_tier_reports(spark, tables_dir, out_dir)
+    """Run, or resume after a stop, the national job in ``out_dir``.
+
+    Inputs go through stored typed copies under ``out_dir/inputs``; the counts table
+    and the reports live in ``out_dir``.  Whatever was completely written is reused and
+    whatever a stop left partial (an input copy, the counts, a report) is rebuilt, so
+    the reports end equal to one uninterrupted run.  Reports are replaced, never
+    appended to.
+    """
+    out_dir = out_dir or fresh_dir(spark, "national-reports")
+    inputs = stored_report_inputs(spark, tables_dir, f"{out_dir}/inputs", rebuild_partial=True)
+    return stacked(run_tier_reports(spark, inputs, out_dir))
 
 
 def tier_reports_as_of(spark: SparkSession, tables_dir: str, level: str = "Counties",

@@ -153,7 +153,10 @@ def test_restart_after_stop_rebuilds_partial_outputs(spark, scratch):
     reports.run_tier_reports(spark, inputs, out, levels=("Blocks", "Block Groups"))
     os.makedirs(f"{out}/{reports.report_file_name('Tracts')}")
     _write(f"{out}/{reports.report_file_name('Tracts')}/part-00000.csv", "GEOID\n0\n0\n")
+    # The stored product copy was cut off too; the customer copy was never started.
+    _write(f"{out}/inputs/products/part-00000.parquet", "cut off")
     resumed = reports.rerun_reports_after_stop(spark, d, out)
+    assert table_state(spark, f"{out}/inputs/products") == "complete"
     assert sorted(resumed.collect()) == sorted(clean.collect())
     schema = reports.report_from_geoid_counts(spark.read.parquet(f"{out}/geoid_counts"),
                                               inputs.baselines, "Tracts").schema
