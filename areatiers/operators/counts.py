@@ -15,7 +15,7 @@ from areatiers.config import (
     DEFAULT_RULES, LEVELS, TIERS, TierRules, count_columns, scope_suffix,
 )
 from areatiers.functions.geography import area
-from areatiers.operators.tiers import WEIGHT, classify, classify_weighted, rank_column
+from areatiers.operators.tiers import WEIGHT, classify_weighted, rank_column
 
 
 def count_rows(classified: DataFrame, condition: Column | None = None) -> Column:
