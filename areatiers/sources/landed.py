@@ -1,14 +1,12 @@
 """Landed tables: one Parquet dataset per table in a folder of tables.
 
 ``customer_locations``, ``products``, ``product_files`` and ``area_baselines`` arrive
-with ids and area codes as text.  Reads name their columns so Parquet scans prune
-to what a job uses; filters applied later are pushed into the scan by Catalyst.
+with ids and area codes as text.  Reads are plain scans: Catalyst prunes them to the
+columns a job uses and pushes the job's filters into them.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 CUSTOMER_LOCATIONS = "customer_locations"
@@ -18,7 +16,8 @@ AREA_BASELINES = "area_baselines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir else f"{tables_dir.rstrip('/')}/{name}.parquet"
+    """``{tables_dir}/{name}.parquet`` for a local folder or a file-system URI."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
