@@ -26,6 +26,7 @@ from areatiers.session import build_session, input_bytes, size_shuffle_partition
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments and run the job."""
     parser = argparse.ArgumentParser(prog="areatiers", description=__doc__.splitlines()[0])
     parser.add_argument("--tables", help="folder of landed Parquet tables")
     parser.add_argument("--customers-csv", help="raw customer file")

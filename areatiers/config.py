@@ -130,12 +130,14 @@ def level_length(level: str) -> int:
 
 
 def check_scope(scope: str, rules: TierRules = DEFAULT_RULES) -> str:
+    """``scope`` if it is a known model scope, else ValueError."""
     if scope not in rules.scope_codes:
         raise ValueError(f"unknown scope {scope!r}; expected one of {list(rules.scope_codes)}")
     return scope
 
 
 def check_tier(tier: str) -> str:
+    """``tier`` if it is Bronze, Silver or Gold, else ValueError."""
     if tier not in TIERS:
         raise ValueError(f"unknown tier {tier!r}; expected one of {list(TIERS)}")
     return tier

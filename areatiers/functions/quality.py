@@ -14,6 +14,7 @@ from areatiers.config import DEFAULT_RULES, Threshold, TierRules
 
 
 def passes(threshold: Threshold) -> Column:
+    """True when the row is warranted and both powers reach the threshold's minimums."""
     return (
         (F.col("product_tier") == 1)
         & (F.col("product_max_power") >= threshold.max_power)

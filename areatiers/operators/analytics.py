@@ -50,6 +50,7 @@ def area_tiers(customers: DataFrame, products: DataFrame, baselines: DataFrame,
 
 def tier_shares(customers: DataFrame, products: DataFrame, baselines: DataFrame, level: str,
                 rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Per distinct base area of ``level``: customers and each tier's share (null without customers)."""
     t = area_tiers(customers, products, baselines, level, rules)
     n = F.col("customers")
     return t.select("GEOID", "customers",
@@ -90,6 +91,7 @@ def county_rank_within_state(customers: DataFrame, products: DataFrame, baseline
 
 def gold_deserts(customers: DataFrame, products: DataFrame, baselines: DataFrame,
                  min_customers: int = 100, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Counties with at least ``min_customers`` customers and not one Gold customer."""
     t = area_tiers(customers, products, baselines, "Counties", rules)
     return (t.where((F.col("customers") >= min_customers) & (F.col("gold") == 0))
             .select("GEOID", "StateName", "customers", "silver", "bronze"))
@@ -213,6 +215,7 @@ POWER_BUCKETS = (("0-99", 0), ("100-999", 100), ("1000 and over", 1000))
 
 
 def power_distribution_by_model(products: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Rows per model code and maximum-power bucket, with the rows exactly on a threshold."""
     hi = F.col("product_max_power")
     bucket = F.when(hi.isNull(), F.lit("null")).when(hi < 0, F.lit("negative"))
     for label, low in reversed(POWER_BUCKETS):

@@ -7,7 +7,6 @@ collected per key, so a key holding a large share of the rows is combined map-si
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -164,7 +163,3 @@ def late_product_rows(products: DataFrame, days: int = 7) -> DataFrame:
              F.count(F.when(lag > F.lit(days * 86_400_000_000), 1)).alias("late"),
              F.floor(F.max(lag) / F.lit(3_600_000_000)).cast("bigint").alias("max_lag_hours"))
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

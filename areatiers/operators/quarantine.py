@@ -30,6 +30,7 @@ def _bad_coordinate(c: Column, limit: int) -> Column:
 
 
 def customer_reasons(customers: DataFrame) -> DataFrame:
+    """Customer rows with the reasons they are unfit: id, GEOID shape, coordinates, flag."""
     geoid_ok = F.coalesce(ascii_digits("GEOID", 15), F.lit(False))
     flag_ok = F.coalesce(F.col("customer_flag").isin("True", "False"), F.lit(False))
     return customers.withColumn("reasons", reasons(
@@ -41,6 +42,7 @@ def customer_reasons(customers: DataFrame) -> DataFrame:
 
 
 def product_reasons(products: DataFrame) -> DataFrame:
+    """Product rows with the reasons they are unfit: id, block shape, model, power, warranty flag."""
     hi, lo = F.col("product_max_power"), F.col("product_min_power")
     block_ok = F.coalesce(ascii_digits("block_geoid", 15), F.lit(False))
     model_ok = F.coalesce(F.col("product_model").isin(1, 2, 4), F.lit(False))
@@ -80,8 +82,10 @@ def baseline_reasons(baselines: DataFrame) -> DataFrame:
 
 
 def clean_rows(tagged: DataFrame) -> DataFrame:
+    """Tagged rows with no reason, without the reasons column."""
     return tagged.where(F.size("reasons") == 0).drop("reasons")
 
 
 def quarantined_rows(tagged: DataFrame) -> DataFrame:
+    """Tagged rows with at least one reason."""
     return tagged.where(F.size("reasons") > 0)

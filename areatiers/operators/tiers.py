@@ -21,6 +21,7 @@ from areatiers.functions.quality import in_scope, passes, scoped_rank
 
 
 def rank_column(scope: str) -> str:
+    """The column holding a scope's rank: ``rank_all``, ``rank_c`` ..."""
     return f"rank_{scope.lower()}"
 
 
@@ -104,6 +105,7 @@ def customer_tier_ranks(customers: DataFrame, products: DataFrame,
 
 
 def tier_name(rank: F.Column) -> F.Column:
+    """The tier label of a rank: 0 Bronze, 1 Silver, 2 Gold."""
     return F.when(rank == 2, F.lit(TIERS[2])).when(rank == 1, F.lit(TIERS[1])).otherwise(F.lit(TIERS[0]))
 
 

@@ -114,6 +114,7 @@ def run_versioned_reports(spark: SparkSession, paths, state: str | int = "All",
 # Jobs over a folder of landed tables -------------------------------------------------
 
 def report_level(spark: SparkSession, tables_dir: str, level: str = "Counties") -> DataFrame:
+    """One level's tier report over a folder of landed tables."""
     return level_report(report_inputs(spark, tables_dir), level)
 
 

@@ -52,6 +52,7 @@ def customer_tier_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customers_of_tier(spark: SparkSession, tables_dir: str, tier: str, scope: str = "All") -> DataFrame:
+    """Actual customer rows whose tier within ``scope`` is ``tier``."""
     i = report_inputs(spark, tables_dir)
     return tiers.customers_of_tier(i.customers, i.products, tier, scope)
 

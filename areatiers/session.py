@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "areatiers",
                   conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs rely on, plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

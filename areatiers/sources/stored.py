@@ -28,6 +28,7 @@ def file_system(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path``."""
     fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
