@@ -19,6 +19,8 @@ from areatiers.llm.text import Texts, mix, segment_sums
 PERMUTATIONS = 64
 # Greatest chance that a pair exactly at the threshold shares no band.
 MISS = 1e-4
+# A shingle is rare if at most so many of the texts still open have it.
+RARE = 12
 
 _factors = np.random.default_rng(11).integers(1, 1 << 63, (2, PERMUTATIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -106,6 +108,44 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str,
                   "similar")
 
 
+def rare_shingles(ids: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """(id, shingle, n): shingles that at most ``RARE`` of the texts ``ids`` have, n being how many."""
+    def as_list(column):
+        hashes, first = shingle_sets(Texts(column), words)
+        return {"shingles": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))}
+
+    texts = docs.select(id_col, text_col).join(ids.select(F.col("id").alias(id_col)), id_col, "left_semi")
+    shingles = stored(per_text(texts, id_col, text_col, "shingles array<long>", as_list), "open_sets")
+    shingles = shingles.select(F.col(id_col).alias("id"), F.explode("shingles").alias("shingle"))
+    few = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= RARE)
+    return stored(shingles.join(few, "shingle"), "rare_shingles")
+
+
+def possible_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar; no similar pair is left out.
+
+    ``members`` has id, size, component and bucket.  Two texts without a common rare shingle
+    have at most their other shingles in common, which rules out most pairs of a bucket.
+    The pairs with one are found by it, and there are few for each rare shingle.
+    """
+    def differ(common):
+        enough = common * 100 >= (F.col("size") + F.col("other_size") - common) * percent
+        return enough & (F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component"))
+
+    def met(rows, key):
+        other = rows.toDF(key, "other", "other_size", "other_component", "other_common")
+        common = F.least("common", "other_common")
+        return rows.join(other, key).where(differ(common)).select(F.col("id").alias("a"), F.col("other").alias("b"))
+
+    own = rare.groupBy("id").agg(F.count(F.lit(1)).alias("rare"))
+    wide = members.join(own, "id", "left").select(
+        "bucket", "id", "size", "component", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
+    wide = stored(wide.where(F.col("common") * 100 >= F.col("size") * percent), "open")
+    texts = members.select("id", "size", "component").distinct()
+    narrow = rare.where("n > 1").join(texts, "id").select("shingle", "id", "size", "component", F.col("size").alias("common"))
+    return met(wide, "bucket").unionByName(met(narrow, "shingle")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
     """Per row: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -118,8 +158,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Texts with equal sets are first reduced to one representative.  In each bucket of
     candidates, members are then compared with the one that shares most buckets, which
-    settles groups of many copies in a linear number of pairs; only pairs that are still in
-    different components after that are compared one by one.
+    settles groups of many copies in a linear number of pairs.  Of pairs still in different
+    components after that, only those are compared that could still be similar.
     """
     found = stored(sketches(docs, id_col, text_col, words, band_rows(percent / 100)), "sketches")
     found = found.withColumnRenamed(id_col, "id")
@@ -147,11 +187,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("component", F.coalesce("component", "id")))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = stored(placed.join(mixed.where("low < high").select("bucket"), "bucket", "left_semi"), "unsettled")
-    other = placed.select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"),
-                          F.col("component").alias("hub_component"))
-    rest = (placed.join(other, "bucket").where(close & (F.col("id") < F.col("hub")) & (F.col("component") != F.col("hub_component")))
-            .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
+    rare = rare_shingles(stored(placed.select("id").distinct(), "unsettled_ids"), docs, id_col, text_col, words)
+    rest = possible_pairs(placed.select("bucket", "id", "size", "component"), rare, percent).join(pairs, ["a", "b"], "left_anti")
     more = similar_pairs(rest, docs, id_col, text_col, words, percent)
     if not more.isEmpty():
         grouped = components(links.unionByName(more))
