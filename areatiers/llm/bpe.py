@@ -26,7 +26,7 @@ from areatiers.llm.text import Texts, ragged_take
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Text bytes whose distinct words are gathered together, and words an encoder remembers.
 BLOCK_BYTES = 24 << 20
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def byte_of_character() -> dict[str, int]:
@@ -38,7 +38,7 @@ def byte_of_character() -> dict[str, int]:
 
 
 class WordEncoder:
-    """Encodes words, remembering those it has seen.
+    """Encodes words, and texts by their words, remembering the words of earlier texts.
 
     ``vocabulary`` is the text of a tokenizer file for byte-level BPE whose ids follow the
     order of merges.  Special tokens written out in a text become their own ids.
@@ -56,34 +56,49 @@ class WordEncoder:
         pieces = {i: p for p, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         self.pieces = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
         self.lengths = np.array([len(p) for p in self.pieces])
-        self.known: dict[bytes, bytes] = {}
+        self.forget()
 
     def _encode(self, text: bytes) -> np.ndarray:
         ids = self.encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special="all")
         return ids.astype("<u4")
 
-    def words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, one after another, and each word's first."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
+    def forget(self) -> None:
+        self.hashes, self.tokens = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all words, and where each word's begin and how many they are."""
+        spaced = np.array([w[:1] == b" " and len(w) > 1 for w in words], bool)
         # Words that begin with a space can be encoded as one text: no piece crosses it.
-        spaced = [w for w in new if w[:1] == b" " and len(w) > 1]
-        if spaced:
-            ids = self._encode(b"".join(spaced))
-            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(w) for w in spaced])) + 1
-            raw, ends = ids.tobytes(), (4 * ends).tolist()
-            self.known.update(zip(spaced, [raw[a:b] for a, b in zip([0, *ends], ends)]))
-        self.known.update({w: self._encode(w).tobytes() for w in new if w not in self.known})
-        found = [self.known[w] for w in words]
-        return np.frombuffer(b"".join(found), "<u4"), np.concatenate([[0], np.cumsum([len(f) for f in found]) // 4]).astype(np.int64)
+        together = [w for w, s in zip(words, spaced) if s]
+        ids = self._encode(b"".join(together)) if together else np.zeros(0, "<u4")
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(w) for w in together])) + 1
+        alone = [self._encode(w) for w, s in zip(words, spaced) if not s]
+        size, begin = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        size[spaced], size[~spaced] = np.diff(ends, prepend=0), [len(x) for x in alone]
+        begin[spaced] = ends - size[spaced]
+        begin[~spaced] = len(ids) + np.cumsum(size[~spaced]) - size[~spaced]
+        return np.concatenate([ids, *alone]), begin, size
 
     def texts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and each text's first."""
-        words, codes, first = distinct_words(texts)
-        ids, bounds = self.words(words)
-        at, ends = ragged_take(bounds, codes)
-        return ids[at], ends[first]
+        starts, ends, first = texts.chunks()
+        distinct, at, codes = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED_WORDS:
+            self.forget()
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, 0)[place] != distinct
+        new |= place == len(self.hashes)
+        if new.any():
+            raw = texts.bytes.tobytes()
+            ids, begin, size = self.words([raw[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+            self.begin = np.insert(self.begin, place[new], begin + len(self.tokens))
+            self.size = np.insert(self.size, place[new], size)
+            self.hashes = np.insert(self.hashes, place[new], distinct[new])
+            self.tokens = np.concatenate([self.tokens, ids])
+            place = np.searchsorted(self.hashes, distinct)
+        at, bounds = ragged_take(self.begin, self.size, place[codes])
+        return self.tokens[at], bounds[first]
 
 
 @functools.lru_cache(maxsize=2)
@@ -213,14 +228,14 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, rows,
         # Rows come sorted by word, so a word is met in one run and encoded once.
         for batch in batches:
             run = batch["word"].dictionary_encode()
-            ids, bounds = encoder(vocabulary).words([w.encode() for w in run.dictionary.to_pylist()])
+            ids, begin, size = encoder(vocabulary).words([w.encode() for w in run.dictionary.to_pylist()])
             code = run.indices.to_numpy()
             block, place = batch["block"].to_numpy(), batch["place"].to_numpy()
             order = np.argsort(block, kind="stable")
             cuts = np.flatnonzero(np.diff(block[order], prepend=-1))
             out = []
             for own in np.split(order, cuts[1:]):
-                at, ends = ragged_take(bounds, code[own])
+                at, ends = ragged_take(begin, size, code[own])
                 out.append((int(block[own[0]]), place[own].astype("<u4").tobytes(), np.diff(ends).astype("<u4").tobytes(), ids[at].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["block", "places", "counts", "tokens"])
 
@@ -230,12 +245,12 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, rows,
 
     def join(held: pa.Table, encoded: pa.Table) -> pa.Table:
         place, count, tokens = (np.frombuffer(b"".join(encoded[c].to_pylist()), "<u4") for c in ("places", "counts", "tokens"))
-        begin = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
+        begin = np.cumsum(count, dtype=np.int64) - count
         word = np.empty(len(place), np.int64)
         word[place] = np.arange(len(place))
         out = []
         for ids, sizes, codes in zip(*(held[c] for c in ("ids", "sizes", "codes"))):
-            at, ends = ragged_take(begin, word[_unpack(codes.as_py())])
+            at, ends = ragged_take(begin, count, word[_unpack(codes.as_py())])
             first = ends[np.concatenate([[0], np.cumsum(_unpack(sizes.as_py()), dtype=np.int64)])]
             out += rows(ids.values, tokens[at], first)
         return pa.Table.from_batches(out)

@@ -133,16 +133,20 @@ def possible_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFra
         return enough & (F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component"))
 
     def met(rows, key):
-        other = rows.toDF(key, "other", "other_size", "other_component", "other_common")
+        """Pairs that meet at ``key``, each only at the least of the keys they share."""
+        other = rows.toDF(key, "other", "other_size", "other_component", "other_common", "other_keys")
         common = F.least("common", "other_common")
-        return rows.join(other, key).where(differ(common)).select(F.col("id").alias("a"), F.col("other").alias("b"))
-
-    own = rare.groupBy("id").agg(F.count(F.lit(1)).alias("rare"))
-    wide = members.join(own, "id", "left").select(
-        "bucket", "id", "size", "component", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
-    wide = stored(wide.where(F.col("common") * 100 >= F.col("size") * percent), "open")
-    texts = members.select("id", "size", "component").distinct()
-    narrow = rare.where("n > 1").join(texts, "id").select("shingle", "id", "size", "component", F.col("size").alias("common"))
+        least = F.array_min(F.array_intersect("keys", "other_keys")) == F.col(key)
+        return rows.join(other, key).where(differ(common) & least).select(F.col("id").alias("a"), F.col("other").alias("b"))
+
+    # A text's buckets are as many as there are bands, and its shared rare shingles few.
+    texts = members.groupBy("id", "size", "component").agg(F.collect_set("bucket").alias("buckets"))
+    own = rare.groupBy("id").agg(F.count(F.lit(1)).alias("rare"), F.collect_set(F.when(F.col("n") > 1, F.col("shingle"))).alias("shingles"))
+    texts = stored(texts.join(own, "id", "left"), "open")
+    spread = (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")
+    wide = texts.select(F.explode("buckets").alias("bucket"), "id", "size", "component", spread, F.col("buckets").alias("keys"))
+    wide = wide.where(F.col("common") * 100 >= F.col("size") * percent)
+    narrow = texts.select(F.explode("shingles").alias("shingle"), "id", "size", "component", F.col("size").alias("common"), F.col("shingles").alias("keys"))
     return met(wide, "bucket").unionByName(met(narrow, "shingle")).distinct()
 
 

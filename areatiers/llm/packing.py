@@ -38,7 +38,7 @@ def windows(docs: DataFrame, vocabulary: str, id_col: str, text_col: str) -> Dat
         dice = np.random.default_rng(task)
         made = 0
         for batch in batches:
-            for part in parts(batch):
+            for part in parts(batch, limit=4 << 20):
                 tokens, first = encoder(vocabulary).texts(Texts(part["text"]))
                 out = []
                 for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):

@@ -59,11 +59,11 @@ def segment_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
-def ragged_take(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ragged_take(begin: np.ndarray, size: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Element positions of the segments ``rows``, one after another, and their new bounds."""
-    sizes = (first[1:] - first[:-1])[rows]
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    return np.repeat(first[:-1][rows] - bounds[:-1], sizes) + np.arange(bounds[-1]), bounds
+    sizes = size[rows]
+    bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return np.repeat(begin[rows] - bounds[:-1], sizes) + np.arange(bounds[-1]), bounds
 
 
 class Texts:
