@@ -20,7 +20,7 @@ import argparse
 
 from areatiers.operators.filters import check_state
 from areatiers.plans.inputs import csv_report_inputs, report_inputs
-from areatiers.config import RunPaths
+from areatiers.config import LEVELS, RunPaths
 from areatiers.plans.reports import run_tier_reports, run_versioned_reports
 from areatiers.session import build_session, input_bytes, size_shuffle_partitions
 
@@ -75,8 +75,8 @@ def main(argv: list[str] | None = None) -> None:
                                    rebuild_partial=True)
     else:
         parser.error("give --tables, or --customers-csv, --products-csv and --base-dir")
-    for level in run_tier_reports(spark, inputs, args.out, state):
-        print(f"wrote {level}")
+    run_tier_reports(spark, inputs, args.out, state, resume=True)
+    print(f"wrote {len(LEVELS)} reports to {args.out}")
 
 
 if __name__ == "__main__":

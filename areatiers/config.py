@@ -97,7 +97,7 @@ class TierRules:
     def threshold(self, name: str) -> Threshold:
         """The threshold called ``name``: 'Lower' or 'Upper' (Silver is a tier, not a threshold)."""
         for t in (self.lower, self.upper):
-            if t.name.lower() == str(name).lower():
+            if t.name == name:
                 return t
         raise ValueError(f"unknown threshold {name!r}; expected 'Lower' or 'Upper'")
 

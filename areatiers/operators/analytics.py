@@ -10,7 +10,7 @@ from areatiers.functions.geography import area, in_state, state_of
 from areatiers.functions.quality import passes, product_rank, scoped_rank
 from areatiers.functions.text import ascii_digits
 from areatiers.operators.counts import count_rows
-from areatiers.operators.tiers import COPIES, classify_weighted, collapse_rows, expand_rows, rank_column, tier_name
+from areatiers.operators.tiers import classify_weighted, rank_column, tier_name, with_ranks
 
 
 def _ratio(num, den):
@@ -174,10 +174,8 @@ def warranty_gap_customers(customers: DataFrame, products: DataFrame,
              F.max(F.when(strong_unwarranted, 1).otherwise(0)).alias("_gap"))
         .where(F.col("_gap") == 1)
     )
-    joined = collapse_rows(customers).join(per_customer, "customer_id", "inner")
-    return expand_rows(joined.where(F.col("_rank") < 2).select(
-        "customer_id", "GEOID", tier_name(F.col("_rank")).alias("tier"), COPIES
-    ))
+    joined = with_ranks(customers, per_customer.where(F.col("_rank") < 2)).where(F.col("_rank").isNotNull())
+    return joined.select("customer_id", "GEOID", tier_name(F.col("_rank")).alias("tier"))
 
 
 # Sentinel below every 32-bit power, so a null power ranks lowest.
@@ -262,19 +260,18 @@ def state_run_differences(customers: DataFrame, products: DataFrame, state: str,
         .agg(*[F.max(scoped_rank(s, rank, rules)).alias(f"n_{s}") for s in rules.scopes],
              *[F.max(F.when(local, scoped_rank(s, rank, rules)).otherwise(0)).alias(f"s_{s}") for s in rules.scopes])
     )
-    rows = collapse_rows(customers.where(F.col("customer_id").isNotNull() & in_state("GEOID", state)))
-    joined = rows.join(ranks, "customer_id", "left")
+    joined = with_ranks(customers.where(F.col("customer_id").isNotNull() & in_state("GEOID", state)), ranks)
     per_scope = F.array(*[
         F.struct(F.lit(s).alias("scope"),
                  F.coalesce(F.col(f"n_{s}"), F.lit(0)).alias("n"),
                  F.coalesce(F.col(f"s_{s}"), F.lit(0)).alias("s"))
         for s in rules.scopes
     ])
-    spread = joined.select("customer_id", "GEOID", COPIES, F.explode(per_scope).alias("_d"))
-    return expand_rows(spread.where(F.col("_d.n") != F.col("_d.s")).select(
+    spread = joined.select("customer_id", "GEOID", F.explode(per_scope).alias("_d"))
+    return spread.where(F.col("_d.n") != F.col("_d.s")).select(
         "customer_id", "GEOID", F.col("_d.scope").alias("scope"),
-        tier_name(F.col("_d.n")).alias("national_tier"), tier_name(F.col("_d.s")).alias("state_tier"), COPIES,
-    ))
+        tier_name(F.col("_d.n")).alias("national_tier"), tier_name(F.col("_d.s")).alias("state_tier"),
+    )
 
 
 def base_state_lookup(baselines: DataFrame, states: DataFrame) -> DataFrame:

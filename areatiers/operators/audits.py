@@ -141,7 +141,7 @@ def product_header_check(product_files: DataFrame, declared: tuple[str, ...] = P
     decl = F.array(*[F.lit(c) for c in declared])
     unknown = F.filter(names, lambda x: ~F.array_contains(decl, x))
     missing = F.filter(decl, lambda x: ~F.array_contains(names, x))
-    present_in_header_order = F.filter(names, lambda x: F.array_contains(decl, x))
+    present_in_header_order = F.array_distinct(F.filter(names, lambda x: F.array_contains(decl, x)))
     present_in_declared_order = F.filter(decl, lambda x: F.array_contains(names, x))
     reordered = present_in_header_order != present_in_declared_order
     return product_files.select(

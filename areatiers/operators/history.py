@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areatiers.config import CHILD_LEVEL, DEFAULT_RULES, TIERS, TierRules, count_columns, scope_suffix
+from areatiers.config import (
+    CHILD_LEVEL, DEFAULT_RULES, LEVELS, PRODUCT_REPORT_COLUMNS, TIERS, TierRules, count_columns, scope_suffix,
+)
 from areatiers.functions.geography import area, state_of
 from areatiers.functions.quality import passes, scoped_rank
 from areatiers.functions.text import ascii_digits
@@ -101,6 +105,8 @@ def report_coverage(customers: DataFrame, baselines: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_copies").isNotNull(), F.col("_n")).otherwise(0)).alias("covered"),
         F.sum(F.col("_n") * F.coalesce(F.col("_copies"), F.lit(0))).alias("reported"),
     )
+    levels = customers.sparkSession.createDataFrame([(level,) for level in LEVELS], "level string")
+    stats = levels.join(stats, "level", "left")
     return stats.select("level", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                    for c in ("customers", "covered", "reported")])
 
@@ -125,7 +131,24 @@ def counts_at_two_cutoffs(customers: DataFrame, products: DataFrame, baselines:
     """Per distinct base area of ``level``: each of the 13 counts at ``second`` minus at ``first``."""
     received = F.col("received_at")
     cutoffs = {"t1": received <= utc_instant(first), "t2": received <= utc_instant(second)}
-    ranks = ranks_at_cutoffs(products, cutoffs, rules)
+    # A row received after both cutoffs counts at neither.
+    either = reduce(Column.__or__, cutoffs.values())
+    return _count_changes(customers, products.where(either), cutoffs, baselines, level, rules)
+
+
+def change_between_products(customers: DataFrame, before: DataFrame, after: DataFrame, baselines: DataFrame, level: str,
+                            rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Per distinct base area of ``level``: each count with products ``after`` minus with ``before``."""
+    both = before.select(*PRODUCT_REPORT_COLUMNS, F.lit(1).alias("_version")).unionByName(
+        after.select(*PRODUCT_REPORT_COLUMNS, F.lit(2).alias("_version")))
+    versions = {"t1": F.col("_version") == 1, "t2": F.col("_version") == 2}
+    return _count_changes(customers, both, versions, baselines, level, rules)
+
+
+def _count_changes(customers: DataFrame, products: DataFrame, conditions: dict[str, Column], baselines: DataFrame,
+                   level: str, rules: TierRules) -> DataFrame:
+    """Each count over products meeting condition ``t2`` minus that over those meeting ``t1``."""
+    ranks = ranks_at_cutoffs(products, conditions, rules)
     joined = customer_weights(customers).join(ranks, "customer_id", "left")
     exprs = []
     for scope in rules.scopes:

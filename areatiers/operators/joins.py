@@ -1,27 +1,16 @@
-"""Joins of a large table with a key set whose size is checked before broadcasting."""
+"""Joins of a large table with a key set that is usually small."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from areatiers.sources.stored import work_root
+from areatiers.sources.stored import fresh_dir, store
 
-# Largest key set broadcast to every executor: a few tens of megabytes of keys.
-MAX_BROADCAST_ROWS = 1_000_000
 
+def join_small_side(big: DataFrame, keys: DataFrame, on: list[str] | Column, how: str) -> DataFrame:
+    """Join ``big`` with ``keys``, which is computed once and stored first.
 
-def join_small_side(big: DataFrame, keys: DataFrame, on: list[str] | Column, how: str,
-                    max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``keys``, broadcasting ``keys`` only when it is proven small.
-
-    ``keys`` is first checkpointed to the session's checkpoint directory (computed
-    once, lineage cut) and counted.  Within ``max_rows`` it is broadcast, so ``big``
-    is neither shuffled nor split by key, and a key holding a large share of ``big``
-    costs nothing extra.  Beyond it the join is left to Spark's shuffle join.
+    Spark then knows its size in bytes: it broadcasts ``keys`` within the session's limit,
+    so ``big`` is not shuffled, and shuffles both sides beyond it.
     """
-    work_root(keys.sparkSession)
-    keys = keys.checkpoint(eager=True)
-    n = keys.count()
-    side = F.broadcast(keys) if n <= max_rows else keys
-    return big.join(side, on, how)
+    return big.join(store(keys, fresh_dir(keys.sparkSession, "keys")), on, how)

@@ -21,13 +21,3 @@ def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], text: str,
             raise ValueError(f"invalid view name {name!r}")
         df.createOrReplaceTempView(name)
     return spark.sql(text, args=args or {})
-
-
-# The quality slice as SQL over a view named ``products``; a null code takes every model.
-QUALITY_SLICE_SQL = """
-SELECT * FROM products
-WHERE product_tier = 1
-  AND product_max_power >= :max_power
-  AND product_min_power >= :min_power
-  AND (:code IS NULL OR product_model = :code)
-"""

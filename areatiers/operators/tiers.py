@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from areatiers.config import DEFAULT_RULES, TIERS, TierRules, check_scope
 from areatiers.functions.quality import in_scope, passes, scoped_rank
+from areatiers.sources.stored import fresh_dir, store
 
 
 def rank_column(scope: str) -> str:
@@ -76,19 +77,17 @@ def customer_weights(customers: DataFrame, keys: tuple[str, ...] = ("GEOID",)) -
     return customers.groupBy("customer_id", *keys).agg(F.count("customer_id").alias(WEIGHT))
 
 
-COPIES = "_copies"
+def with_ranks(customers: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Customer rows (customer_id, GEOID) left-joined with a per-customer table, row by row.
 
-
-def collapse_rows(customers: DataFrame, keys: tuple[str, ...] = ("customer_id", "GEOID")) -> DataFrame:
-    """Identical customer rows (on ``keys``) as one row with their number of copies."""
-    return customers.groupBy(*keys).agg(F.count(F.lit(1)).alias(COPIES))
-
-
-def expand_rows(collapsed: DataFrame) -> DataFrame:
-    """Undo :func:`collapse_rows`: each row repeated by its number of copies."""
-    cols = [c for c in collapsed.columns if c != COPIES]
-    return collapsed.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col(COPIES).cast("int"))).alias("_copy")) \
-        .drop("_copy")
+    The ranks are stored first, so both sides of the join are plain scans: Spark broadcasts
+    a small rank table and otherwise splits the rows of a heavily repeated id over tasks.
+    Rows with a null id match nothing and are added without taking part in the join.
+    """
+    ranks = store(ranks, fresh_dir(customers.sparkSession, "customer-ranks"))
+    rows = customers.select("customer_id", "GEOID")
+    matched = rows.where(F.col("customer_id").isNotNull()).join(ranks, "customer_id", "left")
+    return matched.unionByName(rows.where(F.col("customer_id").isNull()), allowMissingColumns=True)
 
 
 def classify_weighted(customers: DataFrame, products: DataFrame, rules: TierRules = DEFAULT_RULES,
@@ -114,32 +113,7 @@ def customers_of_tier(customers: DataFrame, products: DataFrame, tier: str, scop
     """Customer rows (customer_id, GEOID) whose tier within ``scope`` is ``tier``.
 
     Bronze keeps rows with null ids, which match no product; Silver and Gold never do.
-    Repeated rows are classified once (collapsed map-side) and repeated in the output,
-    so a heavily repeated id is not joined copy by copy.
     """
     check_scope(scope, rules)
-    rank = TIERS.index(tier)
-    ranked = classify(collapse_rows(customers), products, rules)
-    return expand_rows(ranked.where(F.col(rank_column(scope)) == rank).select("customer_id", "GEOID", COPIES))
-
-
-def customers_of_tier_by_joins(customers: DataFrame, products: DataFrame, tier: str, scope: str = "All",
-                               rules: TierRules = DEFAULT_RULES) -> DataFrame:
-    """The same rows as :func:`customers_of_tier`, by semi and anti joins per tier.
-
-    Bronze: anti join with the lower slice.  Silver: semi join with the lower slice,
-    then anti join with the upper slice.  Gold: semi join with the upper slice.  It
-    takes two or three joins per tier and scope where the rank plan takes one for all,
-    and is kept as the literal form of the definition.
-    """
-    check_scope(scope, rules)
-    rows = customers.select("customer_id", "GEOID")
-    lower = quality_slice(products, rules.lower.name, scope, rules).select("customer_id")
-    upper = quality_slice(products, rules.upper.name, scope, rules).select("customer_id")
-    if tier == TIERS[0]:
-        return rows.join(lower, "customer_id", "left_anti")
-    if tier == TIERS[1]:
-        return rows.join(lower, "customer_id", "left_semi").join(upper, "customer_id", "left_anti")
-    if tier == TIERS[2]:
-        return rows.join(upper, "customer_id", "left_semi")
-    raise ValueError(f"unknown tier {tier!r}")
+    rank = F.coalesce(F.col(rank_column(scope)), F.lit(0))
+    return with_ranks(customers, product_ranks(products, rules)).where(rank == TIERS.index(tier)).select("customer_id", "GEOID")

@@ -1,9 +1,8 @@
 """Tier reports per Census level, and the whole national or single-state job.
 
 The whole job classifies customers once for all scopes, counts them once per full
-GEOID, stores that small table (cutting lineage, so a lost executor recomputes only
-from it), and builds each level's report by summing those counts by prefix and
-left-joining them onto the level's base rows.  That is one product scan and six
+GEOID, rolls those counts up to all levels and left-joins them onto all base rows at
+once.  The stored result is what the CSV files are cut from: one product scan and two
 joins for all five levels.
 """
 
@@ -15,18 +14,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areatiers.config import DEFAULT_RULES, LEVELS, TierRules
+from areatiers.config import DEFAULT_RULES, LEVELS, PRODUCT_REPORT_COLUMNS, TierRules, count_columns
 from areatiers.functions.geography import area
-from areatiers.operators.counts import geoid_counts, roll_up, tier_counts_by
-from areatiers.operators.filters import check_state
-from areatiers.operators.history import counts_at_two_cutoffs
+from areatiers.operators.counts import geo_rollup, geoid_counts, roll_up, tier_counts_by
+from areatiers.operators.filters import actual_customers, check_state
+from areatiers.operators.history import change_between_products, counts_at_two_cutoffs
 from areatiers.operators.report import attach_counts, level_base
 from areatiers.operators.report import state_totals_from_blocks as compare_state_totals
 from areatiers.operators.tiers import classify_weighted
 from areatiers.plans.inputs import ReportInputs, report_inputs, stored_report_inputs, versioned_inputs
 from areatiers.sinks import export_report, write_csv_single
 from areatiers.sources import landed
-from areatiers.sources.stored import fresh_dir, store, table_state
+from areatiers.sources.stored import files_digest, fresh_dir, open_run, path_exists, set_mark, store, table_state
 
 
 def level_report(inputs: ReportInputs, level: str, rules: TierRules = DEFAULT_RULES) -> DataFrame:
@@ -46,40 +45,48 @@ def report_file_name(level: str, state: str = "All", version: str = "") -> str:
     return f"CustomerProduct{version}{level}{state}.csv"
 
 
-def stacked(reports: dict[str, DataFrame]) -> DataFrame:
-    """Level reports as one table with a leading ``level`` column."""
-    frames = [df.select(F.lit(lvl).alias("level"), *df.columns) for lvl, df in reports.items()]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def all_level_reports(inputs: ReportInputs, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Every base row with its level's 13 counts: one classification, one rollup, one join."""
+    columns = count_columns(rules.scopes)
+    rolled = geo_rollup(geoid_counts(inputs.customers, inputs.products, rules), columns)
+    base = [c for c in inputs.baselines.columns if c != "level"]
+    joined = inputs.baselines.join(rolled.withColumnRenamed("area", "GEOID"), ["level", "GEOID"], "left")
+    return joined.select("level", *base, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in columns])
+
+
+def write_reports(spark: SparkSession, inputs: ReportInputs, run_dir: str, out_dir: str, state: str,
+                  levels: tuple[str, ...], rules: TierRules, version: str = "") -> DataFrame:
+    """Store all reports under ``run_dir`` and write each level's CSV file to ``out_dir``.
+
+    What a stopped run finished is kept; everything else replaces earlier output.
+    """
+    stored_at = f"{run_dir}/reports"
+    if table_state(spark, stored_at) != "complete":
+        store(all_level_reports(inputs, rules), stored_at, mode="overwrite")
+    reports = spark.read.parquet(stored_at)
+
+    def write(level: str) -> None:
+        write_csv_single(reports.where(F.col("level") == level).drop("level"), f"{out_dir}/{report_file_name(level, state, version)}")
+        set_mark(spark, f"{run_dir}/{level}.written")
+
+    # The levels are independent small jobs, submitted together so their one-task writes overlap.
+    pending = [level for level in levels if not path_exists(spark, f"{run_dir}/{level}.written")]
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        list(pool.map(write, pending))
+    return reports
 
 
 def run_tier_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, state: str = "All",
                      levels: tuple[str, ...] = tuple(LEVELS), rules: TierRules = DEFAULT_RULES,
-                     version: str = "") -> dict[str, DataFrame]:
-    """Write every level's report as one headed CSV file under ``out_dir``; restartable.
-
-    Progress is kept in ``out_dir`` itself: the per-GEOID counts table and each report
-    count as done only once completely written (Spark's ``_SUCCESS`` marker).  A rerun
-    after a stop reuses what is complete and rewrites what is partial or missing, so
-    the reports end equal to one uninterrupted run and never hold rows twice.
-    Returns the level reports, computed from the stored counts.
+                     version: str = "", resume: bool = False) -> DataFrame:
+    """Write every level's report as one headed CSV file under ``out_dir``; returns them stacked.
+
+    A run starts anew and replaces earlier reports.  With ``resume`` it goes on where the
+    latest run in ``out_dir`` stopped, if that had the same state, rules and input files.
     """
     state = check_state(state)
-    counts_path = f"{out_dir}/geoid_counts"
-    if table_state(spark, counts_path) == "complete":
-        counts = spark.read.parquet(counts_path)
-    else:
-        counts = store(geoid_counts(inputs.customers, inputs.products, rules), counts_path, mode="overwrite")
-    reports = {level: report_from_geoid_counts(counts, inputs.baselines, level) for level in levels}
-    pending = [level for level in levels
-               if table_state(spark, f"{out_dir}/{report_file_name(level, state, version)}") != "complete"]
-    # The level reports are independent jobs over the small stored counts table; they
-    # are submitted together so their single-task CSV writes overlap.
-    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
-        futures = [pool.submit(write_csv_single, reports[level],
-                               f"{out_dir}/{report_file_name(level, state, version)}") for level in pending]
-        for future in futures:
-            future.result()
-    return reports
+    about = repr((state, rules, version, files_digest([inputs.customers, inputs.products, inputs.baselines])))
+    return write_reports(spark, inputs, open_run(spark, out_dir, about, resume), out_dir, state, levels, rules, version)
 
 
 def run_versioned_reports(spark: SparkSession, paths, state: str | int = "All", store_inputs: bool = True,
@@ -146,8 +153,7 @@ def report_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 def national_tier_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole national job: five level reports written as CSV files, returned stacked."""
     out_dir = out_dir or fresh_dir(spark, "national-reports")
-    reports = run_tier_reports(spark, report_inputs(spark, tables_dir), out_dir)
-    return stacked(reports)
+    return run_tier_reports(spark, report_inputs(spark, tables_dir), out_dir)
 
 
 def single_state_tier_reports(spark: SparkSession, tables_dir: str, state: str | int = "19",
@@ -159,22 +165,22 @@ def single_state_tier_reports(spark: SparkSession, tables_dir: str, state: str |
     """
     state = check_state(state)
     out_dir = out_dir or fresh_dir(spark, f"state-{state}-reports")
-    reports = run_tier_reports(spark, report_inputs(spark, tables_dir, state), out_dir, state)
-    return stacked(reports)
+    return run_tier_reports(spark, report_inputs(spark, tables_dir, state), out_dir, state)
 
 
 def rerun_reports_after_stop(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run, or resume after a stop, the national job in ``out_dir``.
 
-    Inputs go through stored typed copies under ``out_dir/inputs``; the counts table
-    and the reports live in ``out_dir``.  Whatever was completely written is reused and
-    whatever a stop left partial (an input copy, the counts, a report) is rebuilt, so
-    the reports end equal to one uninterrupted run.  Reports are replaced, never
-    appended to.
+    Inputs go through stored typed copies kept with the run's progress.  Whatever the
+    latest run finished is reused if the tables have not changed since, and whatever a
+    stop left partial is rebuilt, so the reports end equal to one uninterrupted run.
     """
     out_dir = out_dir or fresh_dir(spark, "national-reports")
-    inputs = stored_report_inputs(spark, tables_dir, f"{out_dir}/inputs", rebuild_partial=True)
-    return stacked(run_tier_reports(spark, inputs, out_dir))
+    tables = report_inputs(spark, tables_dir)
+    about = repr(("All", DEFAULT_RULES, files_digest([tables.customers, tables.products, tables.baselines])))
+    run_dir = open_run(spark, out_dir, about, resume=True)
+    inputs = stored_report_inputs(spark, tables_dir, f"{run_dir}/inputs", rebuild_partial=True)
+    return write_reports(spark, inputs, run_dir, out_dir, "All", tuple(LEVELS), DEFAULT_RULES)
 
 
 def tier_reports_as_of(spark: SparkSession, tables_dir: str, level: str = "Counties",
@@ -206,3 +212,34 @@ def state_totals_from_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = geoid_counts(inputs.customers, inputs.products)
     return compare_state_totals(report_from_geoid_counts(counts, inputs.baselines, "Blocks"),
                                 report_from_geoid_counts(counts, inputs.baselines, "States"))
+
+
+def report_version_diff(spark: SparkSession, tables_dir: str, level: str = "Counties") -> DataFrame:
+    """Per distinct base area of ``level``: each count with the current products minus that with
+    the previous ones, to review a delivery before publishing it."""
+    return change_between_products(report_inputs(spark, tables_dir).customers, landed.read_table(spark, tables_dir, "products_previous"),
+                                   landed.products(spark, tables_dir), landed.area_baselines(spark, tables_dir), level)
+
+
+def versioned_tier_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole job for the previous and the current data version, in every output form.
+
+    Each version's five reports are written as one CSV file, as a CSV folder per state and
+    as a table, under names that hold the version, so runs replace only their own outputs.
+    Returns the stored tables of both versions, stacked.
+    """
+    out_dir = out_dir or fresh_dir(spark, "versioned-reports")
+    results = []
+    for version, suffix in (("previous", "_previous"), ("current", "")):
+        customers = actual_customers(landed.read_table(spark, tables_dir, "customer_locations" + suffix)).select("customer_id", "GEOID")
+        products = landed.read_table(spark, tables_dir, "products" + suffix).select(*PRODUCT_REPORT_COLUMNS)
+        kept = f"{out_dir}/inputs/{version}"
+        inputs = ReportInputs(store(customers, f"{kept}/customers", mode="overwrite"), store(products, f"{kept}/products", mode="overwrite"),
+                              landed.area_baselines(spark, tables_dir))
+        reports = store(all_level_reports(inputs), f"{out_dir}/{version}/all_levels", mode="overwrite")
+        for level in LEVELS:
+            name = f"{out_dir}/{version}/{report_file_name(level, version=version)[:-len('.csv')]}"
+            export_report(reports.where(F.col("level") == level).drop("level"), f"{name}.csv", f"{name}_ByState.csv", f"{name}.parquet")
+            table = spark.read.parquet(f"{name}.parquet")
+            results.append(table.select(F.lit(version).alias("version"), F.lit(level).alias("level"), *table.columns))
+    return reduce(DataFrame.unionByName, results)

@@ -117,3 +117,9 @@ def load_baselines(spark: SparkSession, tables_dir: str, level: str = "Counties"
                    store_path: str | None = None) -> DataFrame:
     """One level's base rows, every column as text."""
     return loaders.load_baselines(spark, landed.area_baselines(spark, tables_dir), level, store_path)
+
+
+def model_serving(spark: SparkSession, tables_dir: str, level: str = "Counties", scope: str = "All") -> DataFrame:
+    """Per area at ``level``, the Bronze, Silver and Gold customers of one model scope."""
+    i = report_inputs(spark, tables_dir)
+    return counts.model_serving(i.customers, i.products, level, scope)

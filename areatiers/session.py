@@ -47,14 +47,14 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 def size_shuffle_partitions(spark: SparkSession, total_bytes: int,
                             target_bytes: int = TARGET_PARTITION_BYTES,
-                            low: int = 200, high: int = 100_000) -> int:
+                            low: int = 200) -> int:
     """Set the initial shuffle partition count from the input size.
 
     Adaptive execution coalesces partitions that turn out small, so the initial count
     only needs to be large enough that no partition outgrows executor memory: one per
-    ``target_bytes`` of input, within ``low`` and ``high``.
+    ``target_bytes`` of input, and at least ``low``.
     """
-    n = max(low, min(high, -(-total_bytes // target_bytes)))
+    n = max(low, -(-total_bytes // target_bytes))
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
     return n

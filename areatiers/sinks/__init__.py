@@ -6,23 +6,13 @@ Every report sink replaces earlier output at its path, never appends to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from areatiers.sources.csv import CSV_OPTIONS
+from areatiers.sources.states import state_dimension
 from areatiers.sources.stored import DEFAULT_FORMAT
 
-# One CSV dialect for writing and reading back: standard doubled-quote escaping, and
-# no trimming, so text values round-trip unchanged (Spark's writer trims by default).
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
-
 def write_csv_single(df: DataFrame, path: str) -> str:
     """Write ``df`` as one headed CSV file in the folder ``path``, replacing it.
 
@@ -46,6 +36,15 @@ def write_csv_by_state(df: DataFrame, path: str, column: str = "StateName") -> s
     return path
 
 
+def with_state_names(report: DataFrame) -> DataFrame:
+    """``report`` with the official ``StateName`` of each area's first two digits, unless it has one."""
+    if "StateName" in report.columns:
+        return report
+    names = state_dimension(report.sparkSession).select(F.col("STATEFP20").alias("_state"), F.col("state_name").alias("StateName"))
+    named = report.join(F.broadcast(names), F.substring("GEOID", 1, 2) == F.col("_state"), "left")
+    return named.select("GEOID", "StateName", *[c for c in report.columns if c != "GEOID"])
+
+
 def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> str:
     """Store ``df`` as a table carrying its schema, replacing any earlier table."""
     df.write.format(fmt).mode("overwrite").save(path)
@@ -73,7 +72,7 @@ def export_report(df: DataFrame, csv_path: str | None = None, by_state_path: str
         if csv_path:
             written.append(write_csv_single(df, csv_path))
         if by_state_path:
-            written.append(write_csv_by_state(df, by_state_path))
+            written.append(write_csv_by_state(with_state_names(df), by_state_path))
     finally:
         if len(targets) > 1:
             df.unpersist()

@@ -8,6 +8,7 @@ Hadoop's file system API so the same code works on local disks and shared storag
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -119,6 +120,39 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def files_digest(frames: list[DataFrame]) -> str:
+    """A digest of the files behind ``frames``: their paths, sizes and change times."""
+    found = []
+    for path in sorted({f for df in frames for f in df.inputFiles()}):
+        spark = frames[0].sparkSession
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(path))
+        status = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath)
+        found.append((path, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(found).encode()).hexdigest()
+
+
+def open_run(spark: SparkSession, out_dir: str, about: str, resume: bool) -> str:
+    """The folder for one run's progress under ``out_dir``.
+
+    ``about`` tells what the run computes and from which inputs.  A stopped run is taken up
+    again only with ``resume``, and only if it was the latest one there and about the same.
+    """
+    latest = f"{out_dir}/latest_run"
+    if resume and table_state(spark, latest) == "complete":
+        last = spark.read.parquet(latest).first()
+        if last["about"] == about:
+            return f"{out_dir}/runs/{last['run']}"
+    run = uuid.uuid4().hex[:12]
+    store(spark.createDataFrame([(about, run)], "about string, run string"), latest, mode="overwrite")
+    return f"{out_dir}/runs/{run}"
+
+
+def set_mark(spark: SparkSession, path: str) -> None:
+    """An empty file at ``path``, which says that a step is finished."""
+    fs, jpath = file_system(spark, path)
+    fs.create(jpath).close()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run's outputs."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

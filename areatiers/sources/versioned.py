@@ -121,4 +121,5 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: i
         rows = keyed if previous is None else previous.unionByName(keyed)
         merged = merge(rows.drop("_bucket")).withColumn("bucket", bucket_of(key, buckets))
         merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
-    return read_current(spark, path)
+    current = read_current(spark, path)
+    return spark.createDataFrame([], updates.schema) if current is None else current

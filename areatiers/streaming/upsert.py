@@ -21,4 +21,5 @@ def customer_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: str
         lambda batch, batch_id: upsert_latest(session, batch, table_dir, version=batch_id)
     )
     run_available(writer, checkpoint_dir)
-    return read_current(spark, table_dir)
+    current = read_current(spark, table_dir)
+    return spark.createDataFrame([], customer_stream(session, landing_dir, files_per_batch).schema) if current is None else current

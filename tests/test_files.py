@@ -15,6 +15,7 @@ from areatiers.plans import reports
 from areatiers.plans.inputs import csv_report_inputs, report_inputs
 from areatiers.sinks import read_csv, write_csv_by_state, write_csv_single, write_table
 from areatiers.sources import csv as csv_source
+from areatiers.sources.csv import HeaderError, scan_products, scan_strings
 from areatiers.sources.inputs import load_customers, load_products
 from areatiers.sources.stored import PartialTableError, read_stored, read_through, store, table_state
 
@@ -144,24 +145,50 @@ def test_table_sink_overwrites(spark, scratch):
 
 
 def test_restart_after_stop_rebuilds_partial_outputs(spark, scratch):
-    d = tables_dir("sf0.001")
+    """A stop midway: inputs stored in part, two reports written, a third cut off mid-write."""
+    d, out = tables_dir("sf0.001"), f"{scratch}/stopped"
     clean = reports.national_tier_reports(spark, d, f"{scratch}/clean")
-    out = f"{scratch}/stopped"
-    # A stop midway: the counts and two reports are complete, a third report was cut
-    # off mid-write (no _SUCCESS marker), the rest were never started.
-    inputs = report_inputs(spark, d)
-    reports.run_tier_reports(spark, inputs, out, levels=("Blocks", "Block Groups"))
-    os.makedirs(f"{out}/{reports.report_file_name('Tracts')}")
+    reports.rerun_reports_after_stop(spark, d, out)
+    run = f"{out}/runs/{os.listdir(f'{out}/runs')[0]}"
+    for lost in (f"{run}/reports/_SUCCESS", f"{run}/inputs/products/_SUCCESS", f"{run}/Tracts.written", f"{run}/States.written"):
+        os.remove(lost)
     _write(f"{out}/{reports.report_file_name('Tracts')}/part-00000.csv", "GEOID\n0\n0\n")
-    # The stored product copy was cut off too; the customer copy was never started.
-    _write(f"{out}/inputs/products/part-00000.parquet", "cut off")
     resumed = reports.rerun_reports_after_stop(spark, d, out)
-    assert table_state(spark, f"{out}/inputs/products") == "complete"
-    assert sorted(resumed.collect()) == sorted(clean.collect())
-    schema = reports.report_from_geoid_counts(spark.read.parquet(f"{out}/geoid_counts"),
-                                              inputs.baselines, "Tracts").schema
-    back = read_csv(spark, f"{out}/{reports.report_file_name('Tracts')}", schema)
-    assert back.count() == clean.where(F.col("level") == "Tracts").count()
+    assert os.listdir(f"{out}/runs") == [os.path.basename(run)]
+    assert table_state(spark, f"{run}/inputs/products") == "complete"
+    assert sorted(resumed.collect(), key=str) == sorted(clean.collect(), key=str)
+    tracts = clean.where(F.col("level") == "Tracts").drop("level")
+    assert read_csv(spark, f"{out}/{reports.report_file_name('Tracts')}", tracts.schema).count() == tracts.count()
+
+
+def test_runs_in_one_folder_use_their_own_inputs(spark, scratch):
+    total = lambda df: df.where(F.col("level") == "States").agg(F.sum("TotalCustomers")).first()[0]
+    small, large, one = tables_dir("sf0.001"), tables_dir("sf0.01"), f"{scratch}/one"
+    for again in (reports.national_tier_reports, reports.rerun_reports_after_stop):
+        for tables in (small, large):
+            fresh = reports.national_tier_reports(spark, tables, f"{scratch}/{again.__name__}-{os.path.basename(tables)}")
+            assert total(again(spark, tables, one)) == total(fresh)
+    for state in ("19", "05"):
+        fresh = reports.single_state_tier_reports(spark, large, state, f"{scratch}/{state}")
+        assert total(reports.single_state_tier_reports(spark, large, state, one)) == total(fresh)
+
+
+def test_extra_column_in_any_file_is_refused(spark, scratch):
+    _write(f"{scratch}/p/product_1.csv", HEADER + "\nb,c1,010010201001000,1,1000,200,1\n")
+    _write(f"{scratch}/p/product_2.csv", HEADER + ",surprise\nb,c2,010010201001000,2,100,50,1,x\n")
+    with pytest.raises(HeaderError, match="product_2.csv.*surprise"):
+        scan_products(spark, f"{scratch}/p/product_*.csv").select("customer_id")
+
+
+def test_text_survives_every_csv_path(spark, scratch):
+    texts = ['Foo "Bar", Baz', "New\nYork", "back\\slash", ' "edge" ', "a,b", "\\"]
+    df = spark.createDataFrame([(f"{i:02}", t, i) for i, t in enumerate(texts)], "GEOID string, StateName string, n bigint")
+    write_csv_single(df, f"{scratch}/one")
+    write_csv_by_state(df.withColumn("text", F.col("StateName")), f"{scratch}/split")
+    assert sorted(read_csv(spark, f"{scratch}/one", df.schema).collect()) == df.collect()
+    assert {r["StateName"] for r in scan_strings(spark, f"{scratch}/one").collect()} == set(texts)
+    back = read_csv(spark, f"{scratch}/split", df.withColumn("text", F.col("StateName")).schema)
+    assert {(r["StateName"], r["text"]) for r in back.collect()} == {(t, t) for t in texts}
 
 
 def test_csv_inputs_end_to_end(spark, scratch):
@@ -176,8 +203,8 @@ def test_csv_inputs_end_to_end(spark, scratch):
     inputs = csv_report_inputs(spark, f"{base}/c5.csv", f"{base}/vp3/product_*.csv", f"{base}/base",
                                store_dir=f"{scratch}/stored")
     out = reports.run_tier_reports(spark, inputs, f"{scratch}/reports")
-    for level, report in out.items():
-        row = report.first()
+    assert out.count() == 5
+    for row in out.collect():
         assert row["Population"] == "010"
         assert (row["TotalCustomers"], row["SilverCustomers"], row["GoldCustomers"]) == (2, 1, 1)
     assert table_state(spark, f"{scratch}/stored/Base/Block GroupsBaseData") == "complete"

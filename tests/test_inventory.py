@@ -9,8 +9,8 @@ import os
 
 from areatiers.config import TIERS, RunPaths
 from areatiers.operators.counts import model_serving, model_tier_matrix
-from areatiers.operators.sql import QUALITY_SLICE_SQL, sql_over_views
-from areatiers.operators.tiers import customers_of_tier, customers_of_tier_by_joins, quality_slice
+from areatiers.operators.sql import sql_over_views
+from areatiers.operators.tiers import customers_of_tier, quality_slice
 from areatiers.plans.inputs import report_inputs
 from areatiers.plans.reports import run_versioned_reports
 from areatiers.sinks import read_csv
@@ -21,6 +21,26 @@ from tests.conftest import tables_dir
 HEADER = "business_id,customer_id,block_geoid,product_model,product_max_power,product_min_power,product_tier"
 
 
+QUALITY_SLICE_SQL = """
+SELECT * FROM products
+WHERE product_tier = 1
+  AND product_max_power >= :max_power
+  AND product_min_power >= :min_power
+  AND (:code IS NULL OR product_model = :code)
+"""
+
+
+def customers_of_tier_by_joins(customers, products, tier, scope):
+    """The definition of a tier, as semi and anti joins with the two quality slices."""
+    rows = customers.select("customer_id", "GEOID")
+    lower, upper = (quality_slice(products, name, scope).select("customer_id") for name in ("Lower", "Upper"))
+    if tier == "Bronze":
+        return rows.join(lower, "customer_id", "left_anti")
+    if tier == "Silver":
+        return rows.join(lower, "customer_id", "left_semi").join(upper, "customer_id", "left_anti")
+    return rows.join(upper, "customer_id", "left_semi")
+
+
 def _write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w") as f:

@@ -1,8 +1,13 @@
+import os
+from dataclasses import replace
+
 import pytest
 
-from areatiers.config import LEVELS, SCOPES, TIERS
-from areatiers.plans import reports
+from areatiers.config import LEVELS, SCOPES, TIERS, count_columns
+from areatiers.plans import reports, storage
+from areatiers.plans.inputs import report_inputs
 from areatiers.plans.sql import tier_report_sql
+from areatiers.sources.states import STATES
 
 from tests.conftest import assert_same_rows, duck, tables_dir
 
@@ -40,3 +45,28 @@ def test_all_models_scope_bounds_each_model(spark):
     for scope in ("C", "B", "A"):
         assert df.where(df["GoldCustomers"] < df[f"GoldCustomers{scope}"]).count() == 0
         assert df.where(df["BronzeCustomers"] > df[f"BronzeCustomers{scope}"]).count() == 0
+
+
+def test_versions_and_their_difference(spark, scratch):
+    """Both versions' reports equal separate runs, and the products' difference equals theirs."""
+    d = tables_dir("sf0.001")
+    both = reports.versioned_tier_reports(spark, d, scratch)
+    current = both.where("version = 'current'").drop("version")
+    assert sorted(current.collect(), key=str) == sorted(reports.national_tier_reports(spark, d).collect(), key=str)
+    assert both.groupBy("version").count().select("count").distinct().count() == 1
+    name = "CustomerProductcurrentTractsAll"
+    assert {f"{name}.csv", f"{name}.parquet", f"{name}_ByState.csv"} <= set(os.listdir(f"{scratch}/current"))
+    i = report_inputs(spark, d)
+    before = replace(i, products=spark.read.parquet(f"{d}/products_previous.parquet"))
+    old, new = ({r["GEOID"]: r for r in reports.level_report(x, "Counties").collect()} for x in (before, i))
+    for row in reports.report_version_diff(spark, d).collect():
+        for column in count_columns():
+            assert row[column] == new[row["GEOID"]][column] - old[row["GEOID"]][column]
+
+
+def test_official_state_names_fill_in(spark):
+    d = tables_dir("sf0.001")
+    got = storage.export_report_by_official_state(spark, d)
+    assert got.count() == reports.report_counties(spark, d).count()
+    official = {code: name for code, name, _ in STATES}
+    assert all(r["StateName"] == official.get(r["GEOID"][:2]) for r in got.collect())

@@ -15,8 +15,12 @@ def test_small_side_join_same_either_way(spark):
     big = spark.range(1000).select((F.col("id") % 10).cast("string").alias("k"), "id")
     keys = spark.createDataFrame([("1",), ("3",)], "k string")
     broadcast = join_small_side(big, keys, ["k"], "left_semi")
-    shuffled = join_small_side(big, keys, ["k"], "left_semi", max_rows=0)
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = join_small_side(big, keys, ["k"], "left_semi")
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
     assert broadcast.count() == 200
 
@@ -28,6 +32,7 @@ def test_shuffle_partitions_sized_from_input(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         assert size_shuffle_partitions(spark, 1000 * 128 * 1024 * 1024) == 1000
+        assert size_shuffle_partitions(spark, 10**14) == -(-10**14 // (128 * 1024 * 1024))
         assert size_shuffle_partitions(spark, size) == 200
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
