@@ -134,6 +134,7 @@ def possible_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFra
 
     def met(rows, key):
         """Pairs that meet at ``key``, each only at the least of the keys they share."""
+        rows = stored(rows, "possible")
         other = rows.toDF(key, "other", "other_size", "other_component", "other_common", "other_keys")
         common = F.least("common", "other_common")
         least = F.array_min(F.array_intersect("keys", "other_keys")) == F.col(key)
