@@ -132,23 +132,26 @@ def possible_pairs(members: DataFrame, rare: DataFrame, percent: int) -> DataFra
         enough = common * 100 >= (F.col("size") + F.col("other_size") - common) * percent
         return enough & (F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component"))
 
-    def met(rows, key):
-        """Pairs that meet at ``key``, each only at the least of the keys they share."""
-        rows = stored(rows, "possible")
-        other = rows.toDF(key, "other", "other_size", "other_component", "other_common", "other_keys")
-        common = F.least("common", "other_common")
-        least = F.array_min(F.array_intersect("keys", "other_keys")) == F.col(key)
-        return rows.join(other, key).where(differ(common) & least).select(F.col("id").alias("a"), F.col("other").alias("b"))
-
-    # A text's buckets are as many as there are bands, and its shared rare shingles few.
+    # A text's buckets are as many as there are bands.  Similar texts that share a rare
+    # shingle share one among their first ones in hash order, since only few may differ.
     texts = members.groupBy("id", "size", "component").agg(F.collect_set("bucket").alias("buckets"))
-    own = rare.groupBy("id").agg(F.count(F.lit(1)).alias("rare"), F.collect_set(F.when(F.col("n") > 1, F.col("shingle"))).alias("shingles"))
-    texts = stored(texts.join(own, "id", "left"), "open")
+    own = rare.groupBy("id").agg(F.count(F.lit(1)).alias("rare"), F.sort_array(F.collect_set("shingle")).alias("shingles"))
+    first = F.slice("shingles", 1, (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
+    texts = stored(texts.join(own, "id", "left").withColumn("shingles", first), "open")
+
     spread = (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")
-    wide = texts.select(F.explode("buckets").alias("bucket"), "id", "size", "component", spread, F.col("buckets").alias("keys"))
-    wide = wide.where(F.col("common") * 100 >= F.col("size") * percent)
-    narrow = texts.select(F.explode("shingles").alias("shingle"), "id", "size", "component", F.col("size").alias("common"), F.col("shingles").alias("keys"))
-    return met(wide, "bucket").unionByName(met(narrow, "shingle")).distinct()
+    wide = texts.select(F.explode("buckets").alias("bucket"), "id", "size", "component", spread, "buckets")
+    wide = stored(wide.where(F.col("common") * 100 >= F.col("size") * percent), "alike")
+    other = wide.toDF("bucket", "other", "other_size", "other_component", "other_common", "other_buckets")
+    # A pair counts in the least of the buckets it shares.
+    least = F.array_min(F.array_intersect("buckets", "other_buckets")) == F.col("bucket")
+    by_bucket = wide.join(other, "bucket").where(differ(F.least("common", "other_common")) & least)
+
+    narrow = stored(texts.select(F.explode("shingles").alias("shingle"), "id", "size", "component"), "first_shingles")
+    other = narrow.toDF("shingle", "other", "other_size", "other_component")
+    by_shingle = narrow.join(other, "shingle").where(differ(F.least("size", "other_size")))
+    pair = [F.col("id").alias("a"), F.col("other").alias("b")]
+    return by_bucket.select(*pair).unionByName(by_shingle.select(*pair)).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
