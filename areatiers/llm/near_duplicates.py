@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from areatiers.llm.components import components
 from areatiers.llm.tables import per_text, stored
-from areatiers.llm.text import Texts, mix, segment_sums
+from areatiers.llm.text import Texts, mix
 
 PERMUTATIONS = 64
 # Greatest chance that a pair exactly at the threshold shares no band.
