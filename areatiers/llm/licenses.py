@@ -50,16 +50,16 @@ def terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^a-z0-9.-]+|[.-]+(?=[^a-z0-9]|\z)"), lambda t: t != "")
 
 
-def compare_notices(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def compare_notices(notices: DataFrame, total: int, templates: DataFrame, min_cosine: float) -> DataFrame:
     """(notice, license, cosine): the closest template of each distinct notice, if close enough.
 
-    ``notices`` has the distinct notices and in how many files each is (``files``); term
-    rarity counts all of them.
+    ``notices`` has the distinct notices' digests (``notice``) and texts, and in how many files
+    each is (``files``), ``total`` in all; term rarity counts all of them.
     """
-    words = (notices.select("notice", "files", F.explode(terms(F.col("notice"))).alias("term"))
+    # A notice may be a very long text, so its terms carry only its digest.
+    words = (notices.select("notice", "files", F.explode(terms(F.col("text"))).alias("term"))
              .groupBy("notice", "term").agg(F.first("files").alias("files"), F.count(F.lit(1)).alias("tf")))
     words = stored(words, "notice_terms")
-    total = notices.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
     rarity = words.groupBy("term").agg((F.log((1 + F.lit(total)) / (1 + F.sum("files"))) + 1).alias("idf"))
     weights = words.join(rarity, "term").select("notice", "term", (F.col("tf") * F.col("idf")).alias("w"))
 
@@ -91,10 +91,13 @@ def license_scan(files: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     is_license = F.coalesce(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE), F.lit(False))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
     found = F.array_distinct(F.when(is_license, F.concat(lines, F.array("text"))).when(F.col("text").rlike(NOTICE), lines))
-    notices = stored(rows.select("id", "path", is_license.alias("is_license"), F.explode_outer(found).alias("notice")), "notices")
-
-    distinct = notices.where("notice IS NOT NULL").groupBy("notice").agg(F.count(F.lit(1)).alias("files"))
-    matches = stored(compare_notices(stored(distinct, "distinct_notices"), templates, min_cosine), "matches")
+    notices = (rows.select("id", "path", is_license.alias("is_license"), F.explode_outer(found).alias("text"))
+               .withColumn("notice", F.md5(F.col("text").cast("binary"))))
+    distinct = (notices.where("notice IS NOT NULL").groupBy("notice")
+                .agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("files")))
+    notices = stored(notices.drop("text"), "notices")
+    total = notices.where("notice IS NOT NULL").count()
+    matches = stored(compare_notices(distinct, total, templates, min_cosine), "matches")
     own = (notices.join(matches, "notice", "left").groupBy("id", "path", "is_license")
            .agg(F.max(F.when(F.col("cosine").isNotNull(), F.struct("cosine", "license"))).alias("own")))
     directory = F.when(F.col("path").contains("/"), F.regexp_replace("path", r"/[^/]*\z", "")).otherwise(F.when(F.col("path").isNotNull(), ""))
