@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areatiers.config import DEFAULT_RULES, TierRules, level_length
@@ -102,19 +102,29 @@ INCOME_BANDS = (("under 40000", 0), ("40000-74999", 40000), ("75000-124999", 750
                 ("125000 and over", 125000))
 
 
+def median_income() -> Column:
+    """A base row's median household income, null where it isn't a whole number."""
+    return F.when(ascii_digits("MedianIncome"), F.col("MedianIncome").try_cast("decimal(38,0)"))
+
+
+def income_band(income: str) -> Column:
+    """The label of the income band that the column ``income`` falls in; 'unknown' if null."""
+    band = F.lit("unknown")
+    for label, low in INCOME_BANDS:
+        band = F.when(F.col(income) >= low, F.lit(label)).otherwise(band)
+    return band
+
+
 def tiers_by_income_band(customers: DataFrame, products: DataFrame, baselines: DataFrame,
                          rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Customers' tier mix by their block's median income band ('unknown' without one)."""
     income = (baselines.where((F.col("level") == "Blocks") & ascii_digits("MedianIncome"))
               .groupBy(F.col("GEOID").alias("_block"))
-              .agg(F.max(F.col("MedianIncome").try_cast("decimal(38,0)")).alias("_income")))
+              .agg(F.max(median_income()).alias("_income")))
     ranked = classify_weighted(customers, products, rules)
     placed = ranked.join(income, area("GEOID", "Blocks") == F.col("_block"), "left")
-    band = F.lit("unknown")
-    for label, low in INCOME_BANDS:
-        band = F.when(F.col("_income") >= low, F.lit(label)).otherwise(band)
     rank = F.col(rank_column("All"))
-    return placed.groupBy(band.alias("band")).agg(
+    return placed.groupBy(income_band("_income").alias("band")).agg(
         count_rows(placed).alias("customers"),
         count_rows(placed, rank == 0).alias("bronze"),
         count_rows(placed, rank == 1).alias("silver"),

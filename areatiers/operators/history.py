@@ -70,7 +70,8 @@ def hierarchy_consistency(baselines: DataFrame) -> DataFrame:
     children = (baselines.where(F.col("level").isin(*CHILD_LEVEL.values()))
                 .select(child_of[F.col("level")].alias("_parent"), F.col("GEOID").alias("_child"),
                         pop.alias("_pop")))
-    keyed = children.join(lengths, "_parent").select(
+    # Keys have few lengths, and the four levels would make hot join keys.
+    keyed = children.join(F.broadcast(lengths), "_parent").select(
         "_parent", "_len", F.expr("substring(_child, 1, _len)").alias("_prefix"), "_pop",
         F.length("_child").alias("_clen"),
     ).where(F.col("_clen") >= F.col("_len"))

@@ -102,14 +102,13 @@ def approx_top_businesses(spark: SparkSession, tables_dir: str, min_share: float
 
 
 def tier_raking_to_population(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """County weights matching base population, and estimated resident tier counts."""
+    """Customer weights matching county populations and income bands, with resident tier counts."""
     return modeling.tier_raking_to_population(*_inputs(spark, tables_dir))
 
 
 def small_area_gold_share_smoothing(spark: SparkSession, tables_dir: str, prior_strength: float = 20.0) -> DataFrame:
     """Block Gold shares shrunk toward tract, county and state shares."""
-    i = report_inputs(spark, tables_dir)
-    return modeling.small_area_gold_share_smoothing(i.customers, i.products, prior_strength)
+    return modeling.small_area_gold_share_smoothing(*_inputs(spark, tables_dir), prior_strength)
 
 
 def gold_share_model_from_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,23 +1,19 @@
-"""A keyed table kept current by upserts, as complete versions of hash buckets.
+"""A keyed table kept current by upserts, as a log of changes that is merged now and then.
 
-Rows are spread over ``buckets`` buckets by a hash of the key.  An upsert writes a new
-version folder ``v<number>`` holding, for each bucket its rows touch, that bucket's
-whole merged content (``v<number>/bucket=<b>``); untouched buckets are not rewritten.
-The current table is, per bucket, the content in the highest completely written
-version that holds the bucket.  A reader never sees a half-applied upsert, a stopped
-upsert leaves the previous versions intact, and replaying version ``n`` rewrites it
-from the same earlier versions.
+Upsert ``n`` writes only its own rows, one per key, as the complete folder ``v<n>``.  After
+every ``MERGE_EVERY`` upserts the current table is written whole under ``merged``, so a
+reader merges that copy with a bounded number of changes.  A stopped upsert leaves an
+incomplete folder, which readers pass over and a replay writes again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areatiers.operators.history import latest_customer_rows
 from areatiers.sources.stored import file_system, is_complete, path_exists
 
-DEFAULT_BUCKETS = 16
+MERGE_EVERY = 32
 
 
 def version_dir(path: str, version: int) -> str:
@@ -25,101 +21,41 @@ def version_dir(path: str, version: int) -> str:
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers present (complete or not), ascending."""
+    """Numbers of the completely written versions, ascending."""
     if not path_exists(spark, path):
         return []
     fs, jpath = file_system(spark, path)
-    found = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            found.append(int(name[1:]))
-    return sorted(found)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    found = sorted(int(name[1:]) for name in names if name.startswith("v") and name[1:].isdigit())
+    return [v for v in found if is_complete(spark, version_dir(path, v))]
 
 
-def _buckets_in(spark: SparkSession, version_dir: str) -> list[int]:
-    fs, jpath = file_system(spark, version_dir)
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("bucket="):
-            out.append(int(name.split("=", 1)[1]))
-    return out
-
-
-def bucket_sources(spark: SparkSession, path: str, below: int | None = None) -> dict[int, str]:
-    """For each bucket, the folder of its current content (versions below ``below`` only)."""
-    sources: dict[int, str] = {}
-    for v in versions(spark, path):
-        if below is not None and v >= below:
-            continue
-        vdir = version_dir(path, v)
-        if not is_complete(spark, vdir):
-            continue
-        for b in _buckets_in(spark, vdir):
-            sources[b] = f"{vdir}/bucket={b}"
-    return sources
-
-
-def current_version(spark: SparkSession, path: str) -> int | None:
-    done = [v for v in versions(spark, path) if is_complete(spark, version_dir(path, v))]
-    return done[-1] if done else None
-
-
-def _read_buckets(spark: SparkSession, sources: dict[int, str]) -> DataFrame | None:
-    """The content of the given buckets, one scan per version folder they live in.
-
-    Each version folder is read once with a filter on its ``bucket`` partition column,
-    so only the listed buckets' files are opened.
-    """
-    if not sources:
-        return None
-    by_version: dict[str, list[int]] = {}
-    for b, p in sources.items():
-        by_version.setdefault(p.rsplit("/bucket=", 1)[0], []).append(b)
-    frames = [spark.read.parquet(vdir).where(F.col("bucket").isin(sorted(bs))).withColumnRenamed("bucket", "_bucket")
-              for vdir, bs in sorted(by_version.items())]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+def read_current(spark: SparkSession, path: str, merge=latest_customer_rows) -> DataFrame | None:
     """The current table, or None when nothing was written yet."""
-    df = _read_buckets(spark, bucket_sources(spark, path))
-    return None if df is None else df.drop("_bucket")
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    copies = f"{path}/merged"
+    merged = versions(spark, copies)[-1:]
+    folders = [version_dir(copies, v) for v in merged]
+    folders += [version_dir(path, v) for v in versions(spark, path) if not merged or v > merged[0]]
+    if not folders:
+        return None
+    rows = spark.read.parquet(*folders)
+    return rows if len(folders) == 1 else merge(rows)
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, version: int | None = None,
-                  merge=latest_customer_rows, key: str = "customer_id",
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge ``updates`` into the current table, newest row per key winning.
+                  merge=latest_customer_rows, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Merge ``updates`` into the table at ``path``, the newest row per key winning.
 
-    ``version`` names the version to write (a streaming batch passes its batch id, so
-    a replayed batch rewrites the same version); by default the next number.  Only the
-    buckets holding updated keys are read and rewritten.  Returns the new current
-    table.  The merge is order independent, so replaying or reordering updates gives
-    the same table.
+    ``version`` numbers the upsert (a streaming batch passes its batch id, so a replayed
+    batch isn't applied twice); by default it is the next number.  ``merge`` reduces rows to
+    one per key whatever their order.  Returns the new current table.
     """
+    done = versions(spark, path)
     if version is None:
-        latest = current_version(spark, path)
-        version = 0 if latest is None else latest + 1
-    target = version_dir(path, version)
-    if not is_complete(spark, target):
-        keyed = updates.withColumn("_bucket", bucket_of(key, buckets))
-        earlier = bucket_sources(spark, path, below=version)
-        if earlier:
-            # The set of touched buckets is at most ``buckets`` small integers.
-            touched = {r[0] for r in keyed.select("_bucket").distinct().collect()}
-            earlier = {b: p for b, p in earlier.items() if b in touched}
-        previous = _read_buckets(spark, earlier)
-        rows = keyed if previous is None else previous.unionByName(keyed)
-        merged = merge(rows.drop("_bucket")).withColumn("bucket", bucket_of(key, buckets))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
-    current = read_current(spark, path)
-    return spark.createDataFrame([], updates.schema) if current is None else current
+        version = done[-1] + 1 if done else 0
+    if version not in done:
+        merge(updates).write.mode("overwrite").parquet(version_dir(path, version))
+    merged = max(versions(spark, f"{path}/merged"), default=-1)
+    if version - merged >= merge_every:
+        read_current(spark, path, merge).write.mode("overwrite").parquet(version_dir(f"{path}/merged", version))
+    return read_current(spark, path, merge)

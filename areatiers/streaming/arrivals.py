@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from areatiers.functions.time import utc_day
 from areatiers.streaming.common import (
-    latest_before, product_stream, read_latest, read_version, run_available, stream_session, write_version,
+    latest_before, product_stream, read_changes, read_latest, read_version, run_available, stream_session, write_version,
 )
 
 DAY_MICROS = 86_400_000_000
@@ -80,8 +80,8 @@ def daily_arrivals_stream(spark: SparkSession, landing_dir: str, state_dir: str,
     A streaming aggregate keyed by (day, file, business) keeps its state in the
     checkpoint; there is one key per landed file, so the state stays small and is held
     in ``state_partitions`` partitions (fixed at the first start of the checkpoint).
-    Each batch writes the complete aggregate, from which the per-day distinct counts
-    follow exactly.
+    Each batch writes the keys it changed with their new counts.  Counts only grow, so a
+    key's greatest ones are current, and the per-day distinct counts follow exactly.
     """
     session = stream_session(spark, state_partitions)
     lag = F.unix_micros("received_at") - F.unix_micros("reported_at")
@@ -89,13 +89,15 @@ def daily_arrivals_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                 .groupBy(utc_day("received_at").alias("day"), "source_file", "business_id")
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.count(F.when(lag > F.lit(delay_days * DAY_MICROS), 1)).alias("late_rows")))
-    writer = per_file.writeStream.outputMode("complete").foreachBatch(
+    writer = per_file.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_version(batch, f"{state_dir}/per_file", batch_id)
     )
     run_available(writer, checkpoint_dir)
-    current = read_latest(spark, f"{state_dir}/per_file")
-    if current is None:
+    changes = read_changes(spark, f"{state_dir}/per_file")
+    if changes is None:
         return spark.createDataFrame([], "day date, files bigint, rows bigint, late_rows bigint, businesses bigint")
+    current = (changes.groupBy("day", "source_file", "business_id")
+               .agg(F.max("rows").alias("rows"), F.max("late_rows").alias("late_rows")))
     return current.groupBy("day").agg(
         F.countDistinct("source_file").alias("files"), F.sum("rows").cast("bigint").alias("rows"),
         F.sum("late_rows").cast("bigint").alias("late_rows"), F.countDistinct("business_id").alias("businesses"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from areatiers.sources.stored import is_complete, path_exists
 from areatiers.sources.versioned import version_dir, versions
 
 PRODUCT_SCHEMA = T.StructType([
@@ -74,7 +73,7 @@ def run_available(writer, checkpoint_dir: str) -> None:
 
 def latest_before(spark: SparkSession, path: str, version: int) -> int | None:
     """The highest completely written version of ``path`` below ``version``."""
-    done = [v for v in versions(spark, path) if v < version and is_complete(spark, version_dir(path, v))]
+    done = [v for v in versions(spark, path) if v < version]
     return done[-1] if done else None
 
 
@@ -87,7 +86,11 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
     v = latest_before(spark, path, 1 << 62)
     return None if v is None else read_version(spark, path, v)
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all versions together, for batches that each write what they change."""
+    done = versions(spark, path)
+    return spark.read.parquet(*[version_dir(path, v) for v in done]) if done else None

@@ -8,12 +8,13 @@ needs only the customers whose rank it raises.  Per batch:
    the batch's ids, then a max per id) to find which ranks rise;
 3. append the raises to the log, as the folder of this batch;
 4. turn raises into count changes per block (a customer row leaves its old tier and
-   joins its new one) and write the counts, summed with the previous version, as
-   version ``batch_id``.
+   joins its new one) and write them as version ``batch_id``.
+
+The current counts are the first ones plus all changes.
 
 The raise log holds at most two raises per customer and scope, however many batches
 run, and a batch only appends to it.  A replayed batch after a stop rewrites its own
-log folder and counts version from the same earlier state, so nothing is counted twice.
+log folder and changes from the same earlier state, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from areatiers.functions.geography import area
 from areatiers.operators.tiers import product_ranks, rank_column
 from areatiers.sources.stored import path_exists, read_through
 from areatiers.streaming.common import (
-    latest_before, product_stream, read_latest, read_version, run_available, stream_session, write_version,
+    product_stream, read_changes, run_available, stream_session, write_version,
 )
 
 
@@ -66,10 +67,8 @@ def _current_ranks(spark: SparkSession, log_path: str, batch_id: int, ids: DataF
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, blocks: DataFrame,
                  state_dir: str, rules: TierRules) -> None:
-    log_path, counts_path = f"{state_dir}/raises", f"{state_dir}/counts"
-    prev_v = latest_before(spark, counts_path, batch_id)
+    log_path = f"{state_dir}/raises"
     scopes = [rank_column(s) for s in rules.scopes]
-    prev_counts = initial_block_counts(blocks, rules) if prev_v is None else read_version(spark, counts_path, prev_v)
     new = product_ranks(batch, rules).persist()
     try:
         old = _current_ranks(spark, log_path, batch_id, new.select("customer_id"), scopes) \
@@ -92,12 +91,8 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, blocks: D
             for r, tier in enumerate(TIERS):
                 delta = F.when(F.col(c) == r, 1).otherwise(0) - F.when(F.col(f"_old_{c}") == r, 1).otherwise(0)
                 exprs.append(F.sum(delta * F.col("rows")).alias(f"{tier}Customers{scope_suffix(scope)}"))
-        deltas = changes.groupBy("area").agg(*exprs) \
-            .withColumn("TotalCustomers", F.lit(0).cast("bigint"))
-        cols = count_columns(rules.scopes)
-        counts = prev_counts.select("area", *cols).unionByName(deltas.select("area", *cols)) \
-            .groupBy("area").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
-        write_version(counts, counts_path, batch_id)
+        deltas = changes.groupBy("area").agg(*exprs).withColumn("TotalCustomers", F.lit(0).cast("bigint"))
+        write_version(deltas.select("area", *count_columns(rules.scopes)), f"{state_dir}/changes", batch_id)
     finally:
         new.unpersist()
 
@@ -108,7 +103,7 @@ def block_tier_counts_stream(spark: SparkSession, landing_dir: str, customers: D
     """Consume landed product files and return the current block tier counts.
 
     ``customers`` are the actual customers (customer_id, GEOID); they are reduced once
-    to (customer_id, block, rows) and stored under ``state_dir`` with the counts, so a
+    to (customer_id, block, rows) and stored under ``state_dir`` with the changes, so a
     micro-batch joins its few raised ids with that compact table.
     """
     blocks_path = f"{state_dir}/customer_blocks"
@@ -120,5 +115,9 @@ def block_tier_counts_stream(spark: SparkSession, landing_dir: str, customers: D
         lambda batch, batch_id: _apply_batch(session, batch, batch_id, blocks, state_dir, rules)
     )
     run_available(writer, checkpoint_dir)
-    current = read_latest(spark, f"{state_dir}/counts")
-    return current if current is not None else initial_block_counts(spark.read.parquet(blocks_path), rules)
+    counts = initial_block_counts(spark.read.parquet(blocks_path), rules)
+    changes = read_changes(spark, f"{state_dir}/changes")
+    if changes is None:
+        return counts
+    return counts.unionByName(changes).groupBy("area").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in count_columns(rules.scopes)])

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from areatiers.operators import modeling
 from areatiers.plans import analytics, reports
 
 from tests.conftest import duck, tables_dir
@@ -51,23 +52,67 @@ def test_top_businesses_share(spark, d):
 
 
 def test_raking_weights_reproduce_population(spark, d):
-    for r in analytics.tier_raking_to_population(spark, d).collect():
-        assert math.isclose(r["weight"] * r["customers"], r["population"], rel_tol=1e-9)
-        assert math.isclose(r["est_bronze"] + r["est_silver"] + r["est_gold"], r["population"], rel_tol=1e-9)
-
-
-def test_smoothed_shares_lie_between_raw_and_parent(spark, d):
-    rows = analytics.small_area_gold_share_smoothing(spark, d).collect()
-    assert rows
+    rows = analytics.tier_raking_to_population(spark, d).collect()
+    bands, counties = {}, {}
     for r in rows:
-        assert 0.0 <= r["smoothed_gold_share"] <= 1.0
-        if r["customers"] == 0:
-            assert r["raw_gold_share"] is None
-
-
-def test_model_predictions_are_shares(spark, d):
-    rows = analytics.gold_share_model_from_baselines(spark, d).collect()
-    assert rows and all(0.0 <= r["predicted_gold_share"] <= 1.0 for r in rows)
+        if r["weight"] is not None:
+            counties.setdefault(r["GEOID"], [r["population"], 0.0])[1] += r["weight"] * r["customers"]
+            bands[r["income_band"]] = bands.get(r["income_band"], 0.0) + r["weight"] * r["customers"]
+            assert math.isclose(r["est_bronze"] + r["est_silver"] + r["est_gold"], r["weight"] * r["customers"])
+    assert counties and all(math.isclose(p, got, rel_tol=1e-9) for p, got in counties.values())
+    con = duck(d)
+    assert {r["GEOID"] for r in rows} == {g for (g,) in con.execute(
+        "SELECT DISTINCT GEOID FROM area_baselines WHERE level = 'Counties'").fetchall()}
+    residents = dict(con.execute("""
+        SELECT CASE WHEN income >= 125000 THEN '125000 and over' WHEN income >= 75000 THEN '75000-124999'
+                    WHEN income >= 40000 THEN '40000-74999' WHEN income >= 0 THEN 'under 40000' ELSE 'unknown' END, sum(people)
+        FROM (SELECT max(CASE WHEN regexp_full_match(MedianIncome, '[0-9]+') THEN MedianIncome::DOUBLE END) AS income,
+                     max(CASE WHEN regexp_full_match(Population, '[0-9]+') THEN Population::DOUBLE END) AS people
+              FROM area_baselines WHERE level = 'Blocks' GROUP BY GEOID) GROUP BY 1""").fetchall())
+    for band, total in bands.items():
+        share = residents[band] / sum(residents[b] for b in bands)
+        assert abs(total / sum(bands.values()) - share) < 0.01, band
+
+
+def test_smoothed_shares_lie_between_raw_and_tract(spark, d):
+    rows = {r["GEOID"]: r for r in analytics.small_area_gold_share_smoothing(spark, d).collect()}
+    blocks = {g for (g,) in duck(d).execute("SELECT DISTINCT substr(GEOID, 1, 15) FROM area_baselines "
+                                            "WHERE level = 'Blocks' AND GEOID IS NOT NULL").fetchall()}
+    assert blocks <= set(rows)
+    by_tract = {}
+    for r in rows.values():
+        by_tract.setdefault(r["GEOID"][:11], []).append(r)
+    for own in by_tract.values():
+        # Each block shows its tract's share: smoothed = (gold + 20 * tract) / (customers + 20).
+        tract = [(r["smoothed_gold_share"] * (r["customers"] + 20) - r["gold"]) / 20 for r in own
+                 if r["smoothed_gold_share"] is not None]
+        assert not tract or max(tract) - min(tract) < 1e-9
+        for r, prior in zip(own, tract):
+            if r["customers"]:
+                low, high = sorted((r["raw_gold_share"], prior))
+                assert low - 1e-9 <= r["smoothed_gold_share"] <= high + 1e-9
+
+
+def test_gold_share_model_finds_known_coefficients(spark):
+    # Made-up counties whose Gold share falls by 1 point per point of poverty, from 90 %.
+    base, customers, products = [], [], []
+    for i in range(1, 21):
+        county, poverty = f"{i:05d}", (i * 7) % 20 + 1
+        base.append(("Counties", county, str(1000 + i * i), str(50000 + (i % 5) * 9000), str(poverty)))
+        for n in range(100):
+            customers.append((f"{county}-{n}", f"{county}0001001000"))
+            if n < 90 - poverty:
+                products.append((f"{county}-{n}", 50, 10_000, 10_000, 1))
+    base.append(("Counties", "00099", None, None, "3"))
+    found = modeling.gold_share_model_from_baselines(
+        spark.createDataFrame(customers, "customer_id string, GEOID string"),
+        spark.createDataFrame(products, "customer_id string, product_model int, product_max_power int, "
+                                        "product_min_power int, product_tier int"),
+        spark.createDataFrame(base, "level string, GEOID string, Population string, MedianIncome string, PovertyRate string"))
+    rows = {r["GEOID"]: r for r in found.collect()}
+    assert len(rows) == 21 and rows["00099"]["predicted_gold_share"] is None
+    assert math.isclose(rows["00001"]["per_poverty"], -0.01, abs_tol=1e-6)
+    assert all(math.isclose(r["predicted_gold_share"], r["gold_share"], abs_tol=1e-6) for g, r in rows.items() if g != "00099")
 
 
 def test_clusters_cover_counties_with_customers(spark, d):

@@ -253,3 +253,22 @@ def test_upsert_replaces_rows_by_key(spark, scratch):
     upsert_latest(spark, later, f"{scratch}/current")
     rows = {r["customer_id"]: r["GEOID"] for r in read_current(spark, f"{scratch}/current").collect()}
     assert rows == {"a": "110010001001000", "b": "010010201001001"}
+
+
+def test_upserts_write_only_their_rows_until_merged(spark, scratch):
+    from areatiers.sources.versioned import read_current, upsert_latest, versions
+    path = f"{scratch}/current"
+    rows = spark.range(1000).selectExpr(
+        "cast(id as string) customer_id", "'1' latitude", "'1' longitude", "'old' GEOID", "'True' customer_flag",
+        "'x' address", "timestamp'2026-01-01' updated_at")
+    upsert_latest(spark, rows, path, merge_every=3)
+    newer = rows.where("customer_id < 5").withColumn("GEOID", F.lit("new")).withColumn(
+        "updated_at", F.lit("2026-02-01").cast("timestamp"))
+    for _ in range(3):
+        current = upsert_latest(spark, newer, path, merge_every=3)
+    assert spark.read.parquet(f"{path}/v000000001").count() == 5
+    assert versions(spark, f"{path}/merged") == [2]
+    assert current.count() == 1000 and current.where("GEOID = 'new'").count() == 5
+    empty = upsert_latest(spark, rows.limit(0), f"{scratch}/empty")
+    assert empty.columns == rows.columns and empty.isEmpty()
+    assert read_current(spark, f"{scratch}/absent") is None
