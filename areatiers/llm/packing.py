@@ -3,6 +3,10 @@
 A text's full windows are sequences of their own.  What remains of each text is indexed by
 its token ids in sharded BM25 inverted indexes; each seed takes its best unused neighbours
 until its window is full.  The last neighbour is cut to fit and its rest is packed later.
+
+Texts are dealt to shards by what they share: each goes to the landmark text it is most
+like, and landmarks are lined up so that like ones are close.  A seed sees its own shard
+only, so a neighbour that is more like another landmark can be missed.
 """
 
 from __future__ import annotations
@@ -18,12 +22,15 @@ from pyspark.sql import functions as F
 
 from areatiers.llm.bpe import encoder
 from areatiers.llm.tables import parts, stored
-from areatiers.llm.text import Texts, owners
+from areatiers.llm.text import Texts, owners, ragged_take
 
 WINDOW = 1024
 END_ID = 0
 # Remainders in one shard of the index, on average.
 SHARD_TEXTS = 4096
+LANDMARKS = 4096
+# Texts for each shard that the bounds between shards are estimated from.
+BOUND_SAMPLE = 128
 QUERY_TERMS = 24
 NEIGHBOURS = 16
 K1, B = 1.2, 0.75
@@ -84,19 +91,30 @@ def document_frequencies(rests: DataFrame) -> tuple[np.ndarray, int, int]:
     return frequency, size["n"], size["tokens"]
 
 
+def joined(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Token lists as one array, and their bounds."""
+    return np.concatenate(lists), np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+
+
+def weighted_terms(tokens: np.ndarray, first: np.ndarray, idf: np.ndarray,
+                   mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct tokens as (text, token, BM25 weight), and the places of its
+    strongest ones, best first, which make up its query."""
+    keys, times = np.unique(owners(first) * len(idf) + tokens, return_counts=True)
+    text, token = keys // len(idf), keys % len(idf)
+    length = np.diff(first)[text] / mean_length
+    weight = idf[token] * times * (K1 + 1) / (times + K1 * (1 - B + B * length))
+    order = np.lexsort((-weight, text))
+    rank = np.arange(len(order)) - np.searchsorted(text, text[order])
+    return text, token, weight, order[rank < QUERY_TERMS]
+
+
 class ShardIndex:
     """A BM25 inverted index over a shard's token lists."""
 
     def __init__(self, tokens: np.ndarray, first: np.ndarray, idf: np.ndarray, mean_length: float):
         self.n = len(first) - 1
-        keys, times = np.unique(owners(first) * len(idf) + tokens, return_counts=True)
-        text, token = keys // len(idf), keys % len(idf)
-        length = np.diff(first)[text] / mean_length
-        weight = idf[token] * times * (K1 + 1) / (times + K1 * (1 - B + B * length))
-        # A text's strongest terms make up its query.
-        order = np.lexsort((-weight, text))
-        rank = np.arange(len(order)) - np.searchsorted(text, text[order])
-        chosen = order[rank < QUERY_TERMS]
+        text, token, weight, chosen = weighted_terms(tokens, first, idf, mean_length)
         self.query, self.query_first = token[chosen], np.searchsorted(text[chosen], np.arange(self.n + 1))
         by_token = np.argsort(token, kind="stable")
         self.text, self.weight = text[by_token], weight[by_token]
@@ -114,6 +132,66 @@ class ShardIndex:
         return best[np.argsort(-score[best], kind="stable")]
 
 
+class Landmarks:
+    """Places texts on a line where like texts are close."""
+
+    def __init__(self, lists: list[np.ndarray], idf: np.ndarray, mean_length: float):
+        self.idf, self.mean_length = idf, mean_length
+        self.index = ShardIndex(*joined(lists), idf, mean_length)
+        # Each landmark is followed by the unused one most like it.
+        self.rank, used, spare, now = np.zeros(len(lists), np.int64), np.zeros(len(lists), bool), 0, 0
+        for step in range(len(lists)):
+            self.rank[now], used[now] = step, True
+            near = self.index.neighbours(now, used)
+            while spare < len(lists) and used[spare]:
+                spare += 1
+            now = int(near[0]) if len(near) else spare
+
+    def places(self, lists: list[np.ndarray], dice: np.ndarray) -> np.ndarray:
+        """By the most similar landmark, then the next one, then at random, so that no group
+        is too large to be divided.  Texts like no landmark go by their strongest term."""
+        text, token, _, chosen = weighted_terms(*joined(lists), self.idf, self.mean_length)
+        text, token = text[chosen], token[chosen]
+        at, bounds = ragged_take(self.index.first[:-1], np.diff(self.index.first), token)
+        score = np.bincount(np.repeat(text, np.diff(bounds)) * self.index.n + self.index.text[at],
+                            self.index.weight[at], len(lists) * self.index.n).reshape(len(lists), -1)
+        every = np.arange(len(lists))
+        best = score.argmax(axis=1)
+        alike = score[every, best] > 0
+        score[every, best] = 0
+        major = np.where(alike, self.rank[best], self.index.n)
+        minor = np.where(alike, self.rank[score.argmax(axis=1)], token[np.searchsorted(text, every)])
+        return (major << 50) + (minor << 30) + dice % (1 << 30)
+
+
+def place_texts(rests: DataFrame, idf: np.ndarray, mean_length: float, n: int) -> DataFrame:
+    """``rests`` with their ``place`` and ``shard``; shards are runs of places of about equal size."""
+    shards = -(-n // SHARD_TEXTS)
+    if shards <= 1:
+        return rests.withColumn("place", F.col("dice")).withColumn("shard", F.lit(0).cast("long"))
+    some = rests.orderBy("dice", "ids").limit(LANDMARKS).select("ids").toArrow()["ids"].to_pylist()
+    landmarks = Landmarks([np.frombuffer(x, "<u4") for x in some], idf, mean_length)
+
+    def placed(bounds):
+        def run(batches):
+            for batch in batches:
+                for a in range(0, len(batch), 256):
+                    part = batch.slice(a, 256)
+                    lists = [np.frombuffer(x.as_buffer(), "<u4") for x in part["ids"]]
+                    place = landmarks.places(lists, part["dice"].to_numpy())
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(place), pa.array(np.searchsorted(bounds, place, side="right"))],
+                        names=[*part.schema.names, "place", "shard"])
+        return run
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in rests.dtypes) + ", place long, shard long"
+    share = min(1.0, BOUND_SAMPLE / SHARD_TEXTS)
+    sample = rests.where(F.col("dice") % 10_000 < share * 10_000).mapInArrow(placed(np.zeros(0, np.int64)), schema)
+    sample = np.sort(sample.select("place").toArrow()["place"].to_numpy())
+    bounds = sample[np.arange(1, shards) * len(sample) // shards] if len(sample) else sample
+    return rests.mapInArrow(placed(bounds), schema)
+
+
 def fill_windows(lengths: np.ndarray, index: ShardIndex) -> list[list[tuple[int, int, int]]]:
     """Sequences of (text, start, length) that hold every token of every text once.
 
@@ -171,13 +249,13 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     rests = cut.where("ids IS NOT NULL")
     frequency, n, tokens = document_frequencies(rests)
     idf = np.log1p((n - frequency + 0.5) / (frequency + 0.5))
-    mean_length, shards = tokens / max(n, 1), max(1, -(-n // SHARD_TEXTS))
+    mean_length = tokens / max(n, 1)
 
     def fill(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["dice", "start"], ignore_index=True)
+        shard = shard.sort_values(["place", "start"], ignore_index=True)
         lists = [np.frombuffer(ids, "<u4") for ids in shard["ids"]]
         lengths = np.array([len(x) for x in lists])
-        index = ShardIndex(np.concatenate(lists), np.concatenate([[0], np.cumsum(lengths)]), idf, mean_length)
+        index = ShardIndex(*joined(lists), idf, mean_length)
         out = []
         for number, sequence in enumerate(fill_windows(lengths, index)):
             offset = 0
@@ -192,7 +270,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
                              "sequence_id": made["sequence_id"], "offset": made["offset"]})
 
     kind = dict(cut.dtypes)["id"]
-    packed = (rests.select("id", "start", "doc_tokens", "ids", "dice", (F.col("dice") % shards).alias("shard"))
-              .groupBy("shard").applyInPandas(fill, f"id {kind}, {PIECE}"))
+    placed = place_texts(rests.select("id", "start", "doc_tokens", "ids", "dice"), idf, mean_length, n)
+    packed = placed.drop("dice").groupBy("shard").applyInPandas(fill, f"id {kind}, {PIECE}")
     full = cut.where("ids IS NULL").select(packed.columns)
     return full.unionByName(packed).withColumnRenamed("id", id_col)

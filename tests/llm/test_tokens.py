@@ -76,3 +76,16 @@ def test_alike_texts_share_sequences(spark, vocabulary):
     for r in packed:
         mixed[r["sequence_id"]].add(r["doc_id"] % 2)
     assert sum(len(kinds) == 2 for kinds in mixed.values()) <= 0.2 * len(mixed)
+
+
+def test_alike_texts_share_sequences_in_many_shards(spark, vocabulary, monkeypatch):
+    """Invented topics with few texts each, far more texts than a shard holds."""
+    monkeypatch.setattr(packing, "SHARD_TEXTS", 64)
+    dice = np.random.default_rng(2)
+    topics = [["".join(dice.choice(list("bcdfgklmnprstvz"), 5)) for _ in range(12)] for _ in range(60)]
+    rows = [(i, " ".join(dice.choice(topics[i % 60], 80))) for i in range(1800)]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary).collect()
+    tokens = defaultdict(lambda: defaultdict(int))
+    for r in packed:
+        tokens[r["sequence_id"]][r["doc_id"] % 60] += r["length"]
+    assert sum(max(kinds.values()) for kinds in tokens.values()) > 0.7 * sum(r["length"] for r in packed)
