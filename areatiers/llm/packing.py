@@ -2,7 +2,7 @@
 
 A text's full windows are sequences of their own.  What remains of each text is indexed by
 its token ids in sharded BM25 inverted indexes; each seed takes its best unused neighbours
-until its window is full.  The last neighbour is cut to fit and its rest is packed later.
+until its window is full, and other texts only when none is alike.  The last neighbour is cut to fit and its rest is packed later.
 
 Texts are dealt to shards by what they share: each goes to the landmark text it is most
 like, and landmarks are lined up so that like ones are close.  A seed sees its own shard
@@ -32,6 +32,7 @@ LANDMARKS = 4096
 # Texts for each shard that the bounds between shards are estimated from.
 BOUND_SAMPLE = 128
 QUERY_TERMS = 24
+# Neighbours fetched at a time.
 NEIGHBOURS = 16
 K1, B = 1.2, 0.75
 
@@ -120,12 +121,15 @@ class ShardIndex:
         self.text, self.weight = text[by_token], weight[by_token]
         self.first = np.searchsorted(token[by_token], np.arange(len(idf) + 1))
 
-    def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused texts that share terms with ``seed``, best first."""
+    def scores(self, seed: int) -> np.ndarray:
+        """How much each text shares with ``seed``."""
         terms = self.query[self.query_first[seed]:self.query_first[seed + 1]].tolist()
         spans = [slice(self.first[t], self.first[t + 1]) for t in terms]
-        score = np.bincount(np.concatenate([self.text[s] for s in spans]),
-                            np.concatenate([self.weight[s] for s in spans]), self.n)
+        return np.bincount(np.concatenate([self.text[s] for s in spans]),
+                           np.concatenate([self.weight[s] for s in spans]), self.n)
+
+    def neighbours(self, score: np.ndarray, used: np.ndarray) -> np.ndarray:
+        """The next unused texts with a score, best first; used ones lose theirs."""
         score[used] = 0
         best = np.argpartition(-score, min(NEIGHBOURS, self.n - 1))[:NEIGHBOURS]
         best = best[score[best] > 0]
@@ -142,7 +146,7 @@ class Landmarks:
         self.rank, used, spare, now = np.zeros(len(lists), np.int64), np.zeros(len(lists), bool), 0, 0
         for step in range(len(lists)):
             self.rank[now], used[now] = step, True
-            near = self.index.neighbours(now, used)
+            near = self.index.neighbours(self.index.scores(now), used)
             while spare < len(lists) and used[spare]:
                 spare += 1
             now = int(near[0]) if len(near) else spare
@@ -204,7 +208,7 @@ def fill_windows(lengths: np.ndarray, index: ShardIndex) -> list[list[tuple[int,
             seed += 1
         if seed == len(lengths):
             break
-        room, sequence, queue, spare = WINDOW, [], [seed], seed
+        room, sequence, queue, score, spare = WINDOW, [], [seed], None, seed
         while room and queue:
             text = queue.pop(0)
             take = min(room, int(lengths[text] - begin[text]))
@@ -212,13 +216,14 @@ def fill_windows(lengths: np.ndarray, index: ShardIndex) -> list[list[tuple[int,
             begin[text] += take
             used[text] = begin[text] == lengths[text]
             room -= take
-            if text == seed and room:
-                queue = index.neighbours(seed, used).tolist()
             if room and not queue:
-                # Nothing alike is left, so the next unused text goes in.
+                score = index.scores(text) if score is None else score
+                queue = index.neighbours(score, used).tolist()
+            if room and not queue:
+                # Nothing alike is left, so the next unused text goes in, and then those like it.
                 while spare < len(lengths) and used[spare]:
                     spare += 1
-                queue = [spare] if spare < len(lengths) else []
+                queue, score = [spare] if spare < len(lengths) else [], None
         sequences.append(sequence)
     if sequences and (length := sum(take for *_, take in sequences[-1])) < WINDOW:
         last, sizes = sequences.pop(), [1 << i for i in range(WINDOW.bit_length(), -1, -1) if length >> i & 1]

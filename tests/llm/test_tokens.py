@@ -89,3 +89,15 @@ def test_alike_texts_share_sequences_in_many_shards(spark, vocabulary, monkeypat
     for r in packed:
         tokens[r["sequence_id"]][r["doc_id"] % 60] += r["length"]
     assert sum(max(kinds.values()) for kinds in tokens.values()) > 0.7 * sum(r["length"] for r in packed)
+
+
+def test_short_texts_fill_windows_with_alike_ones(spark, vocabulary):
+    """Invented topics of short texts, so that a window takes far more than one fetch of neighbours."""
+    dice = np.random.default_rng(3)
+    topics = [["".join(dice.choice(list("bcdfgklmnprstvz"), 5)) for _ in range(4)] for _ in range(10)]
+    rows = [(i, " ".join(dice.choice(topics[i % 10], 4))) for i in range(3000)]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary).collect()
+    tokens = defaultdict(lambda: defaultdict(int))
+    for r in packed:
+        tokens[r["sequence_id"]][r["doc_id"] % 10] += r["length"]
+    assert sum(max(kinds.values()) for kinds in tokens.values()) > 0.7 * sum(r["length"] for r in packed)
