@@ -106,12 +106,14 @@ class LineModel:
         return sigmoid(self.slope * self.quality(texts) + self.offset)
 
 
-def fit(texts: list[str], label: np.ndarray, steps: int = 150, rate: float = 0.1) -> LineModel:
+def fit(texts: list[str], label: np.ndarray, totals: tuple[int, int] | None = None, steps: int = 150,
+        rate: float = 0.1) -> LineModel:
     """A model from labelled texts (1 good, 0 bad).
 
     Lines first take their text's label.  A bad text may hold good lines, so after half of
     the steps those that the model finds clearly good are relabelled.  Without labelled
-    texts every text scores 0.5.
+    texts every text scores 0.5.  ``totals`` are the numbers of bad and good texts that
+    these were sampled from.
     """
     data = Texts(pa.array(texts, pa.string()))
     features, _, first = line_features(data)
@@ -145,7 +147,7 @@ def fit(texts: list[str], label: np.ndarray, steps: int = 150, rate: float = 0.1
         square = 0.99 * square + 0.01 * gradient ** 2
         parameters += rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         model.weights, model.stay = parameters[:-4].copy(), parameters[-4:].reshape(2, 2).copy()
-    model.slope, model.offset = calibrate(model.quality(data), label)
+    model.slope, model.offset = calibrate(model.quality(data), label, totals)
     return model
 
 

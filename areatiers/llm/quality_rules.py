@@ -118,10 +118,12 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.raw(texts) + self.offset, -30, 30)))
 
 
-def fit(texts: list[str], label: np.ndarray, epochs: int = 60, rate: float = 1.0) -> QualityModel:
+def fit(texts: list[str], label: np.ndarray, totals: tuple[int, int] | None = None, epochs: int = 60,
+        rate: float = 1.0) -> QualityModel:
     """A model from labelled texts (1 good, 0 bad); without any, every text scores 0.5.
 
-    Two thirds of the rows fit the weights, the rest calibrate them.
+    Two thirds of the rows fit the weights, the rest calibrate them.  ``totals`` are the
+    numbers of bad and good texts that these were sampled from.
     """
     kinds = 2 + len(CHAR_GRAMS)
     weights = np.zeros((kinds, BUCKETS))
@@ -155,7 +157,7 @@ def fit(texts: list[str], label: np.ndarray, epochs: int = 60, rate: float = 1.0
     held = [t for t, use in zip(texts, learn) if not use] or texts
     known = label[~learn] if (~learn).any() else label
     raw = np.concatenate([model.raw(Texts(pa.array(held[i:i + 200], pa.string()))) for i in range(0, len(held), 200)])
-    model.slope, model.offset = calibrate(raw, known)
+    model.slope, model.offset = calibrate(raw, known, totals)
     return model
 
 

@@ -69,15 +69,18 @@ def fold_of(id_col: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int,
-                    where: Column | None = None) -> tuple[list[str], np.ndarray]:
+                    where: Column | None = None) -> tuple[list[str], np.ndarray, tuple[int, int]]:
     """Texts and labels to fit a classifier on: at most ``per_class`` rows of each class.
 
+    Also returns how many rows labelled 0 and 1 there are in all.
+
     Rows are chosen by a hash of their id, so the choice is the same on every run.  Only
     the bounded list of chosen ids is broadcast; texts longer than ``max_chars`` and null
     texts are left out of the sample.
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     labels = labels.where(where) if where is not None else labels
+    totals = labels.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     order = F.xxhash64("doc_id")
     ids = None
     for value in (0, 1):
@@ -86,7 +89,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     rows = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
             .where(F.length("text") <= max_chars).select("doc_id", "text", "label").toArrow())
     rows = rows.sort_by("doc_id")
-    return rows["text"].to_pylist(), rows["label"].to_numpy()
+    return rows["text"].to_pylist(), rows["label"].to_numpy(), tuple(totals)
 
 
 def without(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:

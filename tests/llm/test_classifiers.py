@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from areatiers.llm import jobs, language_id, line_quality, quality_rules
+from areatiers.llm.tables import labelled_sample
 from areatiers.llm.text import Texts
 from tests.conftest import tables_dir
 
@@ -86,3 +87,15 @@ def test_models_without_labelled_rows():
     assert quality_rules.fit([], none).probability(texts).tolist() == [0.5, 0.5]
     assert line_quality.fit([], none).score(texts)[1] <= 0.5
     assert language_id.fit([], []).languages == []
+
+
+def test_scores_do_not_depend_on_the_balance_of_the_sample(spark):
+    """Invented texts that say nothing of their label: a score is the share of good ones."""
+    dice = np.random.default_rng(4)
+    rows = [(i, " ".join(dice.choice(["river", "heron", "reed", "stone", "cloud"], 30)), int(i % 10 > 0)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    sample = labelled_sample(docs.drop("quality"), docs.drop("text"), "quality", 100, 1000)
+    texts = Texts(pa.array([text for _, text, _ in rows]))
+    assert len(sample[0]) == 200
+    assert abs(quality_rules.fit(*sample).probability(texts).mean() - 0.9) < 0.05
+    assert abs(line_quality.fit(*sample).score(texts).mean() - 0.9) < 0.05
