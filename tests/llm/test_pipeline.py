@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from tests.conftest import tables_dir
+from tests.llm.conftest import PROSE
 
 
 def test_stages_take_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
@@ -17,3 +18,13 @@ def test_run_packs_what_the_stages_keep(spark):
     kept = packed.select("doc_id").distinct().count()
     assert 0.6 * documents.count() < kept < documents.count()
     assert packed.groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).where("`sum(length)` != `max(doc_tokens)`").isEmpty()
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """Repeated rows, missing ids, and an id with two texts of which one is a copy."""
+    other = "an otter sleeps on its back in the kelp and holds a stone that it will need for the next shell"
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (2, other), (None, PROSE), (None, PROSE), (None, "short"), (None, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage, stays in ((corpus_pipeline.exact_copies, 2), (corpus_pipeline.near_copies, 1)):
+        kept = sorted(map(tuple, stage(spark, docs, "").collect()), key=str)
+        assert kept == sorted([(stays, PROSE), (2, other), (None, "short")], key=str)
