@@ -1,7 +1,9 @@
 """Licences of files, from notices in them and from licence files above them.
 
-A notice is a line that speaks of a licence; a licence file's whole text is one as well.  Notices
-are compared with templates by the cosine of TF-IDF vectors.  Files without a notice of
+A notice is a line that speaks of a licence, a block of comment lines with such a line, or the
+passage that begins with a licence's opening words; a licence file's whole text is one as well.
+Notices are compared with templates by the cosine of TF-IDF vectors.  An SPDX line names its
+licence exactly, so it is taken as stated and goes before other notices.  Files without a notice of
 their own take the licence of the nearest directory above them that has a licence file.
 Everything is joins and aggregates; equal notices are compared once, however many files
 hold them.
@@ -15,15 +17,36 @@ from pyspark.sql import functions as F
 from areatiers.llm.tables import stored
 
 MIN_COSINE = 0.5
-NOTICE = r"(?i)licen[sc]e|copyright|permission is hereby"
+NOTICE = r"(?i)licen[sc]e|copyright|permission is hereby|redistribution and use in source"
+SPDX = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]*[A-Za-z0-9+](?: (?:OR|AND|WITH) [A-Za-z0-9.+-]*[A-Za-z0-9+])*)"
+# Licences that are usually given in full, from their opening words to about their end.
+PASSAGE = r"(?is)(?:permission is hereby granted|redistribution and use in source).{0,1400}"
+COMMENT = r"[ \t]*(?:#|//|/?\*|--|;|%)"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|copyright|notice)([.-][^/]*)?\z"
 
+BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+             "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+             "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+             "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+             "distribution. ")
+BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission. ")
+BSD_END = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+           "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+           "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+           "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+           "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+           "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+           "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
 # How files usually state each licence, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
+    ("BSD-2-Clause", BSD_START + BSD_END),
+    ("BSD-3-Clause", BSD_START + BSD_NAMES + BSD_END),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License CC BY 4.0"),
@@ -37,6 +60,15 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+            "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+            "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice "
+            "and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS "
+            "PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+            "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT "
+            "HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+            "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 
@@ -50,6 +82,18 @@ def terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^a-z0-9.-]+|[.-]+(?=[^a-z0-9]|\z)"), lambda t: t != "")
 
 
+def notices_of(text: Column) -> Column:
+    """The lines, comment blocks of several lines, and passages of ``text`` that may state a licence."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE))
+    # Lines that aren't comments divide the blocks.
+    blocks = F.split(F.regexp_replace(text, rf"(?m)^(?!{COMMENT}).*$", "\0"), "\0")
+    blocks = F.filter(F.transform(blocks, lambda b: F.trim(F.regexp_replace(b, rf"(?m)^{COMMENT}+", ""))),
+                      lambda b: b.contains("\n"))
+    # Wrapped lines may divide the words that a notice is known by.
+    blocks = F.filter(F.transform(blocks, lambda b: F.regexp_replace(b, r"\s+", " ")), lambda b: b.rlike(NOTICE))
+    return F.concat(lines, blocks, F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)))
+
+
 def compare_notices(notices: DataFrame, total: int, templates: DataFrame, min_cosine: float) -> DataFrame:
     """(notice, license, cosine): the closest template of each distinct notice, if close enough.
 
@@ -82,16 +126,17 @@ def license_scan(files: DataFrame, templates: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", min_cosine: float = MIN_COSINE) -> DataFrame:
     """Per file: ``id_col``, ``path_col``, ``license``, ``cosine``, ``origin`` and ``origin_dir``.
 
-    ``origin`` is ``own`` where a notice in the file matches, ``inherited`` where the licence
+    ``origin`` is ``own`` where a notice in the file matches (an SPDX line with cosine 1), ``inherited`` where the licence
     file of ``origin_dir`` applies, and null where no licence was found.  A null or empty
     text has no notice, a null path inherits nothing, and repeated rows of one id and path
     give one row.  An empty table gives an empty result.
     """
     rows = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     is_license = F.coalesce(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE), F.lit(False))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
-    found = F.array_distinct(F.when(is_license, F.concat(lines, F.array("text"))).when(F.col("text").rlike(NOTICE), lines))
-    notices = (rows.select("id", "path", is_license.alias("is_license"), F.explode_outer(found).alias("text"))
+    own = notices_of(F.col("text"))
+    found = F.array_distinct(F.when(is_license, F.concat(own, F.array("text"))).when(F.col("text").rlike(NOTICE), own))
+    stated = F.when(F.col("text").contains("SPDX-License-Identifier:"), F.nullif(F.regexp_extract("text", SPDX, 1), F.lit("")))
+    notices = (rows.select("id", "path", is_license.alias("is_license"), stated.alias("stated"), F.explode_outer(found).alias("text"))
                .withColumn("notice", F.md5(F.col("text").cast("binary"))))
     distinct = (notices.where("notice IS NOT NULL").groupBy("notice")
                 .agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("files")))
@@ -99,7 +144,10 @@ def license_scan(files: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     total = notices.where("notice IS NOT NULL").count()
     matches = stored(compare_notices(distinct, total, templates, min_cosine), "matches")
     own = (notices.join(matches, "notice", "left").groupBy("id", "path", "is_license")
-           .agg(F.max(F.when(F.col("cosine").isNotNull(), F.struct("cosine", "license"))).alias("own")))
+           .agg(F.max("stated").alias("stated"),
+                F.max(F.when(F.col("cosine").isNotNull(), F.struct("cosine", "license"))).alias("own")))
+    exact = F.when(F.col("stated").isNotNull(), F.struct(F.lit(1.0).alias("cosine"), F.col("stated").alias("license")))
+    own = own.withColumn("own", F.coalesce(exact, "own"))
     directory = F.when(F.col("path").contains("/"), F.regexp_replace("path", r"/[^/]*\z", "")).otherwise(F.when(F.col("path").isNotNull(), ""))
     own = stored(own.select("id", "path", "is_license", directory.alias("dir"), "own"), "own_licenses")
 

@@ -1,6 +1,7 @@
 """Web archives by exact round trip; licences on a small invented file tree."""
 
 import hashlib
+import textwrap
 
 import pytest
 
@@ -49,3 +50,21 @@ def test_licences_are_found_and_inherited(spark):
                    5: ("Apache-2.0", "inherited", "r/vendor"), 6: ("Apache-2.0", "inherited", "r/vendor"), 7: none, 8: ("MIT", "own", None),
                    9: none, 10: none, 11: none, 12: none, None: ("MIT", "inherited", "r")}
     assert licenses.license_scan(files.limit(0), templates).count() == 0
+
+
+def test_licence_headers_are_read_as_a_whole(spark):
+    """Wrapped headers and SPDX lines in invented files."""
+    def wrapped(text, mark, width=70):
+        return "\n".join(mark + line for line in textwrap.wrap(text, width))
+
+    bsd2, bsd3 = licenses.BSD_START + licenses.BSD_END, licenses.BSD_START + licenses.BSD_NAMES + licenses.BSD_END
+    mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 500)
+    rows = [
+        (1, "# Copyright 2020 A. Heron\n# All rights reserved.\n#\n" + wrapped(bsd3, "# ") + "\nimport os\n", "BSD-3-Clause"),
+        (2, "/*\n" + wrapped(bsd2, " * ") + "\n */\nint x;\n", "BSD-2-Clause"), (3, wrapped(mit, "// ") + "\nint x;", "MIT"),
+        (4, wrapped(mit, "") + "\n\nprint(1)", "MIT"), (5, "// SPDX-License-Identifier: Apache-2.0\nint x;", "Apache-2.0"),
+        (6, "/* SPDX-License-Identifier: (GPL-2.0-only OR Zlib) */", "GPL-2.0-only OR Zlib"), (7, "# a\n# licence to\n# joke\n", None),
+    ]
+    files = spark.createDataFrame([(i, f"{i}/x", text) for i, text, _ in rows], "doc_id long, path string, text string")
+    got = {r["doc_id"]: r["license"] for r in licenses.license_scan(files, licenses.template_table(spark)).collect()}
+    assert got == {i: name for i, _, name in rows}
