@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areatiers.llm import (bpe, exact_duplicates, language_id, language_model, line_quality, near_duplicates, packing,
-                           quality_rules, warc)
+from areatiers.llm import (bpe, exact_duplicates, language_id, language_model, line_quality, merkle, near_duplicates,
+                           packing, quality_rules, simhash, warc, whitening)
 from areatiers.llm.tables import fold_of, labelled_sample
 from areatiers.sources.landed import read_table
 from areatiers.sources.stored import fresh_dir
@@ -104,3 +104,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of byte-identical documents."""
     return exact_duplicates.exact_duplicates(corpus_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four directions in which embeddings vary most."""
+    return whitening.whiten(corpus_table(spark, tables_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most two bits."""
+    return simhash.similar_fingerprints(corpus_table(spark, tables_dir, "documents"))
+
+
+def manifest_of_documents(spark: SparkSession, tables_dir: str, shown: dict[str, Column] | None = None) -> DataFrame:
+    """The Merkle manifest of all documents, which verifies them as they are ``shown``."""
+    return merkle.verify(corpus_table(spark, tables_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], shown)
