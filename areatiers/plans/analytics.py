@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areatiers.operators import analytics, estimates, modeling
+from areatiers.operators import analytics, estimates, modeling, upgrades
 from areatiers.operators.filters import actual_customers, check_state
 from areatiers.plans.inputs import report_inputs
 from areatiers.sources import landed
@@ -142,3 +142,9 @@ def county_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Providers, offers and concentration of qualifying offers per county."""
     customers = actual_customers(landed.customer_locations(spark, tables_dir))
     return analytics.county_competition(landed.products(spark, tables_dir), customers)
+
+
+def business_upgrade_plan(spark: SparkSession, tables_dir: str, picks: int = 10) -> DataFrame:
+    """The businesses to upgrade to Gold quality, in the order that lifts the most customers."""
+    customers = actual_customers(landed.customer_locations(spark, tables_dir))
+    return upgrades.upgrade_plan(upgrades.liftable_customers(customers, landed.products(spark, tables_dir)), picks)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areatiers.operators import audits, history, quarantine
 from areatiers.operators.filters import actual_customers
+from areatiers.operators.nearest import locate_by_neighbour
 from areatiers.sources import landed
 from areatiers.sources.stored import fresh_dir
 from areatiers.sources.versioned import upsert_latest
@@ -103,3 +104,8 @@ def hierarchy_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level: actual customers, those the report can place, and the report's total."""
     return history.report_coverage(_actual(spark, tables_dir), landed.area_baselines(spark, tables_dir))
+
+
+def locate_customers_without_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual customers without an area code, with the block of the nearest one who has one."""
+    return locate_by_neighbour(_actual(spark, tables_dir))

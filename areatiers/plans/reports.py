@@ -21,6 +21,7 @@ from areatiers.operators.filters import actual_customers, check_state
 from areatiers.operators.history import change_between_products, counts_at_two_cutoffs
 from areatiers.operators.report import attach_counts, level_base
 from areatiers.operators.report import state_totals_from_blocks as compare_state_totals
+from areatiers.operators.repair import current_customers, unusable_rows, with_repaired_keys, with_trimmed_ids
 from areatiers.operators.tiers import classify_weighted
 from areatiers.plans.inputs import ReportInputs, report_inputs, stored_report_inputs, versioned_inputs
 from areatiers.sinks import export_report, write_csv_single
@@ -243,3 +244,17 @@ def versioned_tier_reports(spark: SparkSession, tables_dir: str, out_dir: str |
             table = spark.read.parquet(f"{name}.parquet")
             results.append(table.select(F.lit(version).alias("version"), F.lit(level).alias("level"), *table.columns))
     return reduce(DataFrame.unionByName, results)
+
+
+def clean_tier_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole national job on repaired inputs, each customer counted once where they live now.
+
+    Customer rows whose keys can't be repaired are stored under ``quarantine`` in ``out_dir`` as
+    they landed, with the reasons; the five reports are written beside it and returned stacked.
+    """
+    out_dir = out_dir or fresh_dir(spark, "clean-reports")
+    repaired = with_repaired_keys(landed.customer_locations(spark, tables_dir))
+    store(unusable_rows(repaired), f"{out_dir}/quarantine", mode="overwrite")
+    products = with_trimmed_ids(landed.products(spark, tables_dir).select(*PRODUCT_REPORT_COLUMNS))
+    inputs = ReportInputs(current_customers(repaired), products, landed.area_baselines(spark, tables_dir).distinct())
+    return run_tier_reports(spark, inputs, out_dir)

@@ -81,6 +81,8 @@ def statement(name: str, **p) -> str:
         return reference_sql("csv_round_trip", report=tier_report_sql(level))
     if name in ("national_tier_reports", "rerun_reports_after_stop"):
         return all_level_reports_sql()
+    if name == "clean_tier_reports":
+        return reference_sql("clean_inputs", report=all_level_reports_sql())
     if name == "single_state_tier_reports":
         return all_level_reports_sql(state=p["state"])
     if name == "tier_reports_as_of":
@@ -99,14 +101,15 @@ def statement(name: str, **p) -> str:
         return compose(_tiers(), ("tier_members", {"scope": scope.lower(), "rank": _RANK[tier]}))
     if name == "customer_tier_ranks":
         return compose(_tiers(), ("customer_tier_ranks", {}))
-    if name in ("total_customers", "distinct_geographies", "geo_prefix"):
+    if name in ("total_customers", "distinct_geographies", "geo_prefix", "tier_flows_between_versions"):
         return reference_sql(name, n=_n(level))
     if name in ("customer_flag_filter", "customer_cast", "duplicate_product_rows", "resubmitted_product_rows",
                 "file_row_reconciliation", "product_header_check", "customer_quarantine", "product_quarantine",
                 "baseline_quarantine", "latest_customer_locations", "customer_moves", "hierarchy_consistency",
                 "business_reach", "business_state_footprint", "best_product_per_customer",
                 "power_distribution_by_model", "materialize_inputs", "pivotal_businesses",
-                "county_competition", "state_totals_from_blocks"):
+                "county_competition", "state_totals_from_blocks", "locate_customers_without_area",
+                "customer_version_diff", "business_version_diff"):
         return reference_sql(name)
     if name in ("customer_state_filter", "product_state_filter"):
         return reference_sql(name, state=p["state"])

@@ -13,6 +13,9 @@ CUSTOMER_LOCATIONS = "customer_locations"
 PRODUCTS = "products"
 PRODUCT_FILES = "product_files"
 AREA_BASELINES = "area_baselines"
+# Whole snapshots of the data version before.
+CUSTOMER_LOCATIONS_PREVIOUS = "customer_locations_previous"
+PRODUCTS_PREVIOUS = "products_previous"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -14,7 +14,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("customer_locations", "products", "product_files", "area_baselines")
+TABLES = ("customer_locations", "products", "product_files", "area_baselines", "customer_locations_previous",
+          "products_previous", "documents")
 
 
 def data_root() -> str:
