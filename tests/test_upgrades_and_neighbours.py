@@ -61,7 +61,7 @@ def distance(a, b):
 def test_neighbours_over_poles_and_date_line(spark):
     dice = random.Random(2)
     places = [(89.9, 10.0, "north"), (-89.9, 10.0, "south"), (5.0, 179.9, "east"), (40.0, -100.0, "tie b"), (40.0, -100.0, "tie a")]
-    places += [(40.001, -100.01, "same distance 2"), (40.001, -99.99, "same distance 1")]
+    places += [(40.001, -100.0005, "same distance 2"), (40.001, -99.9995, "same distance 1")]
     places += [(dice.uniform(-60, 60), dice.uniform(-180, 180), f"p{i}") for i in range(150)]
     places += [(30 + dice.uniform(0, 0.05), 20 + dice.uniform(0, 0.05), f"town{i}") for i in range(400)]
     points = [(89.9, -170.0), (-89.0, -170.0), (5.0, -179.9), (40.0, -100.0), (40.001, -100.0), (90.0, 1.0), (-90.0, 180.0), (30.02, 20.02)]
