@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areatiers.llm.tables import per_text, rows_where
+from areatiers.llm.tables import per_text, rows_where, stored
 from areatiers.llm.text import LETTER_CASE_FOLD, Texts, owners
 
 GRAM_BUCKETS = 1 << 12
@@ -24,6 +24,8 @@ GRAM_LENGTHS = (1, 2, 3)
 UNKNOWN = "und"
 # A text whose best language has less of the total score than this is in none of them.
 MIN_SCORE = 0.3
+# Texts whose n-grams are held at a time, with a number for each of the buckets.
+TEXTS_AT_ONCE = 500
 
 
 def presence(texts: Texts) -> np.ndarray:
@@ -58,16 +60,18 @@ class LanguageModel:
 
 
 def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
-    """A model from texts and their languages; landmarks are spread over the languages."""
+    """A model from texts and their languages; landmarks are spread over the languages, two for
+    each where there are many."""
     known = sorted(set(languages))
     if not known:
         return LanguageModel([], np.zeros((1, GRAM_BUCKETS), np.float32), np.zeros((1, 0), np.float32))
-    label = np.array([known.index(x) for x in languages])
-    features = np.concatenate([presence(Texts(pa.array(texts[i:i + 500], pa.string()))) for i in range(0, len(texts), 500)])
+    place = {x: i for i, x in enumerate(known)}
+    label = np.array([place[x] for x in languages])
+    features = np.concatenate([presence(Texts(pa.array(texts[i:i + TEXTS_AT_ONCE], pa.string()))) for i in range(0, len(texts), TEXTS_AT_ONCE)])
     turn = np.zeros(len(label), np.int64)
     for k in range(len(known)):
         turn[label == k] = np.arange((label == k).sum())
-    chosen = features[np.argsort(turn, kind="stable")[:landmarks]]
+    chosen = features[np.argsort(turn, kind="stable")[:max(landmarks, 2 * len(known))]]
     among = (chosen @ chosen.T).astype(np.float64)
     values, vectors = np.linalg.eigh(among)
     use = values > 1e-6 * values.max() if values.max() > 0 else np.zeros(len(values), bool)
@@ -80,37 +84,33 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
 
 
 def language_sample(docs: DataFrame, where: Column, per_language: int = 400, max_chars: int = 20_000,
-                    max_languages: int = 200) -> tuple[list[str], list[str]]:
-    """Texts and languages to fit on, at most ``per_language`` of each language.
+                    total: int = 8000) -> tuple[list[str], list[str]]:
+    """Texts and languages to fit on: distinct texts, at most ``per_language`` of each language.
 
-    Rows are chosen by a hash of the text within each language; null languages, null texts
-    and texts longer than ``max_chars`` are left out.  ``max_languages`` guards against a
-    column that doesn't hold languages.
+    Where there are many languages, each has fewer, ``total`` in all.  Texts are chosen by
+    their hash, so the choice is the same on every run and doesn't depend on how often a text
+    occurs.  Null languages, null texts and texts longer than ``max_chars`` are left out.
     """
     rows = docs.where(where & F.col("lang").isNotNull() & (F.length("text").between(1, max_chars)))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(max_languages + 1).collect()}
-    if len(sizes) > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
-    if not sizes:
-        return [], []
-    # Three times the share that would do on average, so a language hardly ever falls short.
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 3 * per_language / n))])
-    dice = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    rows = rows.where(dice < share[F.col("lang")]).select("text", "lang").toArrow().to_pandas()
-    rows = rows.sort_values(["lang", "text"]).groupby("lang").head(per_language)
-    return rows["text"].tolist(), rows["lang"].tolist()
+    rows = rows.select("lang", F.xxhash64("text").alias("hash"), "text")
+    hashes = stored(rows.select("lang", "hash").distinct(), "language_texts")
+    each = max(1, min(per_language, total // max(1, hashes.select("lang").distinct().count())))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = hashes.withColumn("turn", turn).where(F.col("turn") <= each).orderBy("turn", "lang").limit(total)
+    found = (rows.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"])
+             .groupBy("lang", "hash").agg(F.min("text").alias("text")).toArrow().sort_by([("lang", "ascending"), ("hash", "ascending")]))
+    return found["text"].to_pylist(), found["lang"].to_pylist()
 
 
 def _classify(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The best language's place and its share of the positive scores; -1 without letters."""
-    texts = Texts(column)
-    scores = np.clip(model.scores(texts), 0, None)
+    if not model.languages or not len(column):
+        return np.full(len(column), -1), np.zeros(len(column))
+    scores = np.concatenate([model.scores(Texts(column[i:i + TEXTS_AT_ONCE])) for i in range(0, len(column), TEXTS_AT_ONCE)])
     letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-    if not scores.shape[1]:
-        return np.full(len(texts), -1), np.zeros(len(texts))
-    total = scores.sum(axis=1)
-    known = letters & (total > 0)
-    return np.where(known, scores.argmax(axis=1), -1), np.where(known, scores.max(axis=1) / np.where(total > 0, total, 1), 0.0)
+    positive = np.clip(scores, 0, None)
+    share = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-30)
+    return np.where(letters, scores.argmax(axis=1), -1), np.where(letters, share, 0.0).astype(np.float64)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

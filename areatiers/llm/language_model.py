@@ -30,7 +30,7 @@ DIMENSIONS = 24
 BATCH = 4096
 NOISE = 64
 MIN_STEPS = 600
-RATE = 0.15
+RATE = 0.1
 
 
 def token_blocks(docs: DataFrame, id_col: str, text_col: str, learn: Column) -> DataFrame:
@@ -177,34 +177,34 @@ def unpack_parameters(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return output, first, second, parameters[-CLASSES:]
 
 
-def train(parameters: np.ndarray, tokens: tuple[np.ndarray, np.ndarray, np.ndarray], share: np.ndarray, seed: int) -> np.ndarray:
-    """Noise-contrastive steps over ``tokens``; a batch shares its noise classes."""
-    parameters = parameters.copy()
+def train(parameters: np.ndarray, seen: np.ndarray, tokens: tuple[np.ndarray, np.ndarray, np.ndarray], share: np.ndarray,
+          dice: np.random.Generator) -> None:
+    """Noise-contrastive steps over ``tokens``, which change ``parameters``; a batch shares its noise classes.
+
+    A step is divided by the root of the squared gradients ``seen`` so far, for each parameter
+    by itself.  So frequent classes take no greater steps than rare ones, and none can run away.
+    """
     output, first, second, bias = unpack_parameters(parameters)
-    dice, n = np.random.default_rng(seed), len(tokens[0])
     expected = np.log(NOISE * share).astype(np.float32)
     column = np.arange(DIMENSIONS)
 
-    def add(table, rows, change):
-        table += np.bincount((rows[:, None] * DIMENSIONS + column).ravel(), change.ravel(), table.size).reshape(table.shape)
+    def rows(at: np.ndarray, change: np.ndarray) -> np.ndarray:
+        return np.bincount((at[:, None] * DIMENSIONS + column).ravel(), change.ravel(), CLASSES * DIMENSIONS)
 
-    starts = np.arange(0, n, BATCH)
-    steps = max(len(starts), MIN_STEPS)
-    for step in range(steps):
-        a = int(starts[step % len(starts)])
+    starts = range(0, len(tokens[0]), BATCH)
+    for step in range(max(len(starts), MIN_STEPS)):
+        a = starts[step % len(starts)]
         now, before, earlier = (t[a:a + BATCH] for t in tokens)
-        rate = RATE * (1 - 0.9 * step / steps) / math.sqrt(len(now))
         context = first[before] + second[earlier]
         noise = dice.choice(CLASSES, NOISE, p=share)
-        right = 1 - 1 / (1 + np.exp(expected[now] - np.einsum("ij,ij->i", context, output[now]) - bias[now]))
+        right = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", context, output[now]) + bias[now] - expected[now], -30, 30)))
         wrong = 1 / (1 + np.exp(np.clip(expected[noise] - context @ output[noise].T - bias[noise], -30, 30)))
         to_context = right[:, None] * output[now] - wrong @ output[noise]
-        add(output, now, rate * right[:, None] * context)
-        add(output, noise, -rate * wrong.T @ context)
-        bias += rate * (np.bincount(now, right, CLASSES) - np.bincount(noise, wrong.sum(axis=0), CLASSES))
-        add(first, before, rate * to_context)
-        add(second, earlier, rate * to_context)
-    return parameters
+        gradient = np.concatenate([rows(now, right[:, None] * context) - rows(noise, wrong.T @ context),
+                                   rows(before, to_context), rows(earlier, to_context),
+                                   np.bincount(now, right, CLASSES) - np.bincount(noise, wrong.sum(axis=0), CLASSES)])
+        seen += gradient ** 2
+        parameters += RATE * gradient / np.sqrt(seen + 1e-8)
 
 
 def fit(blocks: DataFrame, counts: Counts) -> np.ndarray:
@@ -214,15 +214,18 @@ def fit(blocks: DataFrame, counts: Counts) -> np.ndarray:
     share = (counts.class_tokens + 0.5) / (counts.class_tokens + 0.5).sum()
 
     def run(batches):
-        parameters, size, task = start, 0, TaskContext.get().partitionId()
+        parameters, seen, size, task = start.copy(), np.zeros(len(start)), 0, TaskContext.get().partitionId()
+        dice = np.random.default_rng(task)
         for batch in batches:
             for sizes, use, codes, hashes, shapes in zip(*(batch[c].to_pylist() for c in ("sizes", "use", "codes", "hashes", "shapes"))):
                 sizes, use = _unpack(sizes).astype(np.int64), np.frombuffer(use, np.uint8) > 0
                 classes = counts.classes(np.frombuffer(hashes, np.uint64), np.frombuffer(shapes, np.uint8))
                 tokens = sequences(sizes[use], classes[_unpack(codes)[np.repeat(use, sizes)]])
                 if len(tokens[0]):
-                    parameters = train(parameters, tokens, share, task)
+                    train(parameters, seen, tokens, share, dice)
                     size += len(tokens[0])
+        if not np.isfinite(parameters).all():
+            raise FloatingPointError("training gave numbers that aren't finite")
         if size:
             yield pa.RecordBatch.from_arrays([pa.array([task]), pa.array([float(size)]), pa.array([parameters.tobytes()])],
                                              names=["task", "weight", "parameters"])

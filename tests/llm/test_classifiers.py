@@ -99,3 +99,24 @@ def test_scores_do_not_depend_on_the_balance_of_the_sample(spark):
     assert len(sample[0]) == 200
     assert abs(quality_rules.fit(*sample).probability(texts).mean() - 0.9) < 0.05
     assert abs(line_quality.fit(*sample).score(texts).mean() - 0.9) < 0.05
+
+
+def test_repeated_texts_and_many_languages(spark):
+    """Invented languages: each has its own few letters."""
+    dice = random.Random(6)
+
+    def text(k):
+        letters = [chr(0x4E00 + 3 * k + i) for i in range(3)]
+        return " ".join("".join(dice.choices(letters, k=4)) for _ in range(8))
+
+    rows = [(text(k), f"l{k}") for k in range(300) for _ in range(3)]
+    rows += [("the river and the heron", "en")] * 5000 + [(None, "en"), ("text", None), ("", "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    texts, languages = language_id.language_sample(docs, docs["text"].isNotNull(), per_language=2)
+    assert len(texts) == 601 and languages.count("en") == 1
+    model = language_id.fit(texts, languages)
+    odd = [(text(k), f"l{k}") for k in range(300)] + [("\u03c0", None), ("x", None), ("1 2 !", None), (None, None)]
+    got = language_id.predict_language(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(odd)], "doc_id long, text string"), model)
+    found = [r["lang_pred"] for r in got.orderBy("doc_id").collect()]
+    assert np.mean([a == b for a, (_, b) in zip(found[:300], odd)]) > 0.9
+    assert found[300] in model.languages and found[301] in model.languages and found[302:] == ["und", "und"]

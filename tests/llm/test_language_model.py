@@ -49,3 +49,11 @@ def test_class_probabilities_sum_to_one():
 def test_held_out_texts_are_likelier_than_by_counts(spark):
     got = jobs.language_model_scores(spark, tables_dir("sf0.01")).where("held_out").toPandas()
     assert (got["score"] > got["base_score"]).mean() > 0.9
+
+
+def test_scores_are_finite_however_texts_are_dealt(spark):
+    docs = jobs.corpus_table(spark, tables_dir("sf0.1"), "documents")
+    for parts in (1, 16):
+        learn = jobs.fold_of("doc_id", 5) != 1
+        got = language_model.score_texts(docs.repartition(parts), learn).join(docs.where(~learn).select("doc_id"), "doc_id").toPandas()
+        assert np.isfinite(got["score"]).all() and (got["score"] > got["base_score"]).mean() > 0.95
