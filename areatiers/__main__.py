@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--customers-csv", help="raw customer file")
     parser.add_argument("--products-csv", help="glob of raw product files")
     parser.add_argument("--base-dir", help="folder of {level}BaseData.csv files")
+    parser.add_argument("--line-breaks", action="store_true", help="fields of the CSV inputs hold line breaks")
     parser.add_argument("--store", help="folder for stored typed copies of CSV inputs")
     parser.add_argument("--out", help="output folder for the reports")
     parser.add_argument("--versions", nargs=2, metavar=("CUSTOMER", "PRODUCT"), help="data versions to report on")
@@ -72,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.customers_csv and args.products_csv and args.base_dir:
         # A rerun resumes a stopped one, so partial stored copies are rebuilt.
         inputs = csv_report_inputs(spark, args.customers_csv, args.products_csv, args.base_dir, state, args.store,
-                                   rebuild_partial=True)
+                                   rebuild_partial=True, line_breaks=args.line_breaks)
     else:
         parser.error("give --tables, or --customers-csv, --products-csv and --base-dir")
     run_tier_reports(spark, inputs, args.out, state, resume=True)

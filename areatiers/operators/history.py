@@ -165,3 +165,34 @@ def _count_changes(customers: DataFrame, products: DataFrame, conditions: dict[s
     # The total does not depend on products, so its change is always zero.
     return out.select("GEOID", F.lit(0).cast("bigint").alias("TotalCustomers"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols[1:]])
+
+
+def tier_history(customers: DataFrame, products: DataFrame, rules: TierRules = DEFAULT_RULES) -> DataFrame:
+    """Every customer's ranks with the periods in which they held.
+
+    Offers only arrive, so a rank only rises, and a customer's whole history follows from when
+    each rank was first reached in each scope: two times for each scope, in one aggregate.
+    Periods are numbered from 1, begin at ``valid_from`` and end before ``valid_to``; the first
+    has no beginning and the last no end.
+    """
+    rank = F.when(passes(rules.upper), F.lit(2)).otherwise(F.lit(1))
+    reached = {(s, r): f"_{s}_{r}" for s in rules.scopes for r in (1, 2)}
+    first = (products.where(F.col("customer_id").isNotNull() & passes(rules.lower)).groupBy("customer_id")
+             .agg(*[F.min(F.when(scoped_rank(s, rank, rules) >= r, F.col("received_at"))).alias(name) for (s, r), name in reached.items()]))
+    ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    times = F.array_sort(F.array_distinct(F.array_compact(F.array(*reached.values()))))
+    periods = (ids.join(first, "customer_id", "left").withColumn("_times", times)
+               .select("*", F.posexplode(F.concat(F.array(F.lit(None).cast("timestamp")), "_times")).alias("_n", "valid_from")))
+
+    def rank_then(scope: str) -> Column:
+        return sum((F.coalesce(F.col(reached[scope, r]) <= F.col("valid_from"), F.lit(False)).cast("int") for r in (1, 2)), F.lit(0))
+
+    return periods.select("customer_id", (F.col("_n") + 1).alias("period"), "valid_from", F.get("_times", F.col("_n")).alias("valid_to"),
+                          *[rank_then(s).alias(f"rank_{s.lower()}") for s in rules.scopes])
+
+
+def ranks_at(history: DataFrame, time) -> DataFrame:
+    """Every customer's ranks at ``time``, from a history alone."""
+    when = utc_instant(time)
+    held = (F.col("valid_from").isNull() | (F.col("valid_from") <= when)) & (F.col("valid_to").isNull() | (F.col("valid_to") > when))
+    return history.where(held).drop("period", "valid_from", "valid_to")

@@ -49,9 +49,11 @@ def base_csv_path(base_dir: str, level: str) -> str:
 
 def csv_report_inputs(spark: SparkSession, customers_csv: str, products_glob: str, base_dir: str,
                       state: str | int = "All", store_dir: str | None = None,
-                      rebuild_partial: bool = False) -> ReportInputs:
+                      rebuild_partial: bool = False, line_breaks: bool = False) -> ReportInputs:
     """Report inputs from raw CSV files, optionally through stored typed copies.
 
+    ``line_breaks`` tells that fields of customer or product files hold some.
+
     With ``store_dir``, each input is read from its stored copy when one was completely
     written, and otherwise parsed from CSV and stored there for later runs.  A partial
     copy (left by a stopped run) raises, or is rebuilt with ``rebuild_partial``.
@@ -59,9 +61,9 @@ def csv_report_inputs(spark: SparkSession, customers_csv: str, products_glob: st
     def stored(name):
         return None if store_dir is None else f"{store_dir.rstrip('/')}/{name}"
 
-    customers = loaders.load_customers(spark, loaders.read_customer_csv(spark, customers_csv), state,
+    customers = loaders.load_customers(spark, loaders.read_customer_csv(spark, customers_csv, line_breaks), state,
                                        stored("customers"), rebuild_partial=rebuild_partial)
-    products = loaders.load_products(spark, loaders.read_product_csv(spark, products_glob), state,
+    products = loaders.load_products(spark, loaders.read_product_csv(spark, products_glob, line_breaks), state,
                                      stored("products"), rebuild_partial=rebuild_partial)
     levels = []
     for level in LEVELS:

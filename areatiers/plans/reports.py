@@ -18,11 +18,12 @@ from areatiers.config import DEFAULT_RULES, LEVELS, PRODUCT_REPORT_COLUMNS, Tier
 from areatiers.functions.geography import area
 from areatiers.operators.counts import geo_rollup, geoid_counts, roll_up, tier_counts_by
 from areatiers.operators.filters import actual_customers, check_state
-from areatiers.operators.history import change_between_products, counts_at_two_cutoffs
+from areatiers.operators.history import change_between_products, counts_at_two_cutoffs, ranks_at, tier_history
+from areatiers.operators.refresh import delivery, refresh_reports
 from areatiers.operators.report import attach_counts, level_base
 from areatiers.operators.report import state_totals_from_blocks as compare_state_totals
 from areatiers.operators.repair import current_customers, unusable_rows, with_repaired_keys, with_trimmed_ids
-from areatiers.operators.tiers import classify_weighted
+from areatiers.operators.tiers import classify_weighted, customer_weights, rank_column
 from areatiers.plans.inputs import ReportInputs, report_inputs, stored_report_inputs, versioned_inputs
 from areatiers.sinks import export_report, write_csv_single
 from areatiers.sources import landed
@@ -258,3 +259,39 @@ def clean_tier_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     products = with_trimmed_ids(landed.products(spark, tables_dir).select(*PRODUCT_REPORT_COLUMNS))
     inputs = ReportInputs(current_customers(repaired), products, landed.area_baselines(spark, tables_dir).distinct())
     return run_tier_reports(spark, inputs, out_dir)
+
+
+def refresh_tier_reports(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The previous version's stored reports brought up to date with the current delivery.
+
+    Both versions are kept under ``store_dir``, where a repeated run finds them.  The current
+    reports are written as one CSV file for each level and returned stacked, with ``changed``
+    telling where any count differs from before.
+    """
+    store_dir = store_dir or fresh_dir(spark, "refreshed-reports")
+    baselines = landed.area_baselines(spark, tables_dir)
+    customers, products = [], []
+    for suffix in ("_previous", ""):
+        customers.append(actual_customers(landed.read_table(spark, tables_dir, landed.CUSTOMER_LOCATIONS + suffix)).select("customer_id", "GEOID"))
+        products.append(landed.read_table(spark, tables_dir, landed.PRODUCTS + suffix).select(*PRODUCT_REPORT_COLUMNS))
+    added = F.lit(1).alias("change")
+    refresh_reports(spark, store_dir, "previous", customers[0].select("*", added), products[0].select("*", added), baselines)
+    reports = refresh_reports(spark, store_dir, "current", delivery(*customers), delivery(*products), baselines, since="previous")
+    for level in LEVELS:
+        write_csv_single(reports.where(F.col("level") == level).drop("level", "changed"), f"{store_dir}/{report_file_name(level)}")
+    return reports
+
+
+def customer_tier_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Every customer's tiers with the periods in which they held, stored as a table."""
+    customers = actual_customers(landed.customer_locations(spark, tables_dir))
+    return store(tier_history(customers, landed.products(spark, tables_dir)), path or fresh_dir(spark, "tier-history"), mode="overwrite")
+
+
+def tier_report_from_history(spark: SparkSession, tables_dir: str, history: DataFrame, level: str = "Counties",
+                             cutoff: str = "2026-04-01 00:00:00") -> DataFrame:
+    """One level's report as it stood at ``cutoff``, from a stored history instead of the products."""
+    inputs = report_inputs(spark, tables_dir)
+    ranked = customer_weights(inputs.customers).join(ranks_at(history, cutoff), "customer_id", "left")
+    ranked = ranked.fillna(0, [rank_column(s) for s in DEFAULT_RULES.scopes])
+    return attach_counts(level_base(inputs.baselines, level), tier_counts_by(ranked, area("GEOID", level)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from areatiers.config import DEFAULT_RULES, level_length
+from areatiers.config import COUNT_COLUMNS, DEFAULT_RULES, level_length
 from areatiers.sources.states import STATES
 
 _DIR = Path(__file__).parent
@@ -83,6 +83,9 @@ def statement(name: str, **p) -> str:
         return all_level_reports_sql()
     if name == "clean_tier_reports":
         return reference_sql("clean_inputs", report=all_level_reports_sql())
+    if name == "refresh_tier_reports":
+        lists = {key: ", ".join(before + c for c in COUNT_COLUMNS) for key, before in (("counts", ""), ("n_counts", "n."), ("p_counts", "p."))}
+        return reference_sql(name, current=all_level_reports_sql(), previous=all_level_reports_sql(), **lists)
     if name == "single_state_tier_reports":
         return all_level_reports_sql(state=p["state"])
     if name == "tier_reports_as_of":
@@ -109,7 +112,7 @@ def statement(name: str, **p) -> str:
                 "business_reach", "business_state_footprint", "best_product_per_customer",
                 "power_distribution_by_model", "materialize_inputs", "pivotal_businesses",
                 "county_competition", "state_totals_from_blocks", "locate_customers_without_area",
-                "customer_version_diff", "business_version_diff"):
+                "customer_version_diff", "business_version_diff", "customer_tier_history"):
         return reference_sql(name)
     if name in ("customer_state_filter", "product_state_filter"):
         return reference_sql(name, state=p["state"])

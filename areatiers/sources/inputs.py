@@ -61,18 +61,21 @@ def load_baselines(spark: SparkSession, raw: DataFrame, level: str,
     return rows
 
 
-def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A raw customer file: every column as text, named by its header."""
-    return csv_source.scan_strings(spark, path)
+def read_customer_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """A raw customer file: every column as text, named by its header.
+
+    Set ``line_breaks`` if addresses or other fields hold any; one task then reads the file.
+    """
+    return csv_source.scan_strings(spark, path, line_breaks)
 
 
-def read_product_csv(spark: SparkSession, glob: str) -> DataFrame:
+def read_product_csv(spark: SparkSession, glob: str, line_breaks: bool = False) -> DataFrame:
     """All product files matching ``glob`` with declared types.
 
     Refuses a column outside the seven declared ones (naming it), files whose headers
     order the columns differently, and records that do not parse.
     """
-    return csv_source.scan_products(spark, glob)
+    return csv_source.scan_products(spark, glob, line_breaks)
 
 
 def read_base_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from areatiers.plans.inputs import csv_report_inputs, report_inputs
 from areatiers.sinks import read_csv, write_csv_by_state, write_csv_single, write_table
 from areatiers.sources import csv as csv_source
 from areatiers.sources.csv import HeaderError, scan_products, scan_strings
-from areatiers.sources.inputs import load_customers, load_products
+from areatiers.sources.inputs import load_customers, load_products, read_customer_csv, read_product_csv
 from areatiers.sources.stored import PartialTableError, read_stored, read_through, store, table_state
 
 from tests.conftest import tables_dir
@@ -186,11 +186,43 @@ def test_text_survives_every_csv_path(spark, scratch):
     write_csv_single(df, f"{scratch}/one")
     write_csv_by_state(df.withColumn("text", F.col("StateName")), f"{scratch}/split")
     assert sorted(read_csv(spark, f"{scratch}/one", df.schema).collect()) == df.collect()
-    assert {r["StateName"] for r in scan_strings(spark, f"{scratch}/one").collect()} == set(texts)
+    assert {r["StateName"] for r in scan_strings(spark, f"{scratch}/one", line_breaks=True).collect()} == set(texts)
     back = read_csv(spark, f"{scratch}/split", df.withColumn("text", F.col("StateName")).schema)
     assert {(r["StateName"], r["text"]) for r in back.collect()} == {(t, t) for t in texts}
 
 
+def test_large_files_are_split_over_tasks(spark, scratch):
+    rows = spark.range(200_000).selectExpr("cast(id AS string) AS customer_id", "'1' AS latitude", "'2' AS longitude",
+                                           "'010010201001000' AS GEOID", "'True' AS customer_flag")
+    write_csv_single(rows, f"{scratch}/customers")
+    write_csv_single(rows.selectExpr("'b' AS business_id", "customer_id", "GEOID AS block_geoid", "1 AS product_model",
+                                     "100 AS product_max_power", "50 AS product_min_power", "1 AS product_tier"), f"{scratch}/products")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        for scan in (read_customer_csv(spark, f"{scratch}/customers"), read_product_csv(spark, f"{scratch}/products")):
+            assert scan.rdd.getNumPartitions() > 3 and scan.select("customer_id").distinct().count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_files_are_matched_by_column_name(spark, scratch):
+    swapped = ",".join(reversed(PRODUCT_FILE_COLUMNS))
+    _write(f"{scratch}/p/product_1.csv", HEADER + '\n"b, 1",c1,0100,1,1000,200,1\n')
+    _write(f"{scratch}/p/product_2.csv", swapped + "\n1,50,100,2,0200,c2,b\n1,50,100,2,0200,c2,b\n")
+    _write(f"{scratch}/p/product_3.csv", HEADER.replace("product_tier", "tier") + "\nb,c3,0300,1,1,1,1\n")
+    _write(f"{scratch}/p/product_4.csv", HEADER + ",customer_id\n")
+    _write(f"{scratch}/p/product_5.csv", "")
+    rows, refused = csv_source.scan_by_header(spark, f"{scratch}/p/product_*.csv")
+    second = ("product_2.csv", "b", "c2", "0200", 2, 100, 50, 1)
+    assert sorted(map(tuple, rows.collect())) == [("product_1.csv", "b, 1", "c1", "0100", 1, 1000, 200, 1), second, second]
+    assert sorted(map(tuple, refused.collect())) == [("product_3.csv", ["tier"], ["product_tier"], []),
+                                                     ("product_4.csv", [], [], ["customer_id"])]
+    _write(f"{scratch}/p/product_2.csv", swapped + "\n1,50,oops,2,0200,c2,b\n")
+    with pytest.raises(Exception):
+        csv_source.scan_by_header(spark, f"{scratch}/p/product_*.csv")[0].collect()
+
+
 def test_csv_inputs_end_to_end(spark, scratch):
     base = f"{scratch}/raw"
     _write(f"{base}/c5.csv", "customer_id,latitude,longitude,GEOID,customer_flag\n"
