@@ -54,13 +54,15 @@ def per_text(docs: DataFrame, id_col: str, text_col: str, schema: str,
 
 
 def rows_where(docs: DataFrame, text_col: str, accept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose text ``accept`` marks true."""
-    def run(batches):
-        for batch in batches:
-            for part in parts(batch, text_col):
-                yield part.filter(pa.array(accept(part[text_col])))
+    """The rows of ``docs``, all columns unchanged, whose text ``accept`` marks true.
+
+    Tasks send only the texts to Python and get one truth value back for each.
+    """
+    def accepted(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        return pa.concat_arrays([pa.array(accept(part["text"]), pa.bool_()) for part in parts(batch)] or [pa.array([], pa.bool_())])
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(F.arrow_udf(accepted, "boolean")(F.col(text_col).cast("string")))
 
 
 def fold_of(id_col: str, folds: int) -> Column:
