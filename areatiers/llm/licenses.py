@@ -21,6 +21,9 @@ NOTICE = r"(?i)licen[sc]e|copyright|permission is hereby|redistribution and use
 SPDX = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]*[A-Za-z0-9+](?: (?:OR|AND|WITH) [A-Za-z0-9.+-]*[A-Za-z0-9+])*)"
 # Licences that are usually given in full, from their opening words to about their end.
 PASSAGE = r"(?is)(?:permission is hereby granted|redistribution and use in source).{0,1400}"
+# A licence's own title with its version, which begins its full text, over one line or two.
+TITLE = (r"(?i)(?:gnu (?:(?:lesser |library |affero )?general public|free documentation) license|apache license|mozilla public license|"
+         r"creative commons legal code)\s+(?:version [0-9.]*[0-9]|cc0 [0-9.]*[0-9] universal)")
 COMMENT = r"[ \t]*(?:#|//|/?\*|--|;|%)"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|copyright|notice)([.-][^/]*)?\z"
 
@@ -39,8 +42,28 @@ BSD_END = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
            "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
            "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
 
+GNU_HEADER = ("This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+              "by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+
+# The titles of licences that are usually given in full in a file of their own.
+TITLES = [
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3"),
+    ("Apache-2.0", "Apache License Version 2.0"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3"),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3"),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3"),
+    ("MPL-1.1", "MOZILLA PUBLIC LICENSE Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+]
+
 # How files usually state each licence, by SPDX identifier.
-TEMPLATES = [
+TEMPLATES = TITLES + [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -53,6 +76,8 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0 Creative Commons Attribution-NonCommercial 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", GNU_HEADER.format(what="program", name="General Public License", version="2")),
+    ("LGPL-2.1", GNU_HEADER.format(what="library", name="Lesser General Public License", version="2.1")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version"),
@@ -83,7 +108,7 @@ def terms(text: Column) -> Column:
 
 
 def notices_of(text: Column) -> Column:
-    """The lines, comment blocks of several lines, and passages of ``text`` that may state a licence."""
+    """The lines, comment blocks of several lines, passages and first title of ``text`` that may state a licence."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE))
     # Lines that aren't comments divide the blocks.
     blocks = F.split(F.regexp_replace(text, rf"(?m)^(?!{COMMENT}).*$", "\0"), "\0")
@@ -91,7 +116,8 @@ def notices_of(text: Column) -> Column:
                       lambda b: b.contains("\n"))
     # Wrapped lines may divide the words that a notice is known by.
     blocks = F.filter(F.transform(blocks, lambda b: F.regexp_replace(b, r"\s+", " ")), lambda b: b.rlike(NOTICE))
-    return F.concat(lines, blocks, F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)))
+    title = F.filter(F.array(F.regexp_replace(F.regexp_extract(text, TITLE, 0), r"\s+", " ")), lambda t: t != "")
+    return F.concat(lines, blocks, title, F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)))
 
 
 def compare_notices(notices: DataFrame, total: int, templates: DataFrame, min_cosine: float) -> DataFrame:

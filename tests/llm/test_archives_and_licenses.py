@@ -1,7 +1,10 @@
 """Web archives by exact round trip; licences on a small invented file tree."""
 
 import hashlib
+import math
+import re
 import textwrap
+from collections import Counter
 
 import pytest
 
@@ -68,3 +71,33 @@ def test_licence_headers_are_read_as_a_whole(spark):
     files = spark.createDataFrame([(i, f"{i}/x", text) for i, text, _ in rows], "doc_id long, path string, text string")
     got = {r["doc_id"]: r["license"] for r in licenses.license_scan(files, licenses.template_table(spark)).collect()}
     assert got == {i: name for i, _, name in rows}
+
+
+def test_full_texts_are_known_by_their_title(spark):
+    """Licence files that begin with a centred title and go on with text made up for the test."""
+    titles = {name: text for name, text in licenses.TITLES}
+    rest = ("\n\n  Everyone may copy this license document. The licenses for most works are released under other terms.\n"
+            "  This program is covered by either version 3 of the GNU General Public License or the GNU Affero General Public License.\n")
+    rows = [(i, f"{i}/COPYING", "\n" + title.replace(" Version", "\n      Version").replace(" CC0", "\n\nCC0").center(70) + rest)
+            for i, title in enumerate(titles.values())]
+    got = licenses.license_scan(spark.createDataFrame(rows, "doc_id long, path string, text string"), licenses.template_table(spark))
+    assert {r["doc_id"]: r["license"] for r in got.collect()} == dict(enumerate(titles))
+
+
+def test_cosines_equal_a_plain_computation(spark):
+    notices = ["Released under the MIT License", "this licence is released under the terms below", "GNU General Public License, version 2 or 3"]
+    files = spark.createDataFrame([(i, f"f{i}", t) for i, t in enumerate(notices)], "doc_id long, path string, text string")
+    total, words = len(notices), [Counter(re.findall(r"[a-z0-9]+", t.lower())) for t in notices]
+    plain = [(name, text) for name, text in licenses.TEMPLATES if not re.search(r"[.-]", text)]
+    idf = lambda term: math.log((1 + total) / (1 + sum(term in w for w in words))) + 1
+
+    def cosine(a, b):
+        weight = [{t: n * idf(t) for t, n in x.items()} for x in (a, b)]
+        norm = [math.sqrt(sum(v * v for v in w.values())) for w in weight]
+        return sum(v * weight[1].get(t, 0) for t, v in weight[0].items()) / norm[0] / norm[1]
+
+    templates = spark.createDataFrame(plain, "license string, text string")
+    got = {r["doc_id"]: r["cosine"] for r in licenses.license_scan(files, templates, min_cosine=0.01).collect()}
+    for i, own in enumerate(words):
+        best = max(cosine(own, Counter(re.findall(r"[a-z0-9]+", text.lower()))) for _, text in plain)
+        assert math.isclose(got[i], best, rel_tol=1e-9)
