@@ -33,7 +33,7 @@ def _late_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
              .agg(F.min("received_at").alias("_received"), F.max("reported_at").alias("_file_max"))
              .withColumn("_prev_max", F.greatest(F.max("_file_max").over(earlier),
                                                  F.lit(max_reported).cast("timestamp")))
-             .select("source_file", (F.col("_prev_max") - F.expr(f"INTERVAL {int(delay_days)} DAYS")).alias("_mark")))
+             .select("source_file", F.timestamp_micros(F.unix_micros("_prev_max") - F.lit(delay_days * DAY_MICROS)).alias("_mark")))
     tagged = batch.select("source_file", "reported_at").join(F.broadcast(files), "source_file", "left").select(
         "reported_at", F.coalesce(F.col("reported_at") < F.col("_mark"), F.lit(False)).alias("_late")
     ).persist()
