@@ -208,14 +208,14 @@ def test_large_files_are_split_over_tasks(spark, scratch):
 
 def test_files_are_matched_by_column_name(spark, scratch):
     swapped = ",".join(reversed(PRODUCT_FILE_COLUMNS))
-    _write(f"{scratch}/p/product_1.csv", HEADER + '\n"b, 1",c1,0100,1,1000,200,1\n')
+    _write(f"{scratch}/p/product_1 +é%.csv", HEADER + '\n"b, 1",c1,0100,1,1000,200,1\n')
     _write(f"{scratch}/p/product_2.csv", swapped + "\n1,50,100,2,0200,c2,b\n1,50,100,2,0200,c2,b\n")
     _write(f"{scratch}/p/product_3.csv", HEADER.replace("product_tier", "tier") + "\nb,c3,0300,1,1,1,1\n")
     _write(f"{scratch}/p/product_4.csv", HEADER + ",customer_id\n")
     _write(f"{scratch}/p/product_5.csv", "")
     rows, refused = csv_source.scan_by_header(spark, f"{scratch}/p/product_*.csv")
     second = ("product_2.csv", "b", "c2", "0200", 2, 100, 50, 1)
-    assert sorted(map(tuple, rows.collect())) == [("product_1.csv", "b, 1", "c1", "0100", 1, 1000, 200, 1), second, second]
+    assert sorted(map(tuple, rows.collect())) == [("product_1 +é%.csv", "b, 1", "c1", "0100", 1, 1000, 200, 1), second, second]
     assert sorted(map(tuple, refused.collect())) == [("product_3.csv", ["tier"], ["product_tier"], []),
                                                      ("product_4.csv", [], [], ["customer_id"])]
     _write(f"{scratch}/p/product_2.csv", swapped + "\n1,50,oops,2,0200,c2,b\n")
