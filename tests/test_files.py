@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from areatiers.config import PRODUCT_FILE_COLUMNS
 from areatiers.operators.filters import customer_cast
 from areatiers.plans import reports
-from areatiers.plans.inputs import csv_report_inputs, report_inputs
+from areatiers.plans.inputs import csv_report_inputs
 from areatiers.sinks import read_csv, write_csv_by_state, write_csv_single, write_table
 from areatiers.sources import csv as csv_source
 from areatiers.sources.csv import HeaderError, scan_products, scan_strings
