@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areatiers.operators import analytics, estimates, modeling, upgrades
+from areatiers.config import DEFAULT_RULES
+from areatiers.functions.quality import passes
+from areatiers.operators import analytics, estimates, modeling, proximity, upgrades
 from areatiers.operators.filters import actual_customers, check_state
 from areatiers.plans.inputs import report_inputs
 from areatiers.sources import landed
@@ -148,3 +150,10 @@ def business_upgrade_plan(spark: SparkSession, tables_dir: str, picks: int = 10)
     """The businesses to upgrade to Gold quality, in the order that lifts the most customers."""
     customers = actual_customers(landed.customer_locations(spark, tables_dir))
     return upgrades.upgrade_plan(upgrades.liftable_customers(customers, landed.products(spark, tables_dir)), picks)
+
+
+def upgrade_project_areas(spark: SparkSession, tables_dir: str, metres: float = 500, min_customers: int = 5) -> DataFrame:
+    """Areas where many Bronze customers live close together, whatever Census areas they lie in."""
+    places = proximity.latest_places(actual_customers(landed.customer_locations(spark, tables_dir)))
+    served = landed.products(spark, tables_dir).where(passes(DEFAULT_RULES.lower)).select("customer_id")
+    return proximity.areas_of_neighbours(places.join(served, "customer_id", "left_anti"), metres, min_customers)

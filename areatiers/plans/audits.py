@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areatiers.operators import audits, history, quarantine
 from areatiers.operators.filters import actual_customers
+from areatiers.operators.linkage import linked_ids, registrations
 from areatiers.operators.nearest import locate_by_neighbour
+from areatiers.operators.power_shift import power_shift_of_files
 from areatiers.sources import landed
 from areatiers.sources.stored import fresh_dir
 from areatiers.sources.versioned import upsert_latest
@@ -109,3 +111,14 @@ def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def locate_customers_without_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual customers without an area code, with the block of the nearest one who has one."""
     return locate_by_neighbour(_actual(spark, tables_dir))
+
+
+def linked_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers registered under several ids, whom reports count more than once."""
+    return linked_ids(registrations(landed.customer_locations(spark, tables_dir)))
+
+
+def product_file_power_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each product file's powers lie from those its business sent before, to hold back
+    files with wrong units or swapped columns."""
+    return power_shift_of_files(landed.products(spark, tables_dir))

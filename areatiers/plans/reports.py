@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from areatiers.config import DEFAULT_RULES, LEVELS, PRODUCT_REPORT_COLUMNS, TierRules, count_columns
 from areatiers.functions.geography import area
+from areatiers.functions.text import ascii_digits
 from areatiers.operators.counts import geo_rollup, geoid_counts, roll_up, tier_counts_by
 from areatiers.operators.filters import actual_customers, check_state
 from areatiers.operators.history import change_between_products, counts_at_two_cutoffs, ranks_at, tier_history
+from areatiers.operators.publication import finest_areas
 from areatiers.operators.refresh import delivery, refresh_reports
 from areatiers.operators.report import attach_counts, level_base
 from areatiers.operators.report import state_totals_from_blocks as compare_state_totals
 from areatiers.operators.repair import current_customers, unusable_rows, with_repaired_keys, with_trimmed_ids
-from areatiers.operators.tiers import classify_weighted, customer_weights, rank_column
+from areatiers.operators.tiers import classify, classify_weighted, customer_weights, rank_column
 from areatiers.plans.inputs import ReportInputs, report_inputs, stored_report_inputs, versioned_inputs
 from areatiers.sinks import export_report, write_csv_single
 from areatiers.sources import landed
@@ -295,3 +297,15 @@ def tier_report_from_history(spark: SparkSession, tables_dir: str, history: Data
     ranked = customer_weights(inputs.customers).join(ranks_at(history, cutoff), "customer_id", "left")
     ranked = ranked.fillna(0, [rank_column(s) for s in DEFAULT_RULES.scopes])
     return attach_counts(level_base(inputs.baselines, level), tier_counts_by(ranked, area("GEOID", level)))
+
+
+def publishable_tier_counts(spark: SparkSession, tables_dir: str, min_customers: int = 10, path: str | None = None) -> DataFrame:
+    """Tier counts of the finest areas with enough customers, written as one CSV file at ``path``.
+
+    A customer counts once, in the area code of their latest row; ties go to the greatest code.
+    """
+    customers = actual_customers(landed.customer_locations(spark, tables_dir)).where(F.col("customer_id").isNotNull() & ascii_digits("GEOID", 15))
+    latest = customers.groupBy("customer_id").agg(F.max(F.struct("updated_at", "GEOID")).alias("latest")).select("customer_id", "latest.GEOID")
+    counts = finest_areas(classify(latest, landed.products(spark, tables_dir)), min_customers)
+    write_csv_single(counts, path or fresh_dir(spark, "publishable-counts"))
+    return counts

@@ -112,8 +112,11 @@ def statement(name: str, **p) -> str:
                 "business_reach", "business_state_footprint", "best_product_per_customer",
                 "power_distribution_by_model", "materialize_inputs", "pivotal_businesses",
                 "county_competition", "state_totals_from_blocks", "locate_customers_without_area",
-                "customer_version_diff", "business_version_diff", "customer_tier_history"):
+                "customer_version_diff", "business_version_diff", "customer_tier_history",
+                "product_file_power_shift"):
         return reference_sql(name)
+    if name == "publishable_tier_counts":
+        return reference_sql(name, k=p.get("min_customers", 10))
     if name in ("customer_state_filter", "product_state_filter"):
         return reference_sql(name, state=p["state"])
     if name == "quality_slice":
