@@ -52,7 +52,7 @@ def _keys(sites: DataFrame, around: str, parts: Column) -> DataFrame:
     """(key, site): one row for each part of a site's address in each cell."""
     cells = (sites.withColumn("part", F.explode(F.array_distinct(parts))).withColumn("row", F.explode(_cells("lat", around)))
              .withColumn("column", F.explode(_cells("lon", around))))
-    return cells.select(F.xxhash64("part", "row", "column", "number").alias("key"), "site").distinct()
+    return cells.select(F.xxhash64("part", "row", "column", "number").alias("key"), "site")
 
 
 def matching_sites(sites: DataFrame) -> DataFrame:
