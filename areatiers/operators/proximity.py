@@ -107,7 +107,8 @@ def areas_of_neighbours(points: DataFrame, metres: float, least: int = 1) -> Dat
     apart = store(apart.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"), fresh_dir(spark, "apart"))
     if not apart.isEmpty():
         places = placed.select("cell", "lat", "lon", *AXES).distinct().join(totals.select("cell", "first"), "cell").drop("cell")
-        groups = store(connected_groups(links.unionByName(_touching(apart, places, side, km, chord))), fresh_dir(spark, "groups"))
+        known = groups.select(F.col("id").alias("a"), F.col("group").alias("b"))
+        groups = store(connected_groups(known.unionByName(_touching(apart, places, side, km, chord))), fresh_dir(spark, "groups"))
     areas = totals.join(groups, F.col("first") == F.col("id"), "left").groupBy(F.coalesce("group", "first").alias("area_id"))
     areas = areas.agg(F.sum("n").alias("customers"), (F.sum("lat") / F.sum("n")).alias("latitude"), (F.sum("lon") / F.sum("n")).alias("longitude"))
     return areas.where(F.col("customers") >= least)
