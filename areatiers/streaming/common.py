@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from areatiers.sources.versioned import version_dir, versions
 
+# Bytes of landed files in a micro-batch.  Each batch costs about a second whatever it holds, so
+# many small files go together.
+BATCH_BYTES = 128 * 1024 * 1024
+
 PRODUCT_SCHEMA = T.StructType([
     T.StructField("business_id", T.StringType()),
     T.StructField("customer_id", T.StringType()),
@@ -45,22 +50,26 @@ def stream_session(spark: SparkSession, shuffle_partitions: int | None = None) -
     return session
 
 
-def product_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed product files as a stream, oldest file first, ``files_per_batch`` per micro-batch.
+def _sized(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    if files_per_batch is not None:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
+def product_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed product files as a stream, oldest file first.
 
-    Each landed file is a folder ``source_file=<name>`` holding its rows, so the file
-    name comes back as a column.
+    A landed file holds the rows of one or more product files.  Their names are in its column
+    ``source_file``, or in that of its folder, ``source_file=<name>``.  A micro-batch takes
+    ``files_per_batch`` landed files, or by default as many as make up ``BATCH_BYTES``.
     """
-    return (spark.readStream.schema(PRODUCT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False)
-            .parquet(landing_dir))
+    reader = spark.readStream.schema(PRODUCT_SCHEMA).option("latestFirst", False)
+    return _sized(reader, files_per_batch).parquet(landing_dir)
 
 
-def customer_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(CUSTOMER_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def customer_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed customer files as a stream, in micro-batches as in :func:`product_stream`."""
+    return _sized(spark.readStream.schema(CUSTOMER_SCHEMA), files_per_batch).parquet(landing_dir)
 
 
 def run_available(writer, checkpoint_dir: str) -> None:

@@ -9,7 +9,7 @@ from areatiers.streaming.common import product_stream, run_available
 
 
 def ingest_products(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                    files_per_batch: int = 64) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Stream every landed product file into the Parquet table at ``table_dir``.
 
     Spark's file sink records each committed batch in the table's ``_spark_metadata``

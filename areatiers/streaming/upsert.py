@@ -9,7 +9,7 @@ from areatiers.streaming.common import customer_stream, run_available, stream_se
 
 
 def customer_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                           files_per_batch: int = 64) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Upsert each micro-batch of customer rows into ``table_dir`` keyed by customer id.
 
     The newest row per id wins (ties broken on the other columns), so the table does
