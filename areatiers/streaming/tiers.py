@@ -98,7 +98,7 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, blocks: D
 
 
 def block_tier_counts_stream(spark: SparkSession, landing_dir: str, customers: DataFrame, state_dir: str,
-                             checkpoint_dir: str, files_per_batch: int = 64,
+                             checkpoint_dir: str, files_per_batch: int | None = None,
                              rules: TierRules = DEFAULT_RULES) -> DataFrame:
     """Consume landed product files and return the current block tier counts.
 

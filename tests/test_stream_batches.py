@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from areatiers.streaming.common import PRODUCT_SCHEMA
 from areatiers.streaming.ingest import ingest_products
+from areatiers.streaming.tiers import block_tier_counts_stream
 
 FILES = 70
 
@@ -31,3 +32,10 @@ def test_small_files_are_ingested_together(spark, scratch, landing):
     table = ingest_products(spark, landing, f"{scratch}/table", f"{scratch}/checkpoint")
     assert table.select("source_file").distinct().count() == table.count() == FILES
     assert _batches(scratch) == 1
+
+
+def test_small_files_are_counted_into_tiers_together(spark, scratch, landing):
+    customers = spark.range(FILES + 1).select(F.concat(F.lit("c"), "id").alias("customer_id"), F.lit("010010201001000").alias("GEOID"))
+    row = block_tier_counts_stream(spark, landing, customers, f"{scratch}/state", f"{scratch}/checkpoint").first()
+    assert (row["TotalCustomers"], row["GoldCustomers"], row["BronzeCustomers"]) == (FILES + 1, FILES, 1)
+    assert _batches(scratch) == 1
