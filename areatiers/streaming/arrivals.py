@@ -74,7 +74,7 @@ def late_product_counts_stream(spark: SparkSession, landing_dir: str, state_dir:
 
 
 def daily_arrivals_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                          delay_days: int = 7, files_per_batch: int = 64, state_partitions: int = 8) -> DataFrame:
+                          delay_days: int = 7, files_per_batch: int | None = None, state_partitions: int = 8) -> DataFrame:
     """Per UTC day of receipt: files, rows, rows received over ``delay_days`` late, businesses.
 
     A streaming aggregate keyed by (day, file, business) keeps its state in the

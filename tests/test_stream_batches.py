@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from areatiers.streaming.arrivals import daily_arrivals_stream
 from areatiers.streaming.common import PRODUCT_SCHEMA
 from areatiers.streaming.ingest import ingest_products
 from areatiers.streaming.tiers import block_tier_counts_stream
@@ -39,3 +40,10 @@ def test_small_files_are_counted_into_tiers_together(spark, scratch, landing):
     row = block_tier_counts_stream(spark, landing, customers, f"{scratch}/state", f"{scratch}/checkpoint").first()
     assert (row["TotalCustomers"], row["GoldCustomers"], row["BronzeCustomers"]) == (FILES + 1, FILES, 1)
     assert _batches(scratch) == 1
+
+
+def test_small_files_are_summed_by_day_together(spark, scratch, landing):
+    row = daily_arrivals_stream(spark, landing, f"{scratch}/state", f"{scratch}/checkpoint").first()
+    assert (row["files"], row["rows"], row["late_rows"], row["businesses"]) == (FILES, FILES, 0, 1)
+    # A stateful stream may end with a batch without files.
+    assert _batches(scratch) <= 2 and len(os.listdir(f"{scratch}/checkpoint/sources/0")) <= 2
