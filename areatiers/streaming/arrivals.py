@@ -52,10 +52,10 @@ def _late_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
 
 
 def late_product_counts_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                               delay_days: int = 7, files_per_batch: int = 64) -> tuple[DataFrame, DataFrame]:
+                               delay_days: int = 7, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Daily on-time product rows by UTC day of ``reported_at``, with a watermark.
 
-    Files are consumed in landing order, ``files_per_batch`` per micro-batch.  A
+    Files are consumed in landing order, many per micro-batch.  A
     file's watermark is the greatest ``reported_at`` of all earlier files minus
     ``delay_days``; its rows reported before that are late and only counted apart.
     The result does not depend on how files are grouped into batches.  Returns (day

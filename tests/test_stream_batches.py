@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from areatiers.streaming.arrivals import daily_arrivals_stream
+from areatiers.streaming.arrivals import daily_arrivals_stream, late_product_counts_stream
 from areatiers.streaming.common import PRODUCT_SCHEMA
 from areatiers.streaming.ingest import ingest_products
 from areatiers.streaming.tiers import block_tier_counts_stream
@@ -47,3 +47,9 @@ def test_small_files_are_summed_by_day_together(spark, scratch, landing):
     assert (row["files"], row["rows"], row["late_rows"], row["businesses"]) == (FILES, FILES, 0, 1)
     # A stateful stream may end with a batch without files.
     assert _batches(scratch) <= 2 and len(os.listdir(f"{scratch}/checkpoint/sources/0")) <= 2
+
+
+def test_small_files_are_checked_for_late_rows_together(spark, scratch, landing):
+    days, progress = late_product_counts_stream(spark, landing, f"{scratch}/state", f"{scratch}/checkpoint")
+    assert (days.first()["rows"], progress.first()["late_rows"]) == (FILES, 0)
+    assert _batches(scratch) == 1
