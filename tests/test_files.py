@@ -223,6 +223,34 @@ def test_files_are_matched_by_column_name(spark, scratch):
         csv_source.scan_by_header(spark, f"{scratch}/p/product_*.csv")[0].collect()
 
 
+def _tasks(spark, group, work):
+    """The number of tasks in each stage that ``work`` runs."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return [stage.numTasks for stage in stages if stage]
+
+
+def test_headers_are_read_in_tasks(spark, scratch):
+    for i in range(3):
+        _write(f"{scratch}/p/product_{i}.csv", HEADER + f"\nb,c{i},010010201001000,1,1000,200,1\n")
+    assert _tasks(spark, "headers", lambda: scan_products(spark, f"{scratch}/p"))
+
+
+def test_many_small_files_share_tasks(spark, scratch):
+    for i in range(60):
+        _write(f"{scratch}/p/product_{i}.csv", HEADER + f"\nb,c{i},010010201001000,1,1000,200,1\n")
+    _write(f"{scratch}/p/product_60.csv", "\n" + HEADER + "\n")
+    found = []
+    tasks = _tasks(spark, "small files", lambda: found.extend(csv_source.scan_by_header(spark, f"{scratch}/p")[0].collect()))
+    assert len({r["customer_id"] for r in found}) == len(found) == 60
+    assert tasks and max(tasks) < 60
+
+
 def test_csv_inputs_end_to_end(spark, scratch):
     base = f"{scratch}/raw"
     _write(f"{base}/c5.csv", "customer_id,latitude,longitude,GEOID,customer_flag\n"
