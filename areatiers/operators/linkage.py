@@ -21,7 +21,9 @@ CELLS_PER_DEGREE = 200      # a cell is ten times as wide as NEAR, so few places
 DEGREES = "decimal(24,12)"
 # How far an unchanged part can lie from its place in the shorter address, by the difference of
 # lengths: characters added before it, and then after it, make up at most EDITS edits.
-SHIFTS = {more: [s for s in range(-EDITS, EDITS + 1) if abs(s) + abs(more - s) <= EDITS] for more in range(EDITS + 1)}
+# Of two addresses of one length, either can be the one that is cut.  What lies further back in one
+# lies further on in the other, so no shift is negative.
+SHIFTS = {more: [s for s in range(EDITS + 1) if s + abs(more - s) <= EDITS] for more in range(EDITS + 1)}
 
 
 def registrations(customers: DataFrame) -> DataFrame:
@@ -58,9 +60,10 @@ def _keys(sites: DataFrame, around: str, parts: Column) -> DataFrame:
 def matching_sites(sites: DataFrame) -> DataFrame:
     """(a, b): ``first_id`` of every two sites whose places and addresses nearly agree."""
     length = F.length("text")
-    whole = _keys(sites, "0", _parts(length, 0, 0))
+    # The side with fewer parts is the one put into all cells around it.
+    whole = _keys(sites, NEAR, _parts(length, 0, 0))
     shifted = F.flatten(F.array_compact(F.array(*[_parts(length - more, more, s) for more, shifts in SHIFTS.items() for s in shifts])))
-    met = _keys(sites, NEAR, shifted).withColumnRenamed("site", "other").join(whole, "key").where("site <> other")
+    met = _keys(sites, "0", shifted).withColumnRenamed("site", "other").join(whole, "key").where("site <> other")
     met = met.select("site", "other").distinct()
     a, b = (sites.select(*[F.col(c).alias(f"{c}_{side}") for c in ("site", "first_id", "text", "number", "lat", "lon")]) for side in "ab")
     near = [F.abs(F.col(f"{c}_a") - F.col(f"{c}_b")) <= F.lit(NEAR).cast(DEGREES) for c in ("lat", "lon")]

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from areatiers.operators import groups, linkage, power_shift, proximity, publication
 from areatiers.plans import analytics, audits
@@ -163,3 +164,23 @@ def test_customers_wait_for_a_larger_area(spark):
     table = spark.createDataFrame([(c, i % 3) for i, c in enumerate(codes)], "GEOID string, rank_all int")
     got = sorted(tuple(r)[:3] for r in publication.finest_areas(table, 3).collect())
     assert got == [("Blocks", "010010000010001", 3), ("Tracts", "01001000001", 3)]
+
+
+def test_edited_addresses_meet_by_few_parts(spark):
+    """Addresses made up for the test: every one at most two edits from another is found."""
+    place = random.Random(7)
+    texts = {"7abcdefghi", "7xabcdefgh", "7bcdefghix"}
+    for _ in range(60):
+        text = "7" + "".join(place.choices("abcd", k=9))
+        texts.add(text)
+        for _ in range(2):
+            at = place.randrange(1, len(text))
+            text = place.choice([text[:at] + text[at + 1:], text[:at] + "e" + text[at:], text[:at] + "e" + text[at + 1:]])
+            texts.add(text)
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(sorted(texts))], "site bigint, text string")
+    sites = rows.selectExpr("site", "text", "cast(site as string) AS first_id", "'7' AS number",
+                            "cast(1 AS decimal(24,12)) AS lat", "cast(2 AS decimal(24,12)) AS lon").persist()
+    near = rows.alias("a").join(rows.alias("b"), F.expr("a.site < b.site AND levenshtein(a.text, b.text) <= 2"))
+    expected = {(str(a), str(b)) for a, b in near.select("a.site", "b.site").collect()}
+    assert {tuple(sorted(r, key=int)) for r in linkage.matching_sites(sites).collect()} == expected
+    assert len(linkage.SHIFTS[0]) == 2
