@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of whole corpora with a given vocabulary.
 
 Texts are cut into words with their leading space, which the vocabulary encodes
-independently of each other.  Every distinct word is encoded once, and its ids go back to
-the places where it stood.  Decoding looks each id up in the table of pieces.
+independently of each other.  Distinct words are gathered from all texts and encoded
+together, and their ids go back to the places where they stood.  Decoding looks each id up in the table of pieces.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Text bytes whose distinct words are gathered together, and words an encoder remembers.
 BLOCK_BYTES = 24 << 20
 REMEMBERED_WORDS = 1_000_000
+# Packed bytes of words that are encoded together, and classes of words by the logarithm of their frequency.
+SHARE_BYTES = 4 << 20
+RARITIES = 40
+# Words that agree in so many bytes are encoded by the same task.
+OWNED_BYTES = 4
 
 
 def byte_of_character() -> dict[str, int]:
@@ -121,26 +126,62 @@ def distinct_words(texts: Texts) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], codes, first
 
 
+def _shrink(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 9).compress(data, asbytes=True)
+
+
+def _restore(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Small integers as compressed byte planes."""
-    return zlib.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+    return _shrink(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    planes = np.frombuffer(_restore(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def packed_words(words: list[bytes], codes: np.ndarray, owners: int) -> tuple[np.ndarray, list[dict]]:
+    """``codes`` renumbered, and each owner's share of the words they stand for.
+
+    Frequent words get small numbers, so codes take little space.  Words about as frequent
+    are numbered by owner, and then in order.  Words that begin alike have one owner, since
+    they take little space together.  An owner gets its words by rising number, with the
+    count of those in each ``rarity``.
+    """
+    words = [w.decode("utf-8", "replace").encode() for w in words]
+    owner = np.array([zlib.crc32(w[:OWNED_BYTES]) % owners for w in words], np.int64)
+    rarity = RARITIES - 1 - np.log2(np.bincount(codes, minlength=len(words))).astype(np.int64)
+    order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+    order = order[np.lexsort((owner[order], rarity[order]))]
+    number = np.empty(len(words), np.int64)
+    number[order] = np.arange(len(words))
+    order = order[np.argsort(owner[order], kind="stable")]
+    shares = []
+    for own in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if words else []:
+        share = [words[i] for i in own.tolist()]
+        shares.append({"owner": int(owner[own[0]]), "rarities": _pack(np.bincount(rarity[own], minlength=RARITIES)),
+                       "lengths": _pack(np.array([len(w) for w in share])), "letters": _shrink(b"".join(share))})
+    return number[codes], shares
+
+
 def word_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Blocks of texts: their ids, the bounds and codes of their words, and the words."""
+    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = pa.struct([("owner", pa.int32()), ("rarities", pa.binary()), ("lengths", pa.binary()), ("letters", pa.binary())])
+
     def split(batches):
         task, count = TaskContext.get().partitionId(), 0
         ids, sizes, codes, numbers, held = [], [], [], {}, 0
 
         def block():
+            own, shares = packed_words(list(numbers), np.concatenate(codes), owners)
             return pa.RecordBatch.from_arrays(
                 [pa.array([(task << 32) + count]), pa.array([ids], pa.list_(id_type)), pa.array([_pack(np.concatenate(sizes))]),
-                 pa.array([_pack(np.concatenate(codes))]), pa.array([[w.decode("utf-8", "replace") for w in numbers]])],
+                 pa.array([_pack(own)]), pa.array([shares], pa.list_(share))],
                 names=["block", "ids", "sizes", "codes", "words"])
 
         for batch in batches:
@@ -161,7 +202,8 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return stored(rows.mapInArrow(split, f"block long, ids array<{kind}>, sizes binary, codes binary, words array<string>"),
+    words = "array<struct<owner: int, rarities: binary, lengths: binary, letters: binary>>"
+    return stored(rows.mapInArrow(split, f"block long, ids array<{kind}>, sizes binary, codes binary, words {words}"),
                   "word_blocks")
 
 
@@ -225,29 +267,33 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, rows,
     blocks = word_blocks(docs, id_col, text_col)
 
     def encode(batches):
-        # Rows come sorted by word, so a word is met in one run and encoded once.
+        # All blocks' shares of an owner meet here, so a word is encoded once for many blocks.
         for batch in batches:
-            run = batch["word"].dictionary_encode()
-            ids, begin, size = encoder(vocabulary).words([w.encode() for w in run.dictionary.to_pylist()])
-            code = run.indices.to_numpy()
-            block, place = batch["block"].to_numpy(), batch["place"].to_numpy()
-            order = np.argsort(block, kind="stable")
-            cuts = np.flatnonzero(np.diff(block[order], prepend=-1))
-            out = []
-            for own in np.split(order, cuts[1:]):
-                at, ends = ragged_take(begin, size, code[own])
-                out.append((int(block[own[0]]), place[own].astype("<u4").tobytes(), np.diff(ends).astype("<u4").tobytes(), ids[at].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["block", "places", "counts", "tokens"])
-
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    words = (words.repartition("word").sortWithinPartitions("word")
-             .mapInArrow(encode, "block long, places binary, counts binary, tokens binary"))
+            for part in parts(batch, "letters", SHARE_BYTES):
+                lengths = [_unpack(x) for x in part["lengths"].to_pylist()]
+                letters = pa.py_buffer(b"".join(map(_restore, part["letters"].to_pylist())))
+                bounds = np.concatenate([[0], np.cumsum(np.concatenate(lengths), dtype=np.int64)])
+                words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), letters])
+                words = words.dictionary_encode()
+                ids, begin, size = encoder(vocabulary).words(words.dictionary.to_pylist())
+                code = words.indices.to_numpy()
+                out = []
+                for own in np.split(code, np.cumsum([len(x) for x in lengths])[:-1]):
+                    out.append((_pack(size[own]), _shrink(ids[ragged_take(begin, size, own)[0]].tobytes())))
+                yield pa.RecordBatch.from_arrays([part["block"], part["owner"], part["rarities"], *map(pa.array, zip(*out))],
+                                                 names=["block", "owner", "rarities", "counts", "tokens"])
+
+    words = blocks.select("block", F.inline("words"))
+    words = (words.repartition("owner").sortWithinPartitions("owner")
+             .mapInArrow(encode, "block long, owner int, rarities binary, counts binary, tokens binary"))
 
     def join(held: pa.Table, encoded: pa.Table) -> pa.Table:
-        place, count, tokens = (np.frombuffer(b"".join(encoded[c].to_pylist()), "<u4") for c in ("places", "counts", "tokens"))
+        encoded = encoded.sort_by("owner")
+        rarities, count = (np.concatenate([np.zeros(0, "<u4"), *map(_unpack, encoded[c].to_pylist())]) for c in ("rarities", "counts"))
+        tokens = np.frombuffer(b"".join(map(_restore, encoded["tokens"].to_pylist())), "<u4")
         begin = np.cumsum(count, dtype=np.int64) - count
-        word = np.empty(len(place), np.int64)
-        word[place] = np.arange(len(place))
+        # Numbers rise with rarity, then with the owner.
+        word = np.argsort(np.repeat(np.arange(len(rarities)) % RARITIES, rarities), kind="stable")
         out = []
         for ids, sizes, codes in zip(*(held[c] for c in ("ids", "sizes", "codes"))):
             at, ends = ragged_take(begin, count, word[_unpack(codes.as_py())])

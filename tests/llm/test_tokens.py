@@ -40,6 +40,27 @@ def test_digests_are_of_the_ids_and_the_text(odd_docs, no_docs, expected, vocabu
     assert bpe.encoding_digests(no_docs, vocabulary).count() == 0
 
 
+def test_words_are_sent_in_less_space_than_they_take():
+    """Invented words: those of every owner can be told from the codes, and are packed small."""
+    words = [f" {a}{b}{c}".encode() for a in ("stone", "river", "cloud") for b in ("field", "bank", "top") for c in range(1000)]
+    codes = np.random.default_rng(3).zipf(1.3, 200_000) % len(words)
+    words, codes = [words[i] for i in np.unique(codes)], np.unique(codes, return_inverse=True)[1]
+    numbers, shares = bpe.packed_words(words, codes, 7)
+    named = {}
+    for share in shares:
+        letters, lengths = bpe._restore(share["letters"]), bpe._unpack(share["lengths"])
+        ends = np.cumsum(lengths).tolist()
+        named[share["owner"]] = [letters[b - n:b] for n, b in zip(lengths.tolist(), ends)]
+    assert sorted(sum(named.values(), [])) == sorted(words)
+    found = {}
+    for number, code in zip(numbers.tolist(), codes.tolist()):
+        assert found.setdefault(number, words[code]) == words[code]
+    for own in named.values():
+        places = {w: n for n, w in found.items()}
+        assert [places[w] for w in own] == sorted(places[w] for w in own)
+    assert sum(len(s["letters"]) + len(s["lengths"]) for s in shares) < sum(map(len, words)) / 2
+
+
 def test_every_token_is_packed_once(odd_docs, no_docs, expected, vocabulary):
     rows = packing.pack(odd_docs, vocabulary).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
