@@ -26,7 +26,7 @@ from areatiers.llm.text import Texts, ragged_take
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Text bytes whose distinct words are gathered together, and words an encoder remembers.
 BLOCK_BYTES = 24 << 20
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 # Packed bytes of words that are encoded together, and classes of words by the logarithm of their frequency.
 SHARE_BYTES = 4 << 20
 RARITIES = 40

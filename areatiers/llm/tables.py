@@ -26,6 +26,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def parts(batch: pa.RecordBatch, text: str = "text", limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` of about ``limit`` text bytes."""
+    # Arrow would keep the memory of earlier batches for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(sizes):

@@ -6,10 +6,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from areatiers.llm import bpe, packing
+from areatiers.llm.text import Texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -61,6 +63,16 @@ def test_words_are_sent_in_less_space_than_they_take():
     assert sum(len(s["letters"]) + len(s["lengths"]) for s in shares) < sum(map(len, words)) / 2
 
 
+def test_an_encoder_remembers_few_words(vocabulary):
+    """Invented words, none of them twice, so that remembering them is of no use."""
+    encoder = bpe.WordEncoder(vocabulary)
+    for start in range(0, 400_000, 50_000):
+        ids, first = encoder.texts(Texts(pa.array([" ".join(f"w{i}" for i in range(start, start + 50_000))])))
+        assert len(encoder.hashes) <= 250_000
+    wanted = Tokenizer.from_file(PATH).encode(" ".join(f"w{i}" for i in range(350_000, 400_000)), add_special_tokens=False).ids
+    assert ids.tolist() == wanted and first.tolist() == [0, len(wanted)]
+
+
 def test_every_token_is_packed_once(odd_docs, no_docs, expected, vocabulary):
     rows = packing.pack(odd_docs, vocabulary).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
