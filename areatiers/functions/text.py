@@ -41,6 +41,8 @@ def number_or_nan(c: Column | str, to: str = "float") -> Column:
     """
     text = strip_space(c)
     return (
-        F.when(text == "NaN", F.lit(float("nan")).cast(to))
+        # Most values have no space around them, and looking for it takes longer than all else.
+        F.when(_col(c).rlike(_NUMBER), _col(c).try_cast(to))
+        .when(text == "NaN", F.lit(float("nan")).cast(to))
         .when(text.rlike(_NUMBER), text.try_cast(to))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areatiers.config import PRODUCT_REPORT_COLUMNS, level_length
+from areatiers.functions.geography import area_order
 from areatiers.operators.filters import (
     actual_customers, check_state, customer_cast, customers_in_state, products_in_state,
 )
@@ -30,7 +31,7 @@ def load_customers(spark: SparkSession, raw: DataFrame, state: str | int = "All"
     state = check_state(state)
     flagged = customer_cast(actual_customers(raw))
     if store_path is not None:
-        flagged = read_through(spark, store_path, lambda: flagged, fmt, sort_within=["GEOID"],
+        flagged = read_through(spark, store_path, lambda: flagged, fmt, sort_within=[area_order("GEOID")],
                                rebuild_partial=rebuild_partial)
     return customers_in_state(flagged, state).select("customer_id", "GEOID")
 
@@ -45,7 +46,7 @@ def load_products(spark: SparkSession, raw: DataFrame, state: str | int = "All",
     """
     state = check_state(state)
     if store_path is not None:
-        raw = read_through(spark, store_path, lambda: raw, fmt, sort_within=["block_geoid"],
+        raw = read_through(spark, store_path, lambda: raw, fmt, sort_within=[area_order("block_geoid")],
                            rebuild_partial=rebuild_partial)
     return products_in_state(raw, state).select(*PRODUCT_REPORT_COLUMNS)
 

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from areatiers.config import PRODUCT_FILE_COLUMNS
+from areatiers.functions.geography import area_order
 from areatiers.operators.filters import customer_cast
 from areatiers.plans import reports
 from areatiers.plans.inputs import csv_report_inputs
@@ -332,3 +333,11 @@ def test_upserts_write_only_their_rows_until_merged(spark, scratch):
     empty = upsert_latest(spark, rows.limit(0), f"{scratch}/empty")
     assert empty.columns == rows.columns and empty.isEmpty()
     assert read_current(spark, f"{scratch}/absent") is None
+
+
+def test_area_order_is_the_order_of_the_codes_text(spark):
+    codes = ["19", "190010001001000", "190010001001001", "19002", "0100", "010010201001000", "72", "not a code", None]
+    rows = spark.createDataFrame([(c,) for c in codes], "code string").coalesce(1)
+    found = [r["code"] for r in rows.sortWithinPartitions(area_order("code")).collect()]
+    assert set(found[:2]) == {"not a code", None}
+    assert found[2:] == sorted(codes[:-2])
