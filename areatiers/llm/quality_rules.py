@@ -7,6 +7,7 @@ on a bounded sample of labelled rows and scored on whole texts in Arrow batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 BUCKETS = 1 << 17
 CHAR_GRAMS = (2, 4)
+# Texts whose features are held as arrays at a time while fitting.
+FIT_TEXTS = 50
 
 
 def counts(texts: Texts) -> dict[str, np.ndarray]:
@@ -70,8 +73,8 @@ def base_failed(count: dict[str, np.ndarray]) -> np.ndarray:
             | (100 * count["n_repeat_words"] > MAX_REPEAT_PERCENT * count["n_words"]))
 
 
-def features(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Hashed features by kind: the buckets of all texts' features and each text's bounds."""
+def features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed features, one kind after another: the buckets of all texts' features and each text's bounds."""
     starts, ends, first = texts.words()
     words = texts.hashes(starts, ends)
     pairs, pair_first = sequence_hashes(words, first, 2)
@@ -81,7 +84,8 @@ def features(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
     # A word said twice in a row is one feature, whatever the word.
     place = np.arange(len(pairs)) + np.repeat(first[:-1] - pair_first[:-1], np.diff(pair_first))
     pairs = np.where(again[place], np.uint64(0), pairs)
-    found = [((h % np.uint64(BUCKETS)).astype(np.int64), f) for h, f in ((words, first), (pairs, pair_first))]
+    for h, f in ((words, first), (pairs, pair_first)):
+        yield (h % np.uint64(BUCKETS)).astype(np.int64), f
     size = len(texts.bytes)
     for n in CHAR_GRAMS:
         gram = np.zeros(max(0, size - n + 1), np.uint32)
@@ -95,8 +99,7 @@ def features(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
         for j in range(1, n):
             last = texts.offsets[1:] - j
             keep[last[last >= texts.offsets[:-1]]] = False
-        found.append((gram[keep[:len(gram)]], np.concatenate([[0], np.cumsum(ends_at - texts.offsets[:-1])])))
-    return found
+        yield gram[keep[:len(gram)]], np.concatenate([[0], np.cumsum(ends_at - texts.offsets[:-1])])
 
 
 @dataclass
@@ -132,13 +135,14 @@ def fit(texts: list[str], label: np.ndarray, totals: tuple[int, int] | None = No
     label = np.asarray(label, np.float64)
     learn = np.arange(len(texts)) % 3 != 0 if len(texts) > 2 else np.ones(len(texts), bool)
     own = [t for t, use in zip(texts, learn) if use]
-    rows, columns, values = [], [], []
-    for kind, (buckets, first) in enumerate(features(Texts(pa.array(own, pa.string())))):
-        keys, times = np.unique(owners(first) * BUCKETS + buckets, return_counts=True)
-        rows.append(keys // BUCKETS)
-        columns.append(keys % BUCKETS + kind * BUCKETS)
-        values.append(times / np.diff(first)[rows[-1]])
-    rows, columns, values = map(np.concatenate, (rows, columns, values))
+    found = [[] for _ in range(kinds)]
+    for at in range(0, len(own), FIT_TEXTS):
+        for kind, (buckets, first) in enumerate(features(Texts(pa.array(own[at:at + FIT_TEXTS], pa.string())))):
+            keys, times = np.unique(owners(first) * BUCKETS + buckets, return_counts=True)
+            text = keys // BUCKETS
+            found[kind].append((text + at, keys % BUCKETS + kind * BUCKETS, times / np.diff(first)[text]))
+    rows, columns, values = map(np.concatenate, zip(*[part for parts in found for part in parts]))
+    del found
     # Each feature is scaled by its root mean square, or common ones would drown the rest;
     # the constant keeps features of a single text small.
     power = np.bincount(columns, values ** 2, kinds * BUCKETS)

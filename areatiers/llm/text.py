@@ -32,10 +32,10 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        size = 1 << max(16, int(n).bit_length())
-        known = np.full(size, base, dtype=np.uint64)
+        # They are kept, so there are few more than needed.
+        known = np.full((n // 65536 + 1) * 65536, base, dtype=np.uint64)
         known[0] = 1
-        known = _powers[base] = np.multiply.accumulate(known)
+        _powers[base] = np.multiply.accumulate(known, out=known)
     return known[:n]
 
 
@@ -112,7 +112,8 @@ class Texts:
         if prefix is None:
             values = _BYTE_VALUES[LETTER_CASE_FOLD] if fold else _BYTE_VALUES
             prefix = np.zeros(len(self.bytes) + 1, np.uint64)
-            np.cumsum(values[self.bytes] * powers(_BASE, len(self.bytes)), out=prefix[1:])
+            np.multiply(values[self.bytes], powers(_BASE, len(self.bytes)), out=prefix[1:])
+            np.cumsum(prefix[1:], out=prefix[1:])
             self._prefix[fold] = prefix
         back = powers(_INVERSE, len(self.bytes) + 1)
         return mix((prefix[ends] - prefix[starts]) * back[starts] + (ends - starts).astype(np.uint64))

@@ -120,3 +120,16 @@ def test_repeated_texts_and_many_languages(spark):
     found = [r["lang_pred"] for r in got.orderBy("doc_id").collect()]
     assert np.mean([a == b for a, (_, b) in zip(found[:300], odd)]) > 0.9
     assert found[300] in model.languages and found[301] in model.languages and found[302:] == ["und", "und"]
+
+
+def test_quality_fit_holds_features_of_few_texts(monkeypatch):
+    """Invented texts; the model is the same as with all texts held at once."""
+    texts = [" ".join(f"word{(i * k) % 37}" for k in range(1, 30 + i % 11)) for i in range(900)] + ["", "a"]
+    label = np.arange(len(texts)) % 2
+    sizes, features = [], quality_rules.features
+    monkeypatch.setattr(quality_rules, "features", lambda batch: sizes.append(len(batch)) or features(batch))
+    few = quality_rules.fit(texts, label, epochs=3)
+    assert max(sizes) <= 200
+    monkeypatch.setattr(quality_rules, "FIT_TEXTS", len(texts))
+    whole = quality_rules.fit(texts, label, epochs=3)
+    assert np.array_equal(few.weights, whole.weights) and (few.slope, few.offset) == (whole.slope, whole.offset)
