@@ -74,12 +74,18 @@ class WordEncoder:
     def words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids of all words, and where each word's begin and how many they are."""
         spaced = np.array([w[:1] == b" " and len(w) > 1 for w in words], bool)
-        # Words that begin with a space can be encoded as one text: no piece crosses it.
         together = [w for w, s in zip(words, spaced) if s]
-        ids = self._encode(b"".join(together)) if together else np.zeros(0, "<u4")
-        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(w) for w in together])) + 1
-        alone = [self._encode(w) for w, s in zip(words, spaced) if not s]
-        size, begin = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        return self._words(spaced, b"".join(together), np.array([len(w) for w in together], np.int64),
+                           [w for w, s in zip(words, spaced) if not s])
+
+    def _words(self, spaced: np.ndarray, together: bytes, lengths: np.ndarray,
+               others: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``words``, for those marked ``spaced``, joined and with their lengths, and the others."""
+        # Words that begin with a space can be encoded as one text: no piece crosses it.
+        ids = self._encode(together) if together else np.zeros(0, "<u4")
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(lengths)) + 1
+        alone = [self._encode(w) for w in others]
+        size, begin = np.zeros(len(spaced), np.int64), np.zeros(len(spaced), np.int64)
         size[spaced], size[~spaced] = np.diff(ends, prepend=0), [len(x) for x in alone]
         begin[spaced] = ends - size[spaced]
         begin[~spaced] = len(ids) + np.cumsum(size[~spaced]) - size[~spaced]
@@ -95,8 +101,11 @@ class WordEncoder:
         new = np.append(self.hashes, 0)[place] != distinct
         new |= place == len(self.hashes)
         if new.any():
-            raw = texts.bytes.tobytes()
-            ids, begin, size = self.words([raw[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+            a, b = starts[at[new]], ends[at[new]]
+            spaced = (texts.bytes[a] == 32) & (b - a > 1)
+            together = texts.bytes[ragged_take(a, b - a, np.flatnonzero(spaced))[0]].tobytes()
+            others = [texts.bytes[i:j].tobytes() for i, j in zip(a[~spaced].tolist(), b[~spaced].tolist())]
+            ids, begin, size = self._words(spaced, together, (b - a)[spaced], others)
             self.begin = np.insert(self.begin, place[new], begin + len(self.tokens))
             self.size = np.insert(self.size, place[new], size)
             self.hashes = np.insert(self.hashes, place[new], distinct[new])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from areatiers.llm.bpe import encoder
 from areatiers.llm.tables import parts, stored
-from areatiers.llm.text import Texts, owners, ragged_take
+from areatiers.llm.text import Texts, ragged_take
 
 WINDOW = 1024
 END_ID = 0
@@ -48,19 +48,25 @@ def windows(docs: DataFrame, vocabulary: str, id_col: str, text_col: str) -> Dat
         for batch in batches:
             for part in parts(batch):
                 tokens, first = encoder(vocabulary).texts(Texts(part["text"]))
-                out = []
-                for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-                    ids = np.append(tokens[a:b], np.uint32(END_ID)).astype("<u4")
-                    n = len(ids)
-                    for start in range(0, n, WINDOW):
-                        raw = ids[start:start + WINDOW].tobytes()
-                        full = len(raw) == 4 * WINDOW
-                        # Odd sequence ids belong to full windows, even ones to packed sequences.
-                        made += full
-                        out.append((i, start, len(raw) // 4, zlib.crc32(raw), n, 2 * ((task << 36) + made) + 1, 0, None if full else raw))
-                rows, *columns = zip(*out)
-                arrays = [part["id"].take(pa.array(rows)), *map(pa.array, columns[:-1]), pa.array(columns[-1], pa.binary()),
-                          pa.array(dice.integers(0, 1 << 40, len(rows)))]
+                # Every text's end id goes behind its tokens.
+                bounds = first + np.arange(len(first))
+                ids, inner = np.full(bounds[-1], END_ID, "<u4"), np.ones(bounds[-1], bool)
+                inner[bounds[1:] - 1] = False
+                ids[inner] = tokens
+                size = np.diff(bounds)
+                pieces = -(-size // WINDOW)
+                text = np.repeat(np.arange(len(size)), pieces)
+                start = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * WINDOW
+                length = np.minimum(size[text] - start, WINDOW)
+                begin, data = 4 * (bounds[text] + start), ids.tobytes()
+                raw = [data[a:b] for a, b in zip(begin.tolist(), (begin + 4 * length).tolist())]
+                full = length == WINDOW
+                # Odd sequence ids belong to full windows, even ones to packed sequences.
+                number = made + np.cumsum(full)
+                made = int(number[-1])
+                arrays = [part["id"].take(pa.array(text)), *map(pa.array, (
+                    start, length, [zlib.crc32(x) for x in raw], size[text], 2 * ((task << 36) + number) + 1, np.zeros(len(text), np.int64))),
+                    pa.array(raw, pa.binary(), mask=full), pa.array(dice.integers(0, 1 << 40, len(text)))]
                 yield pa.RecordBatch.from_arrays(arrays, names=["id", "start", "length", "ids_crc32", "doc_tokens",
                                                                 "sequence_id", "offset", "ids", "dice"])
 
@@ -75,13 +81,16 @@ def document_frequencies(rests: DataFrame) -> tuple[np.ndarray, int, int]:
     Counts are summed in Spark over all rows; the driver gets one row per token id.
     """
     def count(batches):
-        total = np.zeros(0, np.int64)
+        total, last, places = np.zeros(0, np.int64), np.zeros(0, np.int64), np.arange(WINDOW)
         for batch in batches:
             for row in batch["ids"]:
-                own = np.unique(np.frombuffer(row.as_buffer(), "<u4"))
-                if own[-1] >= len(total):
-                    total = np.pad(total, (0, int(own[-1]) + 1 - len(total)))
-                total[own] += 1
+                own = np.frombuffer(row.as_buffer(), "<u4")
+                if (top := int(own.max())) >= len(total):
+                    total, last = (np.pad(x, (0, top + 1 - len(x))) for x in (total, last))
+                # A token counts where it stands last.
+                place = places[:len(own)]
+                last[own] = place
+                total[own[last[own] == place]] += 1
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
 
@@ -101,12 +110,18 @@ def weighted_terms(tokens: np.ndarray, first: np.ndarray, idf: np.ndarray,
                    mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct tokens as (text, token, BM25 weight), and the places of its
     strongest ones, best first, which make up its query."""
-    keys, times = np.unique(owners(first) * len(idf) + tokens, return_counts=True)
-    text, token = keys // len(idf), keys % len(idf)
-    length = np.diff(first)[text] / mean_length
+    keys = np.repeat(np.arange(len(first) - 1) * len(idf), np.diff(first))
+    keys += tokens
+    keys.sort()
+    at = np.flatnonzero(np.diff(keys, prepend=-1))
+    times = np.diff(at, append=len(keys))
+    text, token = (x.astype(np.int32) for x in np.divmod(keys[at], len(idf)))
+    del keys, at
+    length = (np.diff(first) / mean_length)[text]
     weight = idf[token] * times * (K1 + 1) / (times + K1 * (1 - B + B * length))
+    del times, length
     order = np.lexsort((-weight, text))
-    rank = np.arange(len(order)) - np.searchsorted(text, text[order])
+    rank = np.arange(len(order)) - np.searchsorted(text, np.arange(len(first) - 1))[text]
     return text, token, weight, order[rank < QUERY_TERMS]
 
 
@@ -157,8 +172,9 @@ class Landmarks:
         text, token, _, chosen = weighted_terms(*joined(lists), self.idf, self.mean_length)
         text, token = text[chosen], token[chosen]
         at, bounds = ragged_take(self.index.first[:-1], np.diff(self.index.first), token)
-        score = np.bincount(np.repeat(text, np.diff(bounds)) * self.index.n + self.index.text[at],
-                            self.index.weight[at], len(lists) * self.index.n).reshape(len(lists), -1)
+        cell = np.repeat(text.astype(np.int64) * self.index.n, np.diff(bounds))
+        cell += self.index.text[at]
+        score = np.bincount(cell, self.index.weight[at], len(lists) * self.index.n).reshape(len(lists), -1)
         every = np.arange(len(lists))
         best = score.argmax(axis=1)
         alike = score[every, best] > 0
@@ -177,23 +193,20 @@ def place_texts(rests: DataFrame, idf: np.ndarray, mean_length: float, n: int) -
     landmarks = Landmarks([np.frombuffer(x, "<u4") for x in some], idf, mean_length)
 
     def placed(bounds):
-        def run(batches):
-            for batch in batches:
-                for a in range(0, len(batch), 256):
-                    part = batch.slice(a, 256)
-                    lists = [np.frombuffer(x.as_buffer(), "<u4") for x in part["ids"]]
-                    place = landmarks.places(lists, part["dice"].to_numpy())
-                    yield pa.RecordBatch.from_arrays(
-                        [*part.columns, pa.array(place), pa.array(np.searchsorted(bounds, place, side="right"))],
-                        names=[*part.schema.names, "place", "shard"])
-        return run
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in rests.dtypes) + ", place long, shard long"
+        # Tasks send only ids and dice to Python and get places back.
+        def run(ids: pa.Array, dice: pa.Array) -> pa.Array:
+            found = [landmarks.places([np.frombuffer(x.as_buffer(), "<u4") for x in ids[a:a + 256]], dice[a:a + 256].to_numpy())
+                     for a in range(0, len(ids), 256)]
+            place = np.concatenate([np.zeros(0, np.int64), *found])
+            return pa.StructArray.from_arrays([pa.array(place), pa.array(np.searchsorted(bounds, place, side="right"))],
+                                              names=["place", "shard"])
+        return F.arrow_udf(run, "place long, shard long")("ids", "dice").alias("at")
+
     share = min(1.0, BOUND_SAMPLE / SHARD_TEXTS)
-    sample = rests.where(F.col("dice") % 10_000 < share * 10_000).mapInArrow(placed(np.zeros(0, np.int64)), schema)
-    sample = np.sort(sample.select("place").toArrow()["place"].to_numpy())
+    sample = rests.where(F.col("dice") % 10_000 < share * 10_000).select(placed(np.zeros(0, np.int64)))
+    sample = np.sort(sample.select("at.place").toArrow()["place"].to_numpy())
     bounds = sample[np.arange(1, shards) * len(sample) // shards] if len(sample) else sample
-    return rests.mapInArrow(placed(bounds), schema)
+    return rests.select("*", placed(bounds)).select(*rests.columns, "at.place", "at.shard")
 
 
 def fill_windows(lengths: np.ndarray, index: ShardIndex) -> list[list[tuple[int, int, int]]]:

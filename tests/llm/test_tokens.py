@@ -134,3 +134,16 @@ def test_short_texts_fill_windows_with_alike_ones(spark, vocabulary):
     for r in packed:
         tokens[r["sequence_id"]][r["doc_id"] % 10] += r["length"]
     assert sum(max(kinds.values()) for kinds in tokens.values()) > 0.7 * sum(r["length"] for r in packed)
+
+
+def test_texts_are_placed_without_sending_them_back(spark, vocabulary, monkeypatch):
+    """Python returns a place for each remainder of a text, not the remainder."""
+    monkeypatch.setattr(packing, "SHARD_TEXTS", 64)
+    rows = [(i, f"invented text number {i} of topic {i % 7}") for i in range(200)]
+    rests = packing.windows(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, "doc_id", "text")
+    frequency, n, tokens = packing.document_frequencies(rests)
+    placed = packing.place_texts(rests, np.log1p(n / (frequency + 0.5)), tokens / n, n)
+    assert "MapInArrow" not in placed._jdf.queryExecution().executedPlan().toString()
+    assert placed.columns == [*rests.columns, "place", "shard"]
+    assert {r["id"] for r in placed.collect()} == set(range(200))
+    assert placed.select("shard").distinct().count() == 4
