@@ -91,8 +91,8 @@ def repeated_fingerprints(fingerprints: DataFrame, owners: int) -> DataFrame:
 
     sent = stored(fingerprints.mapInArrow(send, "owner long, sender long, code binary, repeated binary"),
                   "fingerprints")
-    answers = (sent.groupBy("owner")
-               .applyInPandas(answer, "owner long, sender long, duplicate binary"))
+    # Stored, so that no task needs one Python worker to answer and another to receive.
+    answers = stored(sent.groupBy("owner").applyInPandas(answer, "owner long, sender long, duplicate binary"), "answers")
     return (sent.select("owner", "sender", "code").join(answers, ["owner", "sender"])
             .mapInArrow(receive, "fingerprint long").distinct())
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from areatiers.sources.stored import fresh_dir, store
 
 # Text bytes that a task holds as arrays at a time; one longer text is handled alone.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 19
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

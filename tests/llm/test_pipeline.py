@@ -1,6 +1,10 @@
 """The corpus pipeline stage by stage on odd rows, and whole on a folder of tables."""
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from areatiers.llm import jobs
 from tests.conftest import tables_dir
 from tests.llm.conftest import PROSE
 
@@ -28,3 +32,17 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     for stage, stays in ((corpus_pipeline.exact_copies, 2), (corpus_pipeline.near_copies, 1)):
         kept = sorted(map(tuple, stage(spark, docs, "").collect()), key=str)
         assert kept == sorted([(stays, PROSE), (2, other), (None, "short")], key=str)
+
+
+def test_texts_go_to_python_in_small_batches(spark, scratch):
+    """Invented texts of 4,000 bytes, 12 MB in one partition."""
+    docs = spark.range(3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 800).alias("text"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["rows", "size"])
+
+    found = jobs.corpus_table(spark, scratch, "documents").coalesce(1).mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(r["rows"] for r in found) == 3000
+    assert max(r["size"] for r in found) < 1.1 * jobs.BATCH_BYTES
